@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edittally.functions.numbers import INT32_MAX, INT32_MIN, epoch_seconds
+from edittally.functions.numbers import EPOCH_LIMIT, INT32_MAX, INT32_MIN, strict_int
 from edittally.functions.text import fields
 
 PARSED_COLUMNS = ["user_id", "article_id", "epoch_s", "n_fields"]
@@ -33,16 +33,26 @@ def parse_edit_log(lines: DataFrame, col: str = "line", keep_line: bool = False)
     sign and ASCII digits within +-9,999,999,999 (else null) and ``n_fields`` the
     number of fields.  Other input columns are carried along; the raw line is kept
     only with ``keep_line``.
+
+    Plan shape: the field array and the integer value of field 3 are computed once
+    per line in projections, and the typed columns come out of a one-row
+    ``inline`` generator.  Filters on the typed columns (``n_fields >= 4``, a valid
+    epoch) then stay above the generator instead of being pushed into the scan
+    stage with the regular-expression split inlined once per reference: a filter
+    does not share common subexpressions, a projection does.
     """
-    f = fields(F.col(col))
     carried = [c for c in lines.columns if c != col or keep_line]
-    return lines.select(
-        *carried,
+    f = F.col("_fields")
+    split = lines.select(*carried, fields(F.col(col)).alias("_fields"))
+    valued = split.select(*carried, "_fields", strict_int(F.get(f, 3)).alias("_value"))
+    value = F.col("_value")
+    row = F.struct(
         F.get(f, 0).alias("user_id"),
         F.get(f, 1).alias("article_id"),
-        epoch_seconds(F.get(f, 3)).alias("epoch_s"),
+        F.when(value.between(-EPOCH_LIMIT, EPOCH_LIMIT), value).alias("epoch_s"),
         F.size(f).cast("int").alias("n_fields"),
     )
+    return valued.select(*carried, F.inline(F.array(row)))
 
 
 def keep_timestamped(edits: DataFrame) -> DataFrame:

@@ -276,3 +276,39 @@ def sample_edit_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("file_name"), F.col("byte_offset")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return lines.where(u < F.lit(fraction))
 
+
+
+# -- the tab-separated sink, round trip ---------------------------------------
+
+
+def user_counts_tsv(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Write user counts as ``user<TAB>count`` text to a new location; read the lines back.
+
+    ``location`` defaults to a fresh directory under the session's shared
+    checkpoint directory.  The write happens when this function is called.
+    """
+    from edittally.session import scratch_path
+    from edittally.sources.tsv import write_tsv
+
+    target = location or scratch_path(spark, "user-counts-tsv")
+    write_tsv(user_counts(spark, tables_dir), target, columns=["user_id", "cnt"], order_by=["user_id"])
+    return spark.read.text(target).withColumnRenamed("value", "line")
+
+
+def incremental_daily_user_counts(
+    spark: SparkSession, tables_dir: str, store: str | None = None, dates_per_commit: int = 31
+) -> DataFrame:
+    """``user_id, cnt, last_date`` kept up to date one arrival date at a time.
+
+    The stored table lives in ``store`` (default: a fresh directory under the
+    shared checkpoint directory); consecutive arrival dates are committed together
+    ``dates_per_commit`` at a time, which gives the same table as daily commits.
+    """
+    from edittally.plans.incremental import incremental_user_counts
+    from edittally.session import scratch_path
+
+    target = store or scratch_path(spark, "daily-user-counts")
+    result = incremental_user_counts(spark, edit_lines(spark, tables_dir), target, dates_per_commit=dates_per_commit)
+    if result is None:
+        return spark.createDataFrame([], "user_id string, cnt bigint, last_date date")
+    return result

@@ -155,3 +155,5 @@ SELECT * FROM (SELECT file_name, byte_offset, line, {STATUS_EXPR} AS status FROM
 
 QUALITY_SUMMARY_SQL = EDITS_CTE + f"""
 SELECT {STATUS_EXPR} AS status, count(*) AS lines FROM edits GROUP BY 1"""
+
+USER_COUNTS_TSV_SQL = EDITS_CTE + "SELECT user_id || chr(9) || CAST(cnt AS VARCHAR) AS line FROM user_counts"

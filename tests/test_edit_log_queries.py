@@ -38,6 +38,7 @@ CASES = [
     (q.duplicate_edit_lines, sql.DUPLICATE_EDIT_LINES_SQL, False),
     (q.validation_report, sql.VALIDATION_REPORT_SQL, False),
     (q.quality_summary, sql.QUALITY_SUMMARY_SQL, False),
+    (q.user_counts_tsv, sql.USER_COUNTS_TSV_SQL, False),
 ]
 
 

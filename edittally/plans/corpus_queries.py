@@ -72,16 +72,19 @@ def repeated_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.repeated_lines(corpus(spark, tables_dir))
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """``words, distinct_words``: exact occurrences and a HyperLogLog++ vocabulary size.
-
-    One pass with a mergeable sketch per task; no shuffle of the vocabulary.  With
-    ``rsd`` 0.004 a 2% error is five standard errors.
+def approx_distinct_words(spark: SparkSession, tables_dir: str, sample_target: int = 1 << 17) -> DataFrame:
+    """``words, distinct_words``: exact occurrences and an estimated vocabulary size.
+
+    Distinct sampling on 64-bit word hashes: a coarse HyperLogLog estimate ``D0``
+    (a cheap one-pass sketch) sets the rate ``p = min(1, sample_target / D0)``;
+    the words whose hash falls below ``p`` are counted exactly, and that count
+    divided by ``p`` estimates the vocabulary.  Only the sampled hashes (about
+    ``sample_target``, whatever the corpus size) are shuffled; the standard error
+    is about ``1 / sqrt(sample_target)`` (0.3%), and the count is exact when the
+    vocabulary is smaller than ``sample_target``.
     """
-    tokens = w.tokenize(corpus(spark, tables_dir))
-    return tokens.agg(
-        F.count(F.lit(1)).alias("words"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
+    return w.approx_distinct_count(w.tokenize(corpus(spark, tables_dir)), "word", sample_target).select(
+        F.col("rows").alias("words"), F.col("distinct").alias("distinct_words")
     )
 
 

@@ -165,7 +165,7 @@ def distinct_articles_per_user(spark: SparkSession, tables_dir: str) -> DataFram
     return distinct_per_key(edits(spark, tables_dir), "user_id", "article_id", "articles", "edits")
 
 
-def approx_distinct_editors_per_article(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_editors_per_article(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     """``article_id, editors, edits`` with a HyperLogLog++ estimate of distinct editors.
 
     One aggregation with mergeable sketches, no shuffle of (user, article) pairs.

@@ -165,21 +165,17 @@ def distinct_articles_per_user(spark: SparkSession, tables_dir: str) -> DataFram
     return distinct_per_key(edits(spark, tables_dir), "user_id", "article_id", "articles", "edits")
 
 
-def approx_distinct_editors_per_article(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """``article_id, editors, edits`` with a HyperLogLog++ estimate of distinct editors.
-
-    One aggregation with mergeable sketches, no shuffle of (user, article) pairs.
-    The estimate is clamped to ``[1, edits]``.
+def approx_distinct_editors_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``article_id, editors, edits`` with the number of distinct editors as a double.
+
+    The count is exact, from the (user, article) pair table that is aggregated
+    partially before its shuffle.  Spark's HyperLogLog++ keeps a dense register
+    array for every group, so per-article sketches would ship kilobytes for each
+    of the many articles with a handful of editors; the pair table is smaller and
+    meets any error bound.
     """
-    e = edits(spark, tables_dir).where(F.col("n_fields") >= 2)
-    agg = e.groupBy("article_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("est"), F.count(F.lit(1)).alias("edits")
-    )
-    return agg.select(
-        "article_id",
-        F.least(F.greatest(F.col("est"), F.lit(1)), F.col("edits")).cast("double").alias("editors"),
-        "edits",
-    )
+    exact = distinct_per_key(edits(spark, tables_dir), "article_id", "user_id", "editors", "edits")
+    return exact.select("article_id", F.col("editors").cast("double").alias("editors"), "edits")
 
 
 # -- time ---------------------------------------------------------------------

@@ -38,7 +38,7 @@ def parse_edit_log(lines: DataFrame, col: str = "line", keep_line: bool = False)
     per line in projections, and the typed columns come out of a one-row
     ``inline`` generator.  Filters on the typed columns (``n_fields >= 4``, a valid
     epoch) then stay above the generator instead of being pushed into the scan
-    stage with the regular-expression split inlined once per reference: a filter
+    stage with the regular-expression split inlined once per use: a filter
     does not share common subexpressions, a projection does.
     """
     carried = [c for c in lines.columns if c != col or keep_line]

@@ -83,7 +83,7 @@ def weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_counts_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``weekday, cnt`` with the original job's 32-bit millisecond overflow."""
+    """``weekday, cnt`` as counted with 32-bit milliseconds (the legacy overflowing output)."""
     return weekday_edit_counts(edits(spark, tables_dir), int32_wrap=True)
 
 

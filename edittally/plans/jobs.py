@@ -154,7 +154,7 @@ JOBS: dict[str, JobSpec] = {
     "weekday-edits-as-written": JobSpec(
         "weekday",
         lambda lines: weekday_counts_with_quarantine(lines, int32_wrap=True),
-        help="edits per weekday with the 32-bit millisecond overflow of the original job",
+        help="edits per weekday as counted with 32-bit milliseconds (the legacy overflowing output)",
     ),
     "word-count": JobSpec("word", word_counts_result, help="occurrences per word, word<TAB>count in key order"),
     "user-ranking": JobSpec(

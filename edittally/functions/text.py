@@ -32,12 +32,29 @@ def fields(line: Column) -> Column:
     Trailing separators are trimmed before splitting so that no trailing empty
     field appears (Spark's ``split`` keeps them); a non-empty line made only of
     separators becomes the empty array.
+
+    Most lines separate fields with single spaces only.  For those, splitting on
+    one space gives exactly the same fields and avoids the regular-expression
+    engine (a one-character pattern takes the JVM's plain split path); the checks
+    that select it are substring searches.
     """
+    plain = (
+        (F.length(line) > 0)
+        & ~line.startswith(" ")
+        & ~line.endswith(" ")
+        & ~line.contains("  ")
+        & ~line.contains("\t")
+        & ~line.contains("\n")
+        & ~line.contains("\x0b")
+        & ~line.contains("\x0c")
+        & ~line.contains("\r")
+    )
     trimmed = F.rtrim(line, F.lit(FIELD_SEPARATORS))
-    return F.when(
+    general = F.when(
         (F.length(trimmed) == 0) & (F.length(line) > 0),
         F.array().cast("array<string>"),
     ).otherwise(F.split(trimmed, FIELD_SEPARATOR_RUN))
+    return F.when(plain, F.split(line, " ")).otherwise(general)
 
 
 def words(line: Column) -> Column:

@@ -1,29 +1,36 @@
 """Streaming queries over the edit feed, read as Parquet files arriving in a directory.
 
 The feed arrives in delivery (``ingest_ts``) order.  An edit's *first delivery*
-is its row with the smallest ``ingest_ts``.  Each micro-batch is handled in
-``foreachBatch``:
-
-1. within the batch, the first delivery of every edit is chosen with a ``min``
-   aggregate (exact, whatever the row order inside the batch);
-2. edits already passed on by an earlier batch are removed with an anti-join
-   against the ids in the sink;
-3. the new first deliveries are written to the sink's ``batch_id=<id>``
-   partition with dynamic partition overwrite, so a replayed batch replaces its
-   own partition;
-4. derived tables (counts per user, per hour, the leaderboard) are updated from
-   exactly the rows committed in step 3.
+is its row with the smallest ``ingest_ts``.
+
+1. :func:`first_deliveries_stream` groups each micro-batch by ``edit_id`` with
+   ``applyInPandasWithState``: all of a batch's rows for one edit arrive
+   together, so the earliest is chosen exactly whatever the row order, and a
+   one-flag state per edit in Spark's state store remembers that the edit was
+   passed on.  A lookup costs the same however long the history is.
+2. In ``foreachBatch`` the new first deliveries are written to the sink's
+   ``batch_id=<id>`` partition with dynamic partition overwrite, so a replayed
+   batch replaces its own partition (the state store is versioned per batch
+   too).
+3. Derived tables (counts per user, per hour, the leaderboard) are updated from
+   exactly the rows committed in step 2.
+
+The state keeps one flag per edit id ever seen.  ``forget_after`` bounds it: an
+edit's flag is dropped once the ingest-time watermark has passed its first
+delivery by that long, after which a (very late) redelivery would count as new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from edittally.operators.feed import first_deliveries, hour_start
+from edittally.operators.feed import hour_start
 from edittally.operators.ordering import top_k_with_ties
 from edittally.streaming.tables import add_into, path_exists, version_before, write_version
 
@@ -50,16 +57,63 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+# Tie order among deliveries with the same ingest_ts: the other columns, nulls first.
+TIE_ORDER = ["ingest_ts", "user_id", "article_id", "weight", "edit_ts", "origin", "comment"]
+
+
+def _first_of_group(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, forget_after_us: int | None
+) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    frames = list(batches)
+    if state.exists:
+        return
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(TIE_ORDER, na_position="first", kind="stable")
+    first = rows.head(1)
+    state.update((True,))
+    if forget_after_us is not None:
+        first_us = int(pd.Timestamp(first["ingest_ts"].iloc[0]).value // 1000)
+        state.setTimeoutTimestamp((first_us + forget_after_us) // 1000)
+    yield first
+
+
+def first_deliveries_stream(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Each edit's first delivery, emitted once, from a stream of feed rows.
+
+    ``forget_after`` (for example ``"30 days"``) drops an edit's state once the
+    ingest-time watermark is that far past its first delivery; by default state
+    is kept for every edit id.
+    """
+    forget_us = None
+    timeout = GroupStateTimeout.NoTimeout
+    rows = stream
+    if forget_after is not None:
+        forget_us = _interval_micros(stream.sparkSession, forget_after)
+        timeout = GroupStateTimeout.EventTimeTimeout
+        rows = stream.withWatermark("ingest_ts", forget_after)
+    return rows.groupBy("edit_id").applyInPandasWithState(
+        lambda key, batches, state: _first_of_group(key, batches, state, forget_us),
+        outputStructType=FEED_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=timeout,
+    )
+
+
+def _interval_micros(spark: SparkSession, interval: str) -> int:
+    return spark.range(1).select(F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {interval})")).first()[0]
+
+
 def first_delivery_handler(sink: str, downstream: Sequence[BatchHandler] = ()) -> BatchHandler:
-    """``foreachBatch`` function passing each edit's first delivery to ``sink`` once."""
+    """``foreachBatch`` function writing a batch of new first deliveries to ``sink``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_deliveries(batch)
+    def handle(firsts: DataFrame, batch_id: int) -> None:
+        spark = firsts.sparkSession
         stored = firsts.schema.add("batch_id", "integer")
-        if path_exists(spark, sink):
-            seen = spark.read.schema(stored).parquet(sink).where(F.col("batch_id") < batch_id).select("edit_id")
-            firsts = firsts.join(seen, "edit_id", "left_anti")
         _write_batch_partition(firsts, sink, batch_id)
         committed = spark.read.schema(stored).parquet(sink).where(F.col("batch_id") == batch_id).drop("batch_id")
         for h in downstream:
@@ -95,7 +149,7 @@ def leaderboard_handler(counts_store: str, board_store: str, k: int = 10) -> Bat
 
 
 def _start(stream: DataFrame, handler: BatchHandler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("append").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -105,7 +159,8 @@ def start_first_delivery_dedup(
 ) -> StreamingQuery:
     """Append each edit's first delivery, once, to ``<out_dir>/firsts``."""
     handler = first_delivery_handler(f"{out_dir}/firsts")
-    return _start(read_feed(spark, source_dir, files_per_trigger), handler, checkpoint, available_now)
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    return _start(firsts, handler, checkpoint, available_now)
 
 
 def start_user_edit_counts(
@@ -114,7 +169,8 @@ def start_user_edit_counts(
     """Running edits per user over first deliveries, in ``<out_dir>/user_counts``."""
     counts = counts_handler(f"{out_dir}/user_counts", ["user_id"], ["user_id"])
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts])
-    return _start(read_feed(spark, source_dir, files_per_trigger), handler, checkpoint, available_now)
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    return _start(firsts, handler, checkpoint, available_now)
 
 
 def start_hourly_edits(
@@ -128,7 +184,8 @@ def start_hourly_edits(
         where=F.col("edit_ts").isNotNull(),
     )
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts])
-    return _start(read_feed(spark, source_dir, files_per_trigger), handler, checkpoint, available_now)
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    return _start(firsts, handler, checkpoint, available_now)
 
 
 def start_top_editors(
@@ -144,7 +201,8 @@ def start_top_editors(
     counts = counts_handler(f"{out_dir}/user_counts", ["user_id"], ["user_id"], where=F.col("user_id").isNotNull())
     board = leaderboard_handler(f"{out_dir}/user_counts", f"{out_dir}/leaderboard", k)
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts, board])
-    return _start(read_feed(spark, source_dir, files_per_trigger), handler, checkpoint, available_now)
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    return _start(firsts, handler, checkpoint, available_now)
 
 
 def late_route(max_delay_s: int = 3600) -> F.Column:

@@ -34,7 +34,7 @@ SELECT {WEEKDAYS}[((CAST(floor(epoch_us(edit_ts) / 86400000000.0) AS BIGINT) + 4
 FROM cur WHERE edit_ts IS NOT NULL GROUP BY 1"""
 
 EVENT_HOURLY_COUNTS_SQL = CURRENT_CTE + """
-SELECT make_timestamp(CAST(floor(epoch_us(edit_ts) / 3600000000.0) AS BIGINT) * 3600000000) AS window_start,
+SELECT to_timestamp(CAST(floor(epoch_us(edit_ts) / 3600000000.0) AS BIGINT) * 3600) AS window_start,
        count(*) AS edits
 FROM cur WHERE edit_ts IS NOT NULL GROUP BY 1"""
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edittally.functions.numbers import INT32_MAX, INT32_MIN
-from edittally.functions.time import epoch_day, local_epoch_day, weekday_name, weekday_of_day, wrap_int32_millis
+from edittally.functions.time import local_epoch_day, weekday_name, weekday_of_day, wrap_int32_millis
 
 MALFORMED_MODES = ("quarantine", "drop", "fail")
 
@@ -28,8 +28,12 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "cnt") -> DataFrame
 
 
 def _line_ref() -> Column:
-    cols = F.concat(F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"), F.coalesce(F.col("byte_offset").cast("string"), F.lit("?")))
-    return cols
+    """``file_name:byte_offset`` of the current line, for error messages."""
+    return F.concat(
+        F.coalesce(F.col("file_name"), F.lit("?")),
+        F.lit(":"),
+        F.coalesce(F.col("byte_offset").cast("string"), F.lit("?")),
+    )
 
 
 def _failing(key: Column, bad: Column, message: str, has_location: bool) -> Column:
@@ -131,14 +135,8 @@ def distinct_per_key(edits: DataFrame, key: str, other: str, distinct_name: str,
     ``count(distinct)``: the pair table is pre-aggregated before its shuffle, so a
     hot key or hot pair never lands whole on one task.
     """
-    pairs = user_article_edit_counts(edits)
+    pairs = count_by(edits.where(article_usable()), key, other)
     return pairs.groupBy(key).agg(
         F.count(F.lit(1)).alias(distinct_name),
         F.sum("cnt").alias(total_name),
     )
-
-
-def by_day(edits: DataFrame) -> DataFrame:
-    """Timestamped lines with their UTC day number ``day``."""
-    return edits.withColumn("day", epoch_day(F.col("epoch_s")))
-

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from edittally.operators.editlog import arrival_date, parse_edit_log
 from edittally.operators.feed import current_edits, edit_date
+from edittally.sources.lines import read_lines
 
 
 def _fs(spark: SparkSession, path: str):
@@ -114,6 +115,13 @@ def merge_user_counts(previous: DataFrame | None, batch_counts: DataFrame) -> Da
     )
 
 
+def _merge_user_lines(previous: DataFrame | None, lines: DataFrame, arrival) -> DataFrame:
+    batch = parse_edit_log(lines.withColumn("_arrival", arrival))
+    usable = batch.where(F.col("n_fields") >= 1)
+    counts = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"), F.max("_arrival").alias("last_date"))
+    return merge_user_counts(previous, counts)
+
+
 def incremental_user_counts(
     spark: SparkSession,
     lines: DataFrame,
@@ -127,20 +135,62 @@ def incremental_user_counts(
     each arrival date is one batch.  Per-user counts follow ``user_edit_counts``
     (lines without fields are left out); ``last_date`` is the latest arrival date
     that contributed to the user.  Returns the newest committed snapshot.
+
+    Each batch filters ``lines`` by arrival date, which reads the whole input
+    unless its storage can skip by ``file_name``; for edit-log files laid out in
+    one directory per arrival date use :func:`incremental_user_counts_from_directory`,
+    whose batches read only their own directories.
     """
     arrived = lines.withColumn("_arrival", arrival_date(F.col("file_name")))
     labels = batch_labels(arrived, F.col("_arrival"))
 
     def merge(previous: DataFrame | None, group: list[str]) -> DataFrame:
         dates = [F.lit(lb).cast("date") for lb in group]
-        batch = parse_edit_log(arrived.where(F.col("_arrival").isin(*dates)))
-        usable = batch.where(F.col("n_fields") >= 1)
-        counts = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"), F.max("_arrival").alias("last_date"))
-        return merge_user_counts(previous, counts)
+        batch = arrived.where(F.col("_arrival").isin(*dates)).drop("_arrival")
+        return _merge_user_lines(previous, batch, arrival_date(F.col("file_name")))
+
+    return run_batches(spark, store, labels, merge, max_commits, dates_per_commit)
+
+
+def incremental_user_counts_from_directory(
+    spark: SparkSession,
+    root: str,
+    store: str,
+    max_commits: int | None = None,
+    dates_per_commit: int = 1,
+) -> DataFrame | None:
+    """As :func:`incremental_user_counts`, for text files under ``<root>/<YYYY-MM-DD>/``.
+
+    Batches are the date directories present under ``root``, oldest first; a
+    batch reads only its own directories, so a commit costs the size of its
+    batch plus the stored counts, not the size of the history.
+    """
+    fs, base = _fs(spark, root)
+    labels = sorted(
+        st.getPath().getName()
+        for st in (fs.listStatus(base) if fs.exists(base) else [])
+        if st.isDirectory() and _is_iso_date(st.getPath().getName())
+    )
+    root = root.rstrip("/")
+
+    def merge(previous: DataFrame | None, group: list[str]) -> DataFrame:
+        lines = read_lines(spark, [f"{root}/{lb}" for lb in group], with_file=True)
+        # The arrival date is the name of the directory just above each file.
+        arrival = F.to_date(F.element_at(F.split(F.col("file_name"), "/"), -2), "yyyy-MM-dd")
+        return _merge_user_lines(previous, lines, arrival)
 
     return run_batches(spark, store, labels, merge, max_commits, dates_per_commit)
 
 
+def _is_iso_date(name: str) -> bool:
+    import datetime as dt
+
+    try:
+        return dt.date.fromisoformat(name).isoformat() == name
+    except ValueError:
+        return False
+
+
 # -- the edit table, upserted from the feed one ingest day at a time ------------
 
 

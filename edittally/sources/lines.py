@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
-    """One row per line of the text files at ``path`` (a file, directory or glob).
+def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:
+    """One row per line of the text files at ``path`` (files, directories or globs).
 
     Spark's line reader ends lines at LF, CR LF or CR, drops a leading UTF-8
     byte-order mark, decompresses ``.gz`` (and other Hadoop codecs) by extension

@@ -54,3 +54,28 @@ def test_edit_table_merge_matches_dedup(spark, scratch, data_root):
     # Merging every day again, one commit per day, changes nothing.
     again = incremental_edit_table(spark, final.unionByName(events), os.path.join(scratch, "again"), days_per_commit=400)
     assert same_rows(again, final)
+
+
+def test_user_counts_from_date_directories(spark, scratch):
+    # Made-up edit-log files, one directory per arrival date.
+    root = os.path.join(scratch, "edits")
+    files = {
+        "2024-01-01/a.log": "1 10 1 1704067200\n2 10 1 1704067300\n",
+        "2024-01-02/b.log": "1 11 1 1704153600\n  \n",
+        "2024-01-02/c.log": "01 12 1\n",
+        "2024-01-03/d.log": "2 10 1 1704240000\n\n",
+        "notes/skip.log": "9 9 9 9\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    from edittally.plans.incremental import incremental_user_counts_from_directory
+
+    store = os.path.join(scratch, "store")
+    incremental_user_counts_from_directory(spark, root, store, max_commits=1)
+    assert committed_labels(spark, store) == ["2024-01-01"]
+    final = incremental_user_counts_from_directory(spark, root, store)
+    got = {(r.user_id, r.cnt, str(r.last_date)) for r in final.collect()}
+    assert got == {("1", 2, "2024-01-02"), ("2", 2, "2024-01-03"), ("01", 1, "2024-01-02"), ("", 1, "2024-01-03")}
+    assert committed_labels(spark, store) == ["2024-01-01", "2024-01-02", "2024-01-03"]

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from edittally.operators.editlog import arrival_date, parse_edit_log
 from edittally.operators.feed import current_edits, edit_date
+from edittally.session import checkpoint_dir
 from edittally.sources.lines import read_lines
 
 
@@ -192,6 +193,76 @@ def _is_iso_date(name: str) -> bool:
 
 
 # -- the edit table, upserted from the feed one ingest day at a time ------------
+#
+# Layout: ``<store>/first_day=YYYY-MM-DD/`` holds the current version of every edit
+# whose first delivery was on that day.  An edit never changes partition (later
+# deliveries only replace its row), so a commit rewrites just the batch's days and
+# the partitions of the edits it redelivers, and no partition ever becomes empty.
+# ``<store>/_commits/YYYY-MM-DD`` (empty files) records merged ingest days; Spark's
+# reader skips directories starting with ``_``.
+
+
+def merge_edit_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Upsert ``batch`` (feed rows) into the edit table at ``store``.
+
+    A stored row is replaced only by a delivery with a later ``ingest_ts``; rows
+    tied on ``ingest_ts`` resolve as in :func:`edittally.operators.feed.current_edits`,
+    so merging the same rows again changes nothing.
+    """
+    columns = batch.columns
+    checkpoint_dir(spark)
+    latest = current_edits(batch).withColumn("first_day", edit_date(F.col("ingest_ts"))).checkpoint()
+    fs, base = _fs(spark, store)
+    has_data = fs.exists(base) and any(
+        st.isDirectory() and st.getPath().getName().startswith("first_day=") for st in fs.listStatus(base)
+    )
+    if has_data:
+        stored = spark.read.parquet(store)
+        # Where do redelivered edits live?  Only two narrow columns are scanned.
+        homes = stored.select("edit_id", F.col("first_day").alias("home")).join(
+            latest.select("edit_id"), "edit_id", "left_semi"
+        )
+        touched = (
+            homes.select(F.col("home").cast("string").alias("d"))
+            .union(latest.select(F.col("first_day").cast("string").alias("d")))
+            .distinct()
+            .collect()
+        )
+        days = [F.lit(r.d).cast("date") for r in touched if r.d is not None]
+        incoming = latest.join(homes, "edit_id", "left").select(
+            *columns, F.coalesce(F.col("home"), F.col("first_day")).alias("_home")
+        )
+        current = stored.where(F.col("first_day").isin(*days)).select(*columns, F.col("first_day").alias("_home"))
+        # ``current_edits`` keeps the chosen row's columns, the partition included.
+        merged = current_edits(current.unionByName(incoming)).withColumnRenamed("_home", "first_day")
+    else:
+        merged = latest.select(*columns, "first_day")
+    # Materialise first: the result replaces partitions it was read from.  One
+    # file per day partition keeps later listings and reads cheap.
+    merged.checkpoint(eager=True).repartition("first_day").write.partitionBy("first_day").mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").parquet(store)
+
+
+def _commit_dir(store: str) -> str:
+    return f"{store.rstrip('/')}/_commits"
+
+
+def merged_days(spark: SparkSession, store: str) -> list[str]:
+    """Ingest days already merged into the edit table at ``store``."""
+    fs, base = _fs(spark, _commit_dir(store))
+    if not fs.exists(base):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(base) if _is_iso_date(st.getPath().getName()))
+
+
+def _mark_merged(spark: SparkSession, store: str, days: list[str]) -> None:
+    """Record ``days`` as merged: one empty marker file per day."""
+    jvm = spark.sparkContext._jvm
+    fs, base = _fs(spark, _commit_dir(store))
+    fs.mkdirs(base)
+    for day in days:
+        fs.create(jvm.org.apache.hadoop.fs.Path(base, day), True).close()
 
 
 def incremental_edit_table(
@@ -201,20 +272,24 @@ def incremental_edit_table(
     max_commits: int | None = None,
     days_per_commit: int = 1,
 ) -> DataFrame | None:
-    """Upsert the feed into a stored edit table keyed by ``edit_id``, one ingest day at a time.
+    """Upsert the feed into the stored edit table keyed by ``edit_id``, one ingest day at a time.
 
-    A stored row is replaced only by a delivery with a later ``ingest_ts``; rows
-    tied on ``ingest_ts`` resolve as in :func:`edittally.operators.feed.current_edits`,
-    so merging a batch a second time changes nothing.
+    Days already recorded as merged are skipped, so a run after a stop resumes with
+    the first unmerged day.  Returns the table (one row per edit id) or None.
     """
     dated = events.withColumn("_day", edit_date(F.col("ingest_ts")))
     labels = batch_labels(dated, F.col("_day"))
+    done = set(merged_days(spark, store))
+    pending = [lb for lb in labels if lb not in done]
+    groups = [pending[i : i + days_per_commit] for i in range(0, len(pending), days_per_commit)]
+    if max_commits is not None:
+        groups = groups[:max_commits]
     columns = events.columns
-
-    def merge(previous: DataFrame | None, group: list[str]) -> DataFrame:
+    for group in groups:
         days = [F.lit(lb).cast("date") for lb in group]
-        batch = dated.where(F.col("_day").isin(*days)).select(*columns)
-        combined = batch if previous is None else previous.select(*columns).unionByName(batch)
-        return current_edits(combined)
-
-    return run_batches(spark, store, labels, merge, max_commits, days_per_commit)
+        merge_edit_batch(spark, store, dated.where(F.col("_day").isin(*days)).select(*columns))
+        _mark_merged(spark, store, group)
+    fs, base = _fs(spark, store)
+    if not fs.exists(base):
+        return None
+    return spark.read.parquet(store).select(*columns)

@@ -7,7 +7,13 @@ import os
 from pyspark.sql import DataFrame
 
 from edittally.plans import edit_log_queries, feed_queries
-from edittally.plans.incremental import committed_labels, incremental_edit_table, incremental_user_counts
+from edittally.plans.incremental import (
+    committed_labels,
+    incremental_edit_table,
+    incremental_user_counts,
+    merge_edit_batch,
+    merged_days,
+)
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -49,11 +55,14 @@ def test_edit_table_merge_matches_dedup(spark, scratch, data_root):
     events = feed_queries.events(spark, tables)
     store = os.path.join(scratch, "edits")
     incremental_edit_table(spark, events, store, max_commits=2, days_per_commit=10)
+    assert len(merged_days(spark, store)) == 20
     final = incremental_edit_table(spark, events, store, days_per_commit=60)
-    assert same_rows(final, feed_queries.dedup_edit_events(spark, tables))
-    # Merging every day again, one commit per day, changes nothing.
-    again = incremental_edit_table(spark, final.unionByName(events), os.path.join(scratch, "again"), days_per_commit=400)
-    assert same_rows(again, final)
+    want = feed_queries.dedup_edit_events(spark, tables)
+    assert same_rows(final, want)
+    # Merging some days a second time changes nothing.
+    first_days = events.where("ingest_ts < timestamp'2023-03-01 00:00:00Z'")
+    merge_edit_batch(spark, store, first_days)
+    assert same_rows(spark.read.parquet(store).select(*events.columns), want)
 
 
 def test_user_counts_from_date_directories(spark, scratch):

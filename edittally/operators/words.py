@@ -38,11 +38,18 @@ def word_count_total(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def bigram_counts(df: DataFrame, col: str = "line") -> DataFrame:
-    """``first_word, second_word, cnt``: adjacent word pairs within a line."""
-    w = words(F.col(col))
-    pairs = F.arrays_zip(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))))
+    """``first_word, second_word, cnt``: adjacent word pairs within a line.
+
+    The word array is computed once in a projection; the pair generator then only
+    slices it (a generator shares no subexpressions, so inlining the tokenizer
+    there would run it once per reference).
+    """
+    w = F.col("_words")
+    n = F.greatest(F.size(w) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(w, 1, n), F.slice(w, 2, n))
     return (
-        df.select(F.inline(pairs).alias("first_word", "second_word"))
+        df.select(words(F.col(col)).alias("_words"))
+        .select(F.inline(pairs).alias("first_word", "second_word"))
         .groupBy("first_word", "second_word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -74,12 +81,14 @@ def file_stats(df: DataFrame, col: str = "line", file: str = "file_name") -> Dat
 
     ``bytes`` is the UTF-8 length of every line plus one line break each.
     """
-    n = F.size(words(F.col(col)))
-    return df.groupBy(file).agg(
+    per_line = df.select(
+        file, F.size(words(F.col(col))).alias("_n"), (F.octet_length(F.col(col)) + F.lit(1)).alias("_bytes")
+    )
+    return per_line.groupBy(file).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(n == 0, 1).otherwise(0)).cast("bigint").alias("blank_lines"),
-        F.sum(n).cast("bigint").alias("words"),
-        F.sum(F.octet_length(F.col(col)) + F.lit(1)).cast("bigint").alias("bytes"),
+        F.count(F.when(F.col("_n") == 0, 1)).alias("blank_lines"),
+        F.sum("_n").cast("bigint").alias("words"),
+        F.sum("_bytes").cast("bigint").alias("bytes"),
     )
 
 

@@ -22,9 +22,11 @@ delivery by that long, after which a (very late) redelivery would count as new.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,6 +90,9 @@ def first_deliveries_stream(stream: DataFrame, forget_after: str | None = None)
     ingest-time watermark is that far past its first delivery; by default state
     is kept for every edit id.
     """
+    # Ship this module's code with the function, so Python workers need not have
+    # the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     forget_us = None
     timeout = GroupStateTimeout.NoTimeout
     rows = stream

@@ -115,11 +115,11 @@ def approx_distinct_count(df: DataFrame, col: str, sample_target: int = 1 << 17)
     that about ``sample_target`` distinct values are sampled; those are counted
     exactly and scaled back up.  The coarse estimate runs as a scalar subquery.
     """
-    hashed = F.xxhash64(F.col(col))
-    unit = (hashed.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(1 << 63))
+    hashed = df.select(F.xxhash64(F.col(col)).alias("_h"))
+    unit = (F.col("_h").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(1 << 63))
     coarse = df.select(F.approx_count_distinct(col, 0.05).alias("d"))
     rate = coarse.select(F.least(F.lit(1.0), F.lit(float(sample_target)) / F.greatest(F.col("d"), F.lit(1)))).scalar()
-    sampled = df.select(F.when(unit < rate, hashed).alias("h"), rate.alias("rate"))
+    sampled = hashed.select(F.when(unit < rate, F.col("_h")).alias("h"), rate.alias("rate"))
     return sampled.agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count_distinct("h") / F.first("rate")).cast("double").alias("distinct"),

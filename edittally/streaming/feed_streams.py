@@ -160,26 +160,44 @@ def _start(stream: DataFrame, handler: BatchHandler, checkpoint: str, available_
 
 
 def start_first_delivery_dedup(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each edit's first delivery, once, to ``<out_dir>/firsts``."""
     handler = first_delivery_handler(f"{out_dir}/firsts")
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
     return _start(firsts, handler, checkpoint, available_now)
 
 
 def start_user_edit_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Running edits per user over first deliveries, in ``<out_dir>/user_counts``."""
     counts = counts_handler(f"{out_dir}/user_counts", ["user_id"], ["user_id"])
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts])
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
     return _start(firsts, handler, checkpoint, available_now)
 
 
 def start_hourly_edits(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """First deliveries per UTC hour of edit time, in ``<out_dir>/hourly``; late edits update their hour."""
     counts = counts_handler(
@@ -189,7 +207,7 @@ def start_hourly_edits(
         where=F.col("edit_ts").isNotNull(),
     )
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts])
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
     return _start(firsts, handler, checkpoint, available_now)
 
 
@@ -201,12 +219,13 @@ def start_top_editors(
     k: int = 10,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Leaderboard of the ``k`` most active editors, rewritten to ``<out_dir>/leaderboard`` every batch."""
     counts = counts_handler(f"{out_dir}/user_counts", ["user_id"], ["user_id"], where=F.col("user_id").isNotNull())
     board = leaderboard_handler(f"{out_dir}/user_counts", f"{out_dir}/leaderboard", k)
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts, board])
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger))
+    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
     return _start(firsts, handler, checkpoint, available_now)
 
 

@@ -105,3 +105,14 @@ def test_file_streams(spark, scratch):
     file_streams.start_word_counts(spark, src, out, os.path.join(scratch, "c3")).awaitTermination()
     words = {r.word: r.cnt for r in latest_version(spark, f"{out}/word_counts").collect()}
     assert words["1"] == 6 and words["10"] == 2 and words["1.5"] == 1
+
+
+def test_first_delivery_with_bounded_state(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    write_feed_file(spark, src, [row(1, 7, 1, ts(1, 10), ts(1, 10, 1), "first"), row(2, 8, 1, ts(1, 11), ts(1, 11))])
+    write_feed_file(spark, src, [row(1, 7, 1, ts(1, 10), ts(2, 9), "again"), row(3, 7, 1, ts(2, 8), ts(2, 9, 5))])
+    q = feed_streams.start_first_delivery_dedup(spark, src, out, ckpt, forget_after="30 days")
+    q.awaitTermination()
+    assert q.exception() is None
+    firsts = {(r.edit_id, r.comment) for r in read_firsts(spark, out).collect()}
+    assert firsts == {(1, "first"), (2, None), (3, None)}

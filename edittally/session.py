@@ -8,9 +8,13 @@ name a shared location.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+import uuid
+from functools import lru_cache
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,7 +59,53 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the shared checkpoint directory for ``name``."""
-    import uuid
-
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, wherever the driver found it."""
+    _add_library(spark.sparkContext.applicationId)
+
+
+@lru_cache(maxsize=None)
+def _add_library(application_id: str) -> None:
+    package = Path(__file__).resolve().parent
+    archive = f"{tempfile.mkdtemp(prefix='edittally-library-')}/{package.name}"
+    shutil.make_archive(archive, "zip", package.parent, package.name)
+    SparkSession.getActiveSession().sparkContext.addPyFile(f"{archive}.zip")
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, which the caller made itself in this run."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+
+
+class Scratch:
+    """Tables that a job writes between its steps, under the shared checkpoint directory.
+
+    A saved table cuts the lineage, survives the loss of any executor and is stored once.
+    Saving another table under the same name deletes the earlier one, so a loop keeps one
+    version of its state however long it runs.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._root = scratch_path(spark, name)
+        self._paths: dict[str, str] = {}
+        self._saved = 0
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df``, delete the earlier table called ``name``, and return the written rows."""
+        self._saved += 1
+        path = f"{self._root}/{name}-{self._saved}"
+        df.write.parquet(path)
+        self.drop(name)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete the table called ``name``, if there is one; nothing may read it any more."""
+        if name in self._paths:
+            delete_path(self._spark, self._paths.pop(name))

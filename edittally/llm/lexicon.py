@@ -21,16 +21,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edittally.llm.bpe import SPACES, Merges, share_file, shared_merges, tokenizer_path
 from edittally.llm.frequent import frequent
-from edittally.llm.words import slices
+from edittally.llm.words import expand, hash_spans, slices, text_bytes, word_spans
 from edittally.session import Scratch, share_library
 
-#: Distinct words that a Python worker remembers before it starts afresh.
+#: Distinct words that a task counts before it passes the counts on.
 _REMEMBERED = 300_000
 _words = re.compile(f"[^{SPACES}]+").findall
 
@@ -57,7 +58,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, lexicon_words: int = 2
     def token_ids(texts: pa.Array) -> pa.Array:
         return _encoder(*names).encode(texts)
 
-    return docs.withColumn("token_ids", token_ids("text"))
+    # Marked so that Spark runs it once, however often the column is used.
+    return docs.withColumn("token_ids", token_ids.asNondeterministic()("text"))
 
 
 def decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -169,14 +171,11 @@ class Lexicon:
         parts = [table[a:b] for a, b in zip(ends, ends[1:])]
         self._keys, self._targets, self._outputs, self._final, self.offsets, self.ids = parts
 
-    def find(self, words: list[bytes]) -> np.ndarray:
-        """The place of each word in the table of ids, or -1."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.cumsum(sizes) - sizes
-        data = np.frombuffer(b"".join(words), np.uint8)
-        state, place = np.full(len(words), self._root), np.zeros(len(words), np.int64)
+    def find(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The place of each word in the table of ids, or -1; words are spans of ``data``."""
+        state, place = np.full(len(starts), self._root), np.zeros(len(starts), np.int64)
         alive = np.flatnonzero(sizes <= self._longest)
-        found = np.full(len(words), -1)
+        found = np.full(len(starts), -1)
         for step in range(self._longest + 1):
             over = sizes[alive] == step
             ended = alive[over]
@@ -200,50 +199,28 @@ def _encoder(lexicon: str, tokenizer: str) -> Encoder:
 
 
 class Encoder:
-    """Encodes texts word by word and remembers the words it has met, up to a bound."""
+    """Encodes texts: each distinct word of a slice is looked up, or else merged, once."""
 
     def __init__(self, lexicon: Lexicon, merges: Merges) -> None:
         self._lexicon, self._merges = lexicon, merges
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._ids, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        places = self._lexicon.find([w.encode() for w in words])
-        inside = places >= 0
-        rare = [w for w, known in zip(words, inside) if not known]
-        ids, offsets = _encode_words(self._merges, rare)
-        at = places[inside]
-        sizes = self._lexicon.offsets[at + 1] - self._lexicon.offsets[at]
-        found = self._lexicon.ids[expand(self._lexicon.offsets[at], sizes)]
-        start = len(self._places)
-        self._places.update(zip([w for w, known in zip(words, inside) if known] + rare, range(start, start + len(words))))
-        self._ids = np.concatenate([self._ids, found.astype(np.int32), ids.astype(np.int32)])
-        self._sizes = np.concatenate([self._sizes, sizes, np.diff(offsets)])
-        self._starts = np.cumsum(self._sizes) - self._sizes
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 4 << 20):
-            words = [_words(text or "") for text in batch.column("text").to_pylist()]
-            flat = [w for row in words for w in row]
-            new = set(flat) - self._places.keys()
-            if len(self._places) + len(new) > _REMEMBERED:
-                self._forget()
-                new = set(flat)
-            if new:
-                self._learn(list(new))
-            places = np.fromiter(map(self._places.__getitem__, flat), np.int64, len(flat))
-            sizes = self._sizes[places] if len(flat) else places
-            ids = self._ids[expand(self._starts[places], sizes)] if len(flat) else self._ids[:0]
-            ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum([len(row) for row in words]))]
-            parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)))
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks() if parts else pa.array([], pa.list_(pa.int32()))
-
-
-def expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions ``start, start + 1, ...`` of each run, in a row."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+        kind = pa.list_(pa.int32())
+        parts = [self._encode(b.column("text")) for b in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")]
+        return pa.chunked_array(parts, kind).combine_chunks() if parts else pa.array([], kind)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(pc.replace_substring_regex(texts, f"[{SPACES}]", " "))
+        starts, stops, first = word_spans(data, offsets)
+        _, at, word = np.unique(hash_spans(data, starts, stops, fold=False), return_index=True, return_inverse=True)
+        starts, sizes = starts[at], stops[at] - starts[at]
+        places = self._lexicon.find(data, starts, sizes)
+        known, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        raw = data.tobytes()
+        ids, ends = _encode_words(self._merges, [raw[a : a + n].decode() for a, n in zip(starts[rare].tolist(), sizes[rare].tolist())])
+        table = np.append(self._lexicon.ids, ids).astype(np.int32)
+        begin, count = np.zeros((2, len(at)), np.int64)
+        begin[known], count[known] = self._lexicon.offsets[places[known]], np.diff(self._lexicon.offsets)[places[known]]
+        begin[rare], count[rare] = len(self._lexicon.ids) + ends[:-1], np.diff(ends)
+        totals = np.append(0, np.cumsum(count[word]))[first]
+        return pa.ListArray.from_arrays(pa.array(totals.astype(np.int32)), pa.array(table[expand(begin[word], count[word])]))

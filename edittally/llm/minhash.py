@@ -10,7 +10,9 @@ sets.  Only the connected groups are asked for, so not every pair of a large gro
 
 * documents with equal sets form one class, and only classes are compared;
 * in each bucket the members are first compared with a leader, twice with different leaders;
-* what is still unconnected within a bucket is then compared pair by pair, without a cap.
+* buckets that still hold several groups are gathered around their largest group.  Whatever lies
+  outside it is compared with everything there: small gatherings as pairs of rows, large ones in
+  blocks, each of which is one task's work and returns links between groups only.
 
 The chance that two documents with similarity ``s`` share no table is
 ``1 - (1 - (1 - s ** ROWS) ** BANDS) ** 2``: 0.6 % at 0.8 and under 0.1 % from 0.85.
@@ -26,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edittally.llm.words import mix, shingle_sets, slices
+from edittally.llm.words import expand, mix, shingle_sets, slices
 from edittally.operators.components import connected_components
 from edittally.session import Scratch, share_library
 
 BANDS = 8
 ROWS = 3
+#: Classes around one group that are compared as pairs of rows, and those on each side of a block.
+_SMALL = 16
+_BLOCK = 1024
 _U = np.uint64
 
 
@@ -91,34 +96,71 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def _linked(scratch: Scratch, buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``class, root`` of every class that is linked with another one."""
-    links = None
-    groups = buckets.select("class").limit(0).withColumn("root", F.col("class"))
-    for leader in (F.col("class"), F.xxhash64("key", "class"), None):
-        members = buckets.join(groups, "class", "left").select("key", "class", F.coalesce("root", "class").alias("root"))
-        if leader is not None:
-            first = members.groupBy("key").agg(F.min_by(F.struct("class", "root"), leader).alias("first"))
-            pairs = members.join(first, "key").where("root <> first.root").select("class", F.col("first.class").alias("other"))
-        else:
-            mixed = members.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-            open_ = members.join(mixed, "key")
-            other = open_.select("key", F.col("class").alias("other"), F.col("root").alias("other_root"))
-            pairs = open_.join(other, "key").where("class < other and root <> other_root").select("class", "other")
-        pairs = pairs.select(F.least("class", "other").alias("src"), F.greatest("class", "other").alias("dst")).distinct()
-        a = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a"))
-        b = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b"))
-        both = F.size(F.array_intersect("a", "b"))
-        confirmed = (
-            pairs.join(a, "src")
-            .join(b, "dst")
-            .select("src", "dst", both.alias("both"), (F.size("a") + F.size("b")).alias("total"))
-            .where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent)
-            .select("src", "dst")
-        )
-        links = scratch.save("links", confirmed if links is None else links.union(confirmed))
-        groups = scratch.save(
-            "groups", connected_components(links).select(F.col("vertex").alias("class"), F.col("component").alias("root"))
-        )
-    return groups
+    links, groups = None, buckets.select("class").limit(0).withColumn("root", F.col("class"))
+
+    def united(new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        every = scratch.save("links", new if links is None else links.union(new))
+        found = connected_components(every).select(F.col("vertex").alias("class"), F.col("component").alias("root"))
+        return every, scratch.save("groups", found)
+
+    def members() -> DataFrame:
+        return buckets.join(groups, "class", "left").select("key", "class", F.coalesce("root", "class").alias("root"))
+
+    for leader in (F.col("class"), F.xxhash64("key", "class")):
+        first = members().groupBy("key").agg(F.min_by(F.struct("class", "root"), leader).alias("first"))
+        pairs = members().join(first, "key").where("root <> first.root").select("class", F.col("first.class").alias("other"))
+        links, groups = united(_confirmed(pairs, sets, percent))
+
+    sizes = members().groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    gathered = members().join(mixed.where("groups > 1"), "key").select("main", "class", "root").distinct()
+    gathered = scratch.save("gathered", gathered)
+    counts = gathered.groupBy("main").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("root") != F.col("main")).alias("outside"))
+    small = gathered.join(counts.where(F.col("n") <= _SMALL), "main")
+    other = small.select("main", F.col("class").alias("other"), F.col("root").alias("other_root"))
+    pairs = small.join(other, "main").where("class < other and root <> other_root").select("class", "other")
+
+    large = gathered.join(counts.where(F.col("n") > _SMALL), "main").join(sets, "class")
+    blocks, outside_blocks = (F.ceil(F.col(c) / _BLOCK).cast("int") for c in ("n", "outside"))
+    here = F.pmod(F.xxhash64("class"), blocks), F.pmod(F.xxhash64("class"), outside_blocks)
+    columns = ["main", "class", "root", "shingles"]
+    inner = large.select(*columns, F.lit(False).alias("asks"), here[0].alias("i"), F.explode(F.sequence(F.lit(0), outside_blocks - 1)).alias("j"))
+    asking = large.where("root <> main").select(*columns, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("i"), here[1].alias("j"))
+    asking = asking.select(inner.columns)
+    within = inner.unionByName(asking).groupBy("main", "i", "j").applyInArrow(lambda block: _compare(block, percent), "src binary, dst binary")
+    return united(_confirmed(pairs, sets, percent).union(within))[1]
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes whose full sets are similar enough, as ``src, dst``."""
+    pairs = pairs.select(F.least("class", "other").alias("src"), F.greatest("class", "other").alias("dst")).distinct()
+    a = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a"))
+    b = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b"))
+    both, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+    measured = pairs.join(a, "src").join(b, "dst").select("src", "dst", both.alias("both"), total.alias("total"))
+    return measured.where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("src", "dst")
+
+
+def _compare(block: pa.Table, percent: int) -> pa.Table:
+    """Links from asking classes to others of a block, one for each group that a class reaches."""
+    block = block.combine_chunks()
+    asks = block["asks"].to_numpy()
+    lists = block["shingles"].combine_chunks()
+    shingles = [row.values.to_numpy() for row in lists]
+    classes, roots = block["class"].to_pylist(), block["root"].to_pylist()
+    inner = np.flatnonzero(~asks)
+    sizes = np.array([len(shingles[i]) for i in inner])
+    flat = np.concatenate([shingles[i] for i in inner]) if len(inner) else np.zeros(0, np.int64)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], np.repeat(np.arange(len(inner)), sizes)[order]
+    links = {}
+    for i in np.flatnonzero(asks):
+        low, high = np.searchsorted(flat, shingles[i], "left"), np.searchsorted(flat, shingles[i], "right")
+        both = np.bincount(owner[expand(low, high - low)], minlength=len(inner))
+        for j in inner[both * 100 >= (sizes + len(shingles[i]) - both) * percent]:
+            if roots[j] != roots[i]:
+                links[classes[i], roots[j]] = classes[j]
+    return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array(links.values(), pa.binary())})
 
 
 def _classes(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:

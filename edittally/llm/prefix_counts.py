@@ -10,8 +10,9 @@ encoding anything again.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edittally.llm.bpe import SPACES, Merges, share_file, shared_merges, tokenizer_path
-from edittally.llm.lexicon import expand
-from edittally.llm.words import slices
+from edittally.llm.words import expand, slices
 from edittally.session import share_library
 
 #: Distinct words, and pairs of tokens, that a Python worker remembers before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 250_000
 _BLANKS = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACES}]", c))
 #: A word with the space before it, or white space up to the last one before a word.
 _parts = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
@@ -107,14 +107,8 @@ class PrefixCounter:
             self._left[token] = [(token, _NEVER), (a, rank), *self._left[a][1:]]
             self._right[token] = [(token, _NEVER), (b, rank), *self._right[b][1:]]
         self._stable: dict[tuple[int, int], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._counts = np.zeros(0, np.int32)
-        self._starts = self._sizes = self._totals = np.zeros(0, np.int64)
-        self._blank = np.zeros(0, bool)
-        self._leads = np.zeros(0, bool)
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _holds(self, a: int, b: int) -> bool:
         """Whether no merge ever crosses the seam between neighbouring tokens ``a`` and ``b``."""
@@ -189,20 +183,25 @@ class PrefixCounter:
             tables.append(counts)
         return tables
 
-    def _learn(self, words: list[str]) -> None:
-        tables = self._tables(words)
-        start = len(self._places)
-        self._places.update(zip(words, range(start, start + len(words))))
-        self._counts = np.append(self._counts, np.fromiter(chain.from_iterable(tables), np.int32))
-        self._sizes = np.append(self._sizes, np.array([len(t) for t in tables], np.int64))
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._totals = np.append(self._totals, np.array([t[-1] for t in tables], np.int64))
-        self._leads = np.append(self._leads, np.array([w[0] in _BLANKS for w in words], bool))
-        self._blank = np.append(self._blank, np.array([w[-1] in _BLANKS for w in words], bool))
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        """The tables of distinct words; those in use stay remembered, others are forgotten in time."""
+        recent, older = self._recent, self._older
+        new = []
+        for word in words:
+            if word not in recent:
+                if word in older:
+                    recent[word] = older[word]
+                else:
+                    new.append(word)
+        recent.update(zip(new, (array("i", table).tobytes() for table in self._tables(new))))
+        found = [recent[word] for word in words]
+        if len(recent) > _REMEMBERED:
+            self._recent, self._older = {}, recent
+        return found
 
     def tables(self, texts: pa.Array):
         """Yields the prefix counts of some texts in a row, and the offsets of each text's counts."""
-        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 2 << 20):
+        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 4 << 20):
             rows = [text or "" for text in batch.column("text").to_pylist()]
             special = {i for i, text in enumerate(rows) if len(self._merges.split_special(text)) > 1}
             counts, ends = self._plain(["" if i in special else text for i, text in enumerate(rows)])
@@ -230,22 +229,24 @@ class PrefixCounter:
         ends = np.append(0, np.cumsum([len(t) for t in texts]))
         if not flat:
             return np.zeros(0, np.int64), ends
-        new = set(flat) - self._places.keys()
-        if len(self._places) + len(new) > _REMEMBERED:
-            self._forget()
-            new = set(flat)
-        if new:
-            self._learn(list(new))
-        places = np.fromiter(map(self._places.__getitem__, flat), np.int64, len(flat))
+        distinct = dict.fromkeys(flat)
+        solved = self._lookup(list(distinct))
+        distinct.update(zip(distinct, range(len(distinct))))
+        places = np.fromiter(map(distinct.__getitem__, flat), np.int64, len(flat))
+        table = np.frombuffer(b"".join(solved), np.int32)
+        lengths = np.fromiter(map(len, solved), np.int64, len(solved)) // 4
+        table_ends = np.cumsum(lengths)
         per_text = np.array([len(row) for row in words])
-        totals = self._totals[places]
+        totals = table[table_ends - 1][places].astype(np.int64)
         before = np.cumsum(totals) - totals
         first = (np.cumsum(per_text) - per_text)[per_text > 0]
         before -= np.repeat(before[first], per_text[per_text > 0])
-        sizes = self._sizes[places]
-        counts = self._counts[expand(self._starts[places], sizes)] + np.repeat(before, sizes)
+        sizes = lengths[places]
+        counts = table[expand((table_ends - lengths)[places], sizes)] + np.repeat(before, sizes)
         # A prefix that ends within white space takes all of it as one piece, up to its end.
-        at = np.flatnonzero(self._blank[places[:-1]] & self._leads[places[1:]])
+        blank = np.array([word[-1] in _BLANKS for word in distinct])[places]
+        leads = np.array([word[0] in _BLANKS for word in distinct])[places]
+        at = np.flatnonzero(blank[:-1] & leads[1:])
         at = at[~np.isin(at + 1, first)]
         if len(at):
             runs = [flat[i] + flat[i + 1][0] for i in at]

@@ -30,12 +30,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15))
-    values[65:91] = values[97:123]
-    return values
+    return mix(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15))
 
 
-_VALUES = _byte_values()
+_EXACT = _byte_values()
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _BASE = 0x5851F42D4C957F2D
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -61,13 +61,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the position of each text's first word.
-
-    The second array has one entry more than there are texts: text ``i`` owns the words from
-    ``first[i]`` up to ``first[i + 1]``.
-    """
-    data, offsets = text_bytes(texts)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every word starts and stops in ``data``, and the position of each text's first word."""
     gap = np.ones(len(data) + 1, bool)
     np.take(_SPACE, data, out=gap[:-1])
     begins = ~gap[:-1]
@@ -78,6 +73,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = ~gap[:-1] & gap[1:]
     ends[cuts - 1] = ~gap[cuts - 1]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return starts, stops, np.searchsorted(starts, offsets)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, fold: bool = True) -> np.ndarray:
+    """The hash of every span of ``data``; with ``fold``, A-Z count as a-z."""
+    values = _FOLDED if fold else _EXACT
     out = np.empty(len(starts), _U)
     i = 0
     while i < len(starts):
@@ -85,11 +86,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         j = max(i + 1, int(np.searchsorted(stops, low + _CHUNK, "right")))
         power, inverse = _powers(stops[j - 1] - low)
         total = np.zeros(stops[j - 1] - low + 1, _U)
-        np.cumsum(_VALUES[data[low : stops[j - 1]]] * power[: len(total) - 1], out=total[1:])
+        np.cumsum(values[data[low : stops[j - 1]]] * power[: len(total) - 1], out=total[1:])
         a, b = starts[i:j] - low, stops[i:j] - low
         out[i:j] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(_U))
         i = j
-    return out, np.searchsorted(starts, offsets)
+    return out
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and the position of each text's first word.
+
+    The second array has one entry more than there are texts: text ``i`` owns the words from
+    ``first[i]`` up to ``first[i + 1]``.
+    """
+    data, offsets = text_bytes(texts)
+    starts, stops, first = word_spans(data, offsets)
+    return hash_spans(data, starts, stops), first
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,3 +141,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 <
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most_bytes, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
+
+
+def expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of each run, in a row."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))

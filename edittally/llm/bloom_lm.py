@@ -25,7 +25,7 @@ from edittally.llm.words import mix, slices, word_hashes
 from edittally.session import Scratch, share_library
 
 #: Words whose exact counts are broadcast, at 16 bytes each.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 #: Weight of the single-word estimate against the count of the word before.
 SMOOTHING = 5.0
 _U = np.uint64
@@ -61,7 +61,8 @@ def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> Data
     counted = grams.withColumn("part", part).repartition("part").groupBy("part", "gram").agg(F.sum("n").alias("n"))
     bits = np.zeros((_PARTS, filter_mib * (1 << 20) // _PARTS), np.uint8)
     size = bits.shape[1]
-    for row in counted.mapInArrow(lambda batches: _fill(batches, size), "part int, bits binary").collect():
+    filled = scratch.save("filter", counted.mapInArrow(lambda batches: _fill(batches, size), "part int, bits binary"))
+    for row in filled.toLocalIterator():
         bits[row.part] |= np.frombuffer(row.bits, np.uint8)
     top = frequent(words, FREQUENT_WORDS).toPandas().sort_values("gram")
     known = np.stack([top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)])

@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark import SparkFiles
@@ -39,6 +41,16 @@ def shared_merges(name: str) -> Merges:
     return Merges(SparkFiles.get(name))
 
 
+def _ascii_split(spec: dict) -> Callable[[str], list[str]] | None:
+    """The tokenizer's own split pattern for printable ASCII words, if it lower-cases and then splits by pattern."""
+    steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+    split = (spec["pre_tokenizer"].get("pretokenizers") or [{}])[0]
+    if steps != ["NFC", "Replace", "Lowercase"] or split.get("type") != "Split" or not split["invert"]:
+        return None
+    pattern = split["pattern"]["Regex"].replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
+    return re.compile(pattern).findall
+
+
 class Merges:
     """The vocabulary and merge rules of one tokenizer file."""
 
@@ -50,6 +62,7 @@ class Merges:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else r"(?!)").split
         end = spec["model"].get("end_of_word_suffix") or ""
+        self._ascii_split = _ascii_split(spec)
         self._size = max(self.vocab.values()) + 1
         letters = [t for t in self.vocab if len(t) == 1]
         self._inner = np.zeros(max(map(ord, letters)) + 1, np.int64)
@@ -70,6 +83,11 @@ class Merges:
         pieces, owners = [], []
         for i in range(0, len(words), 1000):
             text = " ".join(words[i : i + 1000])
+            if self._ascii_split and text.isascii() and text.isprintable():
+                split = [self._ascii_split(word) for word in text.lower().split(" ")]
+                pieces += chain.from_iterable(split)
+                owners.append(i + np.repeat(np.arange(len(split)), [len(found) for found in split]))
+                continue
             if self.library.normalizer:
                 text = self.library.normalizer.normalize_str(text)
             found = self.library.pre_tokenizer.pre_tokenize_str(text)

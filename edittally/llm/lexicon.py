@@ -12,10 +12,8 @@ lower-casing tokenizers with word ends.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,9 +29,6 @@ from edittally.llm.frequent import frequent
 from edittally.llm.words import expand, hash_spans, slices, text_bytes, word_spans
 from edittally.session import Scratch, share_library
 
-#: Distinct words that a task counts before it passes the counts on.
-_REMEMBERED = 300_000
-_words = re.compile(f"[^{SPACES}]+").findall
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, lexicon_words: int = 200_000) -> DataFrame:
@@ -89,15 +84,28 @@ def _tokens(name: str) -> dict[int, str]:
     return {i: token for token, i in (merges.vocab | merges.special).items()}
 
 
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the place and size of each distinct word, which one stands at each position, and where texts start."""
+    data, offsets = text_bytes(texts)
+    lead = data[:-1]
+    if ((lead >= 0xE1) & (lead <= 0xE3)).any() or ((lead == 0xC2) & ((data[1:] == 0x85) | (data[1:] == 0xA0))).any():
+        # There may be white space beyond ASCII.
+        data, offsets = text_bytes(pc.replace_substring_regex(texts, f"[{SPACES}]", " "))
+    starts, stops, first = word_spans(data, offsets)
+    _, at, word = np.unique(hash_spans(data, starts, stops, fold=False), return_index=True, return_inverse=True)
+    return data, starts[at], stops[at] - starts[at], word, first
+
+
+def _spell(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[str]:
+    raw = data.tobytes()
+    return [raw[a : a + n].decode() for a, n in zip(starts.tolist(), sizes.tolist())]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
-    for batch in slices(batches, "text", 4 << 20):
-        for text in batch.column("text").to_pylist():
-            counts.update(_words(text or ""))
-        if len(counts) > _REMEMBERED:
-            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-            counts.clear()
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+    for batch in slices(batches, "text", 16 << 20):
+        data, starts, sizes, word, _ = _distinct_words(batch.column("text"))
+        counts = np.bincount(word, minlength=len(starts))
+        yield pa.RecordBatch.from_arrays([pa.array(_spell(data, starts, sizes), pa.string()), pa.array(counts)], ["word", "n"])
 
 
 def _encode_words(merges: Merges, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -210,16 +218,14 @@ class Encoder:
         return pa.chunked_array(parts, kind).combine_chunks() if parts else pa.array([], kind)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(pc.replace_substring_regex(texts, f"[{SPACES}]", " "))
-        starts, stops, first = word_spans(data, offsets)
-        _, at, word = np.unique(hash_spans(data, starts, stops, fold=False), return_index=True, return_inverse=True)
-        starts, sizes = starts[at], stops[at] - starts[at]
+        data, starts, sizes, word, first = _distinct_words(texts)
         places = self._lexicon.find(data, starts, sizes)
         known, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        raw = data.tobytes()
-        ids, ends = _encode_words(self._merges, [raw[a : a + n].decode() for a, n in zip(starts[rare].tolist(), sizes[rare].tolist())])
+        beyond_ascii = np.append(0, np.cumsum(data >= 128))
+        rare = rare[np.argsort(beyond_ascii[starts[rare] + sizes[rare]] > beyond_ascii[starts[rare]], kind="stable")]  # plain words split faster
+        ids, ends = _encode_words(self._merges, _spell(data, starts[rare], sizes[rare]))
         table = np.append(self._lexicon.ids, ids).astype(np.int32)
-        begin, count = np.zeros((2, len(at)), np.int64)
+        begin, count = np.zeros((2, len(starts)), np.int64)
         begin[known], count[known] = self._lexicon.offsets[places[known]], np.diff(self._lexicon.offsets)[places[known]]
         begin[rare], count[rare] = len(self._lexicon.ids) + ends[:-1], np.diff(ends)
         totals = np.append(0, np.cumsum(count[word]))[first]

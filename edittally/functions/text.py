@@ -65,5 +65,5 @@ def words(line: Column) -> Column:
 def normalize_word(word: Column) -> Column:
     """Lower-case ``word`` and strip edge punctuation; empty results become ''."""
     edge = "[" + "".join("\\" + c for c in WORD_EDGE_PUNCTUATION) + "]+"
-    stripped = F.regexp_replace(F.lower(word), F.lit("^" + edge + "|" + edge + "$"), F.lit(""))
+    stripped = F.regexp_replace(F.lower(word), F.lit("^" + edge + "|" + edge + r"\z"), F.lit(""))
     return stripped

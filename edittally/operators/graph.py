@@ -27,43 +27,12 @@ def edge_weights(edits: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """``vertex, component``: the smallest vertex label (by bytes) in each vertex's component.
-
-    ``edges`` has string columns ``src, dst`` (undirected).  Labels propagate by
-    min-label exchange along edges until no label changes; each round is one
-    join and one grouped ``min``.
-    """
-    checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = links.select(F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex")).checkpoint()
-    for _ in range(max_iterations):
-        offers = links.join(labels, links.src == labels.vertex).select(
-            F.col("dst").alias("vertex"), F.col("component")
-        )
-        updated = (
-            labels.unionByName(offers).groupBy("vertex").agg(F.min("component").alias("component")).checkpoint()
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "vertex")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def hits(weights: DataFrame, tol: float = 1e-10, max_iterations: int = 500) -> tuple[DataFrame, DataFrame]:
     """Hub scores of users and authority scores of articles on ``u, a, w``.
 
     Power iteration from all-ones hubs: ``a = W'h``, ``h = Wa``, each scaled to unit
     Euclidean norm, until the largest change of any hub score is below ``tol``.
-    Returns ``(hubs(u, score), authorities(a, score))``.
+    Returns ``(hubs(u, score), authorities(a, score))``; raises an error if the scores don't settle.
     """
     checkpoint_dir(weights.sparkSession)
     w = weights.checkpoint()
@@ -79,8 +48,8 @@ def hits(weights: DataFrame, tol: float = 1e-10, max_iterations: int = 500) -> t
         )
         hubs = new_hubs
         if delta is None or delta < tol:
-            break
-    return hubs, auth
+            return hubs, auth
+    raise RuntimeError(f"hub scores still change by {delta} after {max_iterations} iterations")
 
 
 def _unit(vec: DataFrame) -> DataFrame:
@@ -150,5 +119,5 @@ def pagerank(
             F.sum(F.abs(F.col("n.score") - F.col("o.score")))
         ).first()[0]
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {done} iterations")

@@ -108,19 +108,11 @@ def repeated_lines(df: DataFrame, col: str = "line", file: str = "file_name", mi
     )
 
 
-def approx_distinct_count(df: DataFrame, col: str, sample_target: int = 1 << 17) -> DataFrame:
+def approx_distinct_count(df: DataFrame, col: str) -> DataFrame:
     """One row ``rows, distinct``: row count and estimated distinct values of ``col``.
 
-    Distinct sampling: a coarse HyperLogLog estimate sets a hash sampling rate so
-    that about ``sample_target`` distinct values are sampled; those are counted
-    exactly and scaled back up.  The coarse estimate runs as a scalar subquery.
+    One pass with a HyperLogLog sketch of 2**15 registers, whose standard error is
+    about 0.6 %.  An empty table gives zeros.
     """
-    hashed = df.select(F.xxhash64(F.col(col)).alias("_h"))
-    unit = (F.col("_h").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(1 << 63))
-    coarse = df.select(F.approx_count_distinct(col, 0.05).alias("d"))
-    rate = coarse.select(F.least(F.lit(1.0), F.lit(float(sample_target)) / F.greatest(F.col("d"), F.lit(1)))).scalar()
-    sampled = hashed.select(F.when(unit < rate, F.col("_h")).alias("h"), rate.alias("rate"))
-    return sampled.agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct("h") / F.first("rate")).cast("double").alias("distinct"),
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, 15))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(estimate, F.lit(0)).cast("double").alias("distinct"))

@@ -72,18 +72,12 @@ def repeated_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.repeated_lines(corpus(spark, tables_dir))
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, sample_target: int = 1 << 17) -> DataFrame:
-    """``words, distinct_words``: exact occurrences and an estimated vocabulary size.
-
-    Distinct sampling on 64-bit word hashes: a coarse HyperLogLog estimate ``D0``
-    (a cheap one-pass sketch) sets the rate ``p = min(1, sample_target / D0)``;
-    the words whose hash falls below ``p`` are counted exactly, and that count
-    divided by ``p`` estimates the vocabulary.  Only the sampled hashes (about
-    ``sample_target``, whatever the corpus size) are shuffled; the standard error
-    is about ``1 / sqrt(sample_target)`` (0.3%), and the count is exact when the
-    vocabulary is smaller than ``sample_target``.
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row ``words, distinct_words``: word occurrences and an estimate of the vocabulary.
+
+    One pass over the corpus with a HyperLogLog sketch (standard error about 0.6 %).
     """
-    return w.approx_distinct_count(w.tokenize(corpus(spark, tables_dir)), "word", sample_target).select(
+    return w.approx_distinct_count(w.tokenize(corpus(spark, tables_dir)), "word").select(
         F.col("rows").alias("words"), F.col("distinct").alias("distinct_words")
     )
 
@@ -97,7 +91,7 @@ def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str, support: flo
     """
     lines = corpus(spark, tables_dir)
     counts = w.word_counts(lines)
-    total = lines.select(F.sum(F.size(words(F.col("line")))).alias("n"))
+    total = counts.agg(F.sum("cnt").alias("n"))
     return counts.where(F.col("cnt") >= total.scalar() * F.lit(support)).select(
         "word", F.col("cnt").cast("double").alias("est_cnt")
     )

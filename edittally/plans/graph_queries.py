@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edittally.operators import graph
+from edittally.operators.components import connected_components
 from edittally.plans.edit_log_queries import edits
 
 
@@ -22,7 +23,7 @@ def editor_article_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """``vertex, component``: the byte-wise smallest vertex label of each connected component."""
     w = _weights(spark, tables_dir)
     links = w.select(F.concat(F.lit("u:"), "u").alias("src"), F.concat(F.lit("a:"), "a").alias("dst"))
-    return graph.connected_components(links)
+    return connected_components(links)
 
 
 def editor_hits_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

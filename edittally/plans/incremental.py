@@ -71,25 +71,41 @@ def run_batches(
     max_commits: int | None = None,
     batches_per_commit: int = 1,
 ) -> DataFrame | None:
-    """Merge the batches ``labels`` (ascending) not yet committed in ``store``.
+    """Merge the batches ``labels`` (ascending) that ``store`` doesn't hold yet, late ones included.
 
     ``merge(previous, group)`` returns the table after merging the consecutive
     batches ``group`` into ``previous`` (None before the first batch).
     ``max_commits`` stops early, as a stop would.  Returns the newest committed
     snapshot.
     """
-    done = committed_labels(spark, store)
-    last = done[-1] if done else None
-    pending = [lb for lb in labels if last is None or lb > last]
+    done = _merged_batches(spark, store, labels)
+    pending = [lb for lb in labels if lb not in done]
     groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
     if max_commits is not None:
         groups = groups[:max_commits]
     for group in groups:
-        previous = latest_snapshot(spark, store)
-        merge(previous, group).write.mode("overwrite").parquet(snapshot_path(store, group[-1]))
+        committed = committed_labels(spark, store)
+        # Batches older than the newest commit come after it by name.
+        label = f"{committed[-1]}+{group[-1]}" if committed and group[-1] < committed[-1] else group[-1]
+        done = done | set(group)
+        rows = spark.createDataFrame([(lb,) for lb in sorted(done)], "batch string")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{store.rstrip('/')}/_batches/{label}")
+        merge(latest_snapshot(spark, store), group).write.mode("overwrite").parquet(snapshot_path(store, label))
     return latest_snapshot(spark, store)
 
 
+def _merged_batches(spark: SparkSession, store: str, labels: list[str]) -> set[str]:
+    """The batches in the newest snapshot: one name per batch, written before the snapshot itself."""
+    committed = committed_labels(spark, store)
+    if not committed:
+        return set()
+    path = f"{store.rstrip('/')}/_batches/{committed[-1]}"
+    fs, location = _fs(spark, path)
+    if not fs.exists(location):  # a store from before batches were listed
+        return {lb for lb in labels if lb <= committed[-1]}
+    return {row.batch for row in spark.read.schema("batch string").parquet(path).collect()}
+
+
 def batch_labels(df: DataFrame, label) -> list[str]:
     """Distinct batch labels of ``df`` (ISO dates), ascending.
 
@@ -112,7 +128,7 @@ def merge_user_counts(previous: DataFrame | None, batch_counts: DataFrame) -> Da
     return joined.select(
         "user_id",
         (F.coalesce(F.col("cnt"), F.lit(0)) + F.coalesce(F.col("add"), F.lit(0))).alias("cnt"),
-        F.coalesce(F.col("d"), F.col("last_date")).alias("last_date"),
+        F.greatest("d", "last_date").alias("last_date"),
     )
 
 

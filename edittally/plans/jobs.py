@@ -5,10 +5,8 @@ table with a ``line`` column), counts, and writes ``key<TAB>count`` text to a ne
 output location; the write fails if that location exists.  Lines a job cannot use
 go to a quarantine location with ``file_name, byte_offset, line, reason``.
 
-The count and the quarantine come from **one** scan: lines are grouped by
-``(key, bad_line)``, where ``bad_line`` is null for usable lines and the whole
-line for unusable ones, so the aggregated result holds both outputs and is
-checkpointed once before the two writes.
+Every unusable line is kept, repeated ones too, so counts and quarantine add up to
+the lines read.
 
 Run as::
 
@@ -30,7 +28,7 @@ from edittally.functions.numbers import INT32_MAX, INT32_MIN
 from edittally.operators.counts import weekday_key
 from edittally.operators.editlog import parse_edit_log
 from edittally.operators.words import tokenize
-from edittally.session import checkpoint_dir, get_session
+from edittally.session import get_session
 from edittally.sources.lines import read_lines
 from edittally.sources.tally import parse_count_lines, tally_status
 from edittally.sources.tsv import write_tsv
@@ -40,44 +38,17 @@ QUARANTINE_COLUMNS = ["file_name", "byte_offset", "line", "reason"]
 
 @dataclass
 class CountResult:
-    """A count table and the lines that could not be counted.
-
-    ``aggregate``, when set, is the single aggregate both come from; see
-    :func:`split_aggregate`.
-    """
+    """A count table and the lines that could not be counted."""
 
     counts: DataFrame
     quarantine: DataFrame
-    aggregate: DataFrame | None = None
-    key: str | None = None
-
-
-def split_aggregate(agg: DataFrame, key: str) -> CountResult:
-    """Counts (rows without a bad line) and quarantine (the bad lines) of ``agg``."""
-    return CountResult(
-        counts=agg.where(F.col("_bad").isNull()).select(key, "cnt"),
-        quarantine=agg.where(F.col("_bad").isNotNull()).select("_bad.*"),
-        aggregate=agg,
-        key=key,
-    )
 
 
 def _tagged_count(rows: DataFrame, key: Column, key_name: str, usable: Column, reason: Column) -> CountResult:
-    bad = F.when(
-        ~usable,
-        F.struct(
-            F.col("file_name"),
-            F.col("byte_offset"),
-            F.col("line"),
-            reason.alias("reason"),
-        ),
-    )
-    agg = (
-        rows.select(F.when(usable, key).alias(key_name), bad.alias("_bad"))
-        .groupBy(key_name, "_bad")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    return CountResult(
+        counts=rows.where(usable).groupBy(key.alias(key_name)).agg(F.count(F.lit(1)).alias("cnt")),
+        quarantine=rows.where(~usable).select("file_name", "byte_offset", "line", reason.alias("reason")),
     )
-    return split_aggregate(agg, key_name)
 
 
 def user_counts_with_quarantine(lines: DataFrame) -> CountResult:
@@ -208,13 +179,10 @@ def run_job(
     """Run ``job`` from ``input_path`` to the new location ``output_path``."""
     spec = JOBS[job]
     # Fail before any work when the output exists, as the write itself would.
+    q_path = quarantine_path or output_path.rstrip("/") + "-quarantine"
     _refuse_existing(spark, output_path)
+    _refuse_existing(spark, q_path)
     result: CountResult = spec.build(load_lines(spark, input_path, input_format))
-    if result.aggregate is not None:
-        # Counts and quarantine come from one aggregate; materialise it once in
-        # the shared checkpoint directory so the input is scanned only once.
-        checkpoint_dir(spark)
-        result = split_aggregate(result.aggregate.checkpoint(eager=True), result.key)
     counts, quarantine = result.counts, result.quarantine
     if job == "edit-table":
         counts.write.mode("errorifexists").parquet(output_path)
@@ -227,7 +195,6 @@ def run_job(
         )
     else:
         write_tsv(counts.select(spec.key, "cnt"), output_path, order_by=[F.col(spec.key).asc()])
-    q_path = quarantine_path or output_path.rstrip("/") + "-quarantine"
     quarantine.write.mode("errorifexists").parquet(q_path)
 
 

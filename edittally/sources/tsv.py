@@ -47,15 +47,13 @@ def write_tsv(
 
     ``order_by`` sorts the rows globally: Spark range-partitions and sorts in
     parallel, and the part files, read in name order, hold the rows in that order.
-    ``single_file`` writes one part file; with ``order_by`` the sorted ranges are
-    concatenated in order by a single writer task.  The write fails if ``path``
+    ``single_file`` writes one part file; with ``order_by`` its one task also sorts
+    the rows (spilling to disk), since the order of merged partitions isn't defined.  The write fails if ``path``
     already exists, leaving it untouched.
     """
     rows = df
     if order_by:
-        rows = rows.orderBy(*order_by)
-        if single_file:
-            rows = rows.coalesce(1)
+        rows = rows.repartition(1).sortWithinPartitions(*order_by) if single_file else rows.orderBy(*order_by)
     elif single_file:
         rows = rows.coalesce(1)
     writer = tsv_lines(rows, columns).write.mode("errorifexists")

@@ -59,8 +59,12 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+FEED_COLUMNS = [field.split()[0] for field in FEED_SCHEMA.split(", ")]
+
 # Tie order among deliveries with the same ingest_ts: the other columns, nulls first.
-TIE_ORDER = ["ingest_ts", "user_id", "article_id", "weight", "edit_ts", "origin", "comment"]
+TIE_ORDER = ["ingest_us", "user_id", "article_id", "weight", "edit_us", "origin", "comment"]
+# Times pass through pandas as microseconds: its local timestamps lose an hour when clocks go back.
+TIMES = {"edit_ts": "edit_us", "ingest_ts": "ingest_us"}
 
 
 def _first_of_group(
@@ -78,9 +82,8 @@ def _first_of_group(
     first = rows.head(1)
     state.update((True,))
     if forget_after_us is not None:
-        first_us = int(pd.Timestamp(first["ingest_ts"].iloc[0]).value // 1000)
-        state.setTimeoutTimestamp((first_us + forget_after_us) // 1000)
-    yield first
+        state.setTimeoutTimestamp((int(first["ingest_us"].iloc[0]) + forget_after_us) // 1000)
+    yield first.assign(**{name: first[micros] for name, micros in TIMES.items()})[FEED_COLUMNS]
 
 
 def first_deliveries_stream(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
@@ -100,13 +103,15 @@ def first_deliveries_stream(stream: DataFrame, forget_after: str | None = None)
         forget_us = _interval_micros(stream.sparkSession, forget_after)
         timeout = GroupStateTimeout.EventTimeTimeout
         rows = stream.withWatermark("ingest_ts", forget_after)
-    return rows.groupBy("edit_id").applyInPandasWithState(
+    rows = rows.withColumns({micros: F.unix_micros(name) for name, micros in TIMES.items()})
+    firsts = rows.groupBy("edit_id").applyInPandasWithState(
         lambda key, batches, state: _first_of_group(key, batches, state, forget_us),
-        outputStructType=FEED_SCHEMA,
+        outputStructType=FEED_SCHEMA.replace("timestamp", "bigint"),
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=timeout,
     )
+    return firsts.withColumns({name: F.timestamp_micros(name) for name in TIMES})
 
 
 def _interval_micros(spark: SparkSession, interval: str) -> int:

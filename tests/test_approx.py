@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from edittally.operators.words import approx_distinct_count
 from edittally.plans import corpus_queries, edit_log_queries
 
 
@@ -73,3 +74,9 @@ def test_sample_is_reproducible_subset(spark, data_root):
     # Another seed draws another sample; the same seed ignores partitioning.
     other = edit_log_queries.sample_edit_lines(spark, tables, seed=6)
     assert other.exceptAll(a).count() > 0
+
+
+def test_distinct_count_of_a_large_vocabulary(spark):
+    words = spark.range(600_000).selectExpr("cast(id % 400000 AS string) AS word")
+    row = approx_distinct_count(words, "word").first()
+    assert row.rows == 600_000 and abs(row.distinct - 400_000) <= 0.02 * 400_000

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from edittally.operators.graph import connected_components
+from edittally.operators.components import connected_components
+from edittally.operators.graph import hits
 from edittally.plans import edit_log_queries, graph_queries, model_queries
 
 
@@ -114,3 +115,16 @@ def test_clusters_cover_every_timestamped_user(spark, data_root):
     assert users.exceptAll(got.select("user_id", "edits")).count() == 0
     assert {r.cluster for r in got.select("cluster").distinct().collect()} <= {0, 1, 2}
     assert got.where((F.col("peak_hour") < 0) | (F.col("peak_hour") > 23)).count() == 0
+
+
+def test_components_of_a_long_path(spark):
+    edges = spark.range(999).selectExpr("(id * 7919) % 1000 AS a", "((id + 1) * 7919) % 1000 AS b").selectExpr("a AS src", "b AS dst")
+    rows = connected_components(edges).collect()
+    assert len(rows) == 1000 and {r.component for r in rows} == {0}
+    assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_scores_that_do_not_settle_raise(spark):
+    weights = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 1.0), ("b", "y", 2.0)], "u string, a string, w double")
+    with pytest.raises(RuntimeError, match="still change"):
+        hits(weights, max_iterations=1)

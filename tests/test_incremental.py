@@ -88,3 +88,15 @@ def test_user_counts_from_date_directories(spark, scratch):
     got = {(r.user_id, r.cnt, str(r.last_date)) for r in final.collect()}
     assert got == {("1", 2, "2024-01-02"), ("2", 2, "2024-01-03"), ("01", 1, "2024-01-02"), ("", 1, "2024-01-03")}
     assert committed_labels(spark, store) == ["2024-01-01", "2024-01-02", "2024-01-03"]
+
+
+def test_late_arrival_date_is_merged(spark, scratch):
+    # Lines made up for the test; the file of the second day turns up last.
+    def lines(*days):
+        return spark.createDataFrame([(f"edits/2024-01-0{d}/a.log", "7 1 1 1700000000") for d in days], "file_name string, line string")
+
+    store = os.path.join(scratch, "late")
+    incremental_user_counts(spark, lines(1, 3), store)
+    rows = incremental_user_counts(spark, lines(1, 2, 3), store).collect()
+    assert [(r.user_id, r.cnt, str(r.last_date)) for r in rows] == [("7", 3, "2024-01-03")]
+    assert incremental_user_counts(spark, lines(1, 2, 3, 4), store).first().cnt == 4

@@ -114,3 +114,17 @@ def test_command_line(scratch, text_input):
     assert read_parts(out)[0][0] == "\t1"
     again = subprocess.run(cmd, env=env, capture_output=True, timeout=300)
     assert again.returncode != 0
+
+
+def test_repeated_bad_lines_all_reach_the_quarantine(spark, scratch):
+    d, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(d)
+    with open(os.path.join(d, "a.log"), "w", encoding="utf-8") as f:
+        f.write("7 1 1\n" + " \n" * 3 + "7\n" * 2)
+    run_job(spark, "article-edits", d, out)
+    assert read_parts(out)[0] == ["1\t1"]
+    assert spark.read.parquet(out + "-quarantine").count() == 5
+    other = os.path.join(scratch, "other")
+    with pytest.raises(FileExistsError):
+        run_job(spark, "article-edits", d, other, quarantine_path=out + "-quarantine")
+    assert not os.path.exists(other)

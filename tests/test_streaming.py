@@ -116,3 +116,14 @@ def test_first_delivery_with_bounded_state(spark, scratch):
     assert q.exception() is None
     firsts = {(r.edit_id, r.comment) for r in read_firsts(spark, out).collect()}
     assert firsts == {(1, "first"), (2, None), (3, None)}
+
+
+def test_first_delivery_keeps_the_hour_that_clocks_repeat(spark, scratch):
+    # The session runs in New York, where 05:30 and 06:30 UTC on this day have the same local time.
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    times = [dt.datetime(2023, 11, 5, hour, 30, tzinfo=UTC) for hour in (5, 6)]
+    write_feed_file(spark, src, [row(i, 7, 1, at, at) for i, at in enumerate(times)] + [row(9, 7, 1, None, times[0])])
+    feed_streams.start_user_edit_counts(spark, src, out, ckpt).awaitTermination()
+    got = read_firsts(spark, out).select("edit_id", F.unix_seconds("edit_ts").alias("s"), F.unix_seconds("ingest_ts").alias("i")).collect()
+    want = [int(at.timestamp()) for at in times]
+    assert sorted((r.edit_id, r.s, r.i) for r in got) == [(0, want[0], want[0]), (1, want[1], want[1]), (9, None, want[0])]

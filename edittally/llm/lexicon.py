@@ -67,15 +67,19 @@ def decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        tokens = _tokens(name)
-        return pa.array((" ".join([tokens[i] for i in row or () if i in tokens]) for row in _rows(ids)), pa.string())
+        return pa.array(_decode(ids, _tokens(name)), pa.string())
 
     return docs.withColumn("decoded", decoded("token_ids"))
 
 
-def _rows(ids: pa.Array) -> Iterator[list[int] | None]:
+def _decode(ids: pa.Array, tokens: dict[int, str]) -> Iterator[str]:
     for i in range(0, len(ids), 256):
-        yield from ids[i : i + 256].to_pylist()
+        block = ids[i : i + 256]
+        found = list(map(tokens.get, block.flatten().to_numpy(zero_copy_only=False).tolist()))
+        start = 0
+        for size in pc.fill_null(pc.list_value_length(block), 0).to_pylist():
+            yield " ".join(filter(None, found[start : start + size]))
+            start += size
 
 
 @lru_cache(maxsize=2)
@@ -102,7 +106,7 @@ def _spell(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[str]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text"):
         data, starts, sizes, word, _ = _distinct_words(batch.column("text"))
         counts = np.bincount(word, minlength=len(starts))
         yield pa.RecordBatch.from_arrays([pa.array(_spell(data, starts, sizes), pa.string()), pa.array(counts)], ["word", "n"])

@@ -24,7 +24,7 @@ from edittally.llm.words import expand, slices
 from edittally.session import share_library
 
 #: Distinct words, and pairs of tokens, that a Python worker remembers before it starts afresh.
-_REMEMBERED = 250_000
+_REMEMBERED = 500_000
 _BLANKS = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACES}]", c))
 #: A word with the space before it, or white space up to the last one before a word.
 _parts = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
@@ -201,7 +201,7 @@ class PrefixCounter:
 
     def tables(self, texts: pa.Array):
         """Yields the prefix counts of some texts in a row, and the offsets of each text's counts."""
-        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 4 << 20):
+        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
             rows = [text or "" for text in batch.column("text").to_pylist()]
             special = {i for i, text in enumerate(rows) if len(self._merges.split_special(text)) > 1}
             counts, ends = self._plain(["" if i in special else text for i, text in enumerate(rows)])

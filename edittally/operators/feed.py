@@ -12,6 +12,8 @@ retried task picks the same row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,19 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
-def _pick(events: DataFrame, latest: bool) -> DataFrame:
-    cols = events.columns
-    ordered = ["ingest_ts"] + [c for c in cols if c not in ("edit_id", "ingest_ts")]
+def _pick(events: DataFrame, latest: bool, within: Sequence[str] = ()) -> DataFrame:
+    cols, keys = events.columns, [*within, "edit_id"]
+    ordered = ["ingest_ts"] + [c for c in cols if c not in (*keys, "ingest_ts")]
     row = F.struct(*[F.col(c) for c in ordered])
     chooser = F.max if latest else F.min
-    return events.groupBy("edit_id").agg(chooser(row).alias("_row")).select(
-        *[F.col("edit_id") if c == "edit_id" else F.col("_row." + c).alias(c) for c in cols]
+    return events.groupBy(*keys).agg(chooser(row).alias("_row")).select(
+        *[F.col(c) if c in keys else F.col("_row." + c).alias(c) for c in cols]
     )
 
 
-def current_edits(events: DataFrame) -> DataFrame:
-    """One row per ``edit_id``: its latest delivery, all columns unchanged."""
-    return _pick(events, latest=True)
+def current_edits(events: DataFrame, *within: str) -> DataFrame:
+    """One row per ``edit_id`` (in each group of ``within``): its latest delivery, all columns unchanged."""
+    return _pick(events, latest=True, within=within)
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:

@@ -291,17 +291,11 @@ def user_counts_tsv(spark: SparkSession, tables_dir: str, location: str | None =
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
-def incremental_daily_user_counts(
-    spark: SparkSession, tables_dir: str, store: str | None = None, dates_per_commit: int = 31
-) -> DataFrame:
-    """``user_id, cnt, last_date`` kept up to date one arrival date at a time.
-
-    The stored table lives in ``store`` (default: a fresh directory under the
-    shared checkpoint directory); consecutive arrival dates are committed together
-    ``dates_per_commit`` at a time, which gives the same table as daily commits.
+def incremental_daily_user_counts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """``user_id, cnt, last_date`` kept up to date by arrival date.
+
+    The stored table lives in ``store`` (default: a fresh directory under the shared checkpoint
+    directory); only arrival dates that it doesn't hold yet are counted.
     """
     target = store or scratch_path(spark, "daily-user-counts")
-    result = incremental_user_counts(spark, edit_lines(spark, tables_dir), target, dates_per_commit=dates_per_commit)
-    if result is None:
-        return spark.createDataFrame([], "user_id string, cnt bigint, last_date date")
-    return result
+    return incremental_user_counts(spark, edit_lines(spark, tables_dir), target)

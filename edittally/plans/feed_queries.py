@@ -96,18 +96,9 @@ def edit_counts_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(events(spark, tables_dir), "origin")
 
 
-def merge_edit_events_into_table(
-    spark: SparkSession, tables_dir: str, store: str | None = None, days_per_commit: int = 31
-) -> DataFrame:
-    """The stored edit table after upserting the feed one ingest day at a time.
-
-    The table lives in ``store`` (default: a fresh directory under the shared
-    checkpoint directory); consecutive ingest days are committed together
-    ``days_per_commit`` at a time, which gives the same table as daily commits.
+def merge_edit_events_into_table(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The stored edit table after merging every ingest day of the feed that it doesn't hold yet.
+
+    The table lives in ``store`` (default: a fresh directory under the shared checkpoint directory).
     """
-    target = store or scratch_path(spark, "edit-table")
-    ev = events(spark, tables_dir)
-    result = incremental_edit_table(spark, ev, target, days_per_commit=days_per_commit)
-    if result is None:
-        return ev.where(F.lit(False))
-    return result
+    return incremental_edit_table(spark, events(spark, tables_dir), store or scratch_path(spark, "edit-table"))

@@ -1,311 +1,141 @@
-"""Incremental, resumable maintenance of stored tables, one batch at a time.
-
-A stored table is a directory of snapshots ``<store>/v=<label>``; each is the
-complete table after merging every batch up to ``<label>`` (batch labels are ISO
-dates, so their text order is their time order).  A snapshot counts as committed
-once Spark's job commit has written its ``_SUCCESS`` marker, so the committed
-labels are the record of which batches are done.  After a stop, work resumes
-with the first batch after the newest committed snapshot; an interrupted write is
-simply redone, and batches already merged are never merged again.
-
-Each merge combines the previous snapshot with one batch in a single Spark job:
-the batch is aggregated first (counts per user, latest delivery per edit), so the
-shuffle is bounded by the stored table plus the batch, never by the history.
-
-Several consecutive batches may share one commit (``batches_per_commit``): the
-merges are associative (counts add up, the latest delivery wins), so the stored
-table after the commit is the same as after merging those batches one by one, and
-the commit's label (its last batch) still marks every batch up to it as done.
-One batch per commit suits large daily batches; grouping them saves the fixed
-cost of a job per batch when batches are small.
+"""Stored tables kept up to date one day of input at a time.
+
+A store is a directory of commits, ``<store>/commit-<n>-<id>``.  One commit holds all days that were
+new when it was written, each reduced on its own: counts per user, or the latest delivery of each
+edit, with a column ``day``.  The days found in finished commits (those with Spark's ``_SUCCESS``
+marker) are the record of what has been merged.  That makes an update safe to stop and repeat:
+
+* nothing stored is ever rewritten or deleted, so a stop can't lose a merged day;
+* a commit that was cut off doesn't count, and its days are merged again by the next run;
+* a day that turns up late is merged like any other, whatever was merged before it.
+
+An update costs one scan and one shuffle of the new days, however long the history is.  Readers get
+the cumulative table: one aggregation puts the days together.  One run may write to a store at a
+time, and a day should be complete when it is merged, since a merged day isn't looked at again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edittally.operators.editlog import arrival_date, parse_edit_log
 from edittally.operators.feed import current_edits, edit_date
-from edittally.session import checkpoint_dir
+from edittally.session import file_system
 from edittally.sources.lines import read_lines
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+#: The day of rows whose date can't be read; they are merged together, once.
+UNDATED = "undated"
+DAY_COUNTS = StructType().add("user_id", "string").add("cnt", "long").add("day", "string")
 
 
-def committed_labels(spark: SparkSession, store: str) -> list[str]:
-    """Labels of the committed snapshots of ``store``, oldest first."""
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    fs, location = file_system(spark, path)
+    if not fs.exists(location):
         return []
-    labels = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                labels.append(name[2:])
-    return sorted(labels)
-
-
-def snapshot_path(store: str, label: str) -> str:
-    return f"{store.rstrip('/')}/v={label}"
-
-
-def latest_snapshot(spark: SparkSession, store: str) -> DataFrame | None:
-    """The newest committed snapshot of ``store``, or None."""
-    labels = committed_labels(spark, store)
-    return spark.read.parquet(snapshot_path(store, labels[-1])) if labels else None
-
-
-def run_batches(
-    spark: SparkSession,
-    store: str,
-    labels: list[str],
-    merge: Callable[[DataFrame | None, list[str]], DataFrame],
-    max_commits: int | None = None,
-    batches_per_commit: int = 1,
-) -> DataFrame | None:
-    """Merge the batches ``labels`` (ascending) that ``store`` doesn't hold yet, late ones included.
-
-    ``merge(previous, group)`` returns the table after merging the consecutive
-    batches ``group`` into ``previous`` (None before the first batch).
-    ``max_commits`` stops early, as a stop would.  Returns the newest committed
-    snapshot.
-    """
-    done = _merged_batches(spark, store, labels)
-    pending = [lb for lb in labels if lb not in done]
-    groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
-    if max_commits is not None:
-        groups = groups[:max_commits]
-    for group in groups:
-        committed = committed_labels(spark, store)
-        # Batches older than the newest commit come after it by name.
-        label = f"{committed[-1]}+{group[-1]}" if committed and group[-1] < committed[-1] else group[-1]
-        done = done | set(group)
-        rows = spark.createDataFrame([(lb,) for lb in sorted(done)], "batch string")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{store.rstrip('/')}/_batches/{label}")
-        merge(latest_snapshot(spark, store), group).write.mode("overwrite").parquet(snapshot_path(store, label))
-    return latest_snapshot(spark, store)
-
-
-def _merged_batches(spark: SparkSession, store: str, labels: list[str]) -> set[str]:
-    """The batches in the newest snapshot: one name per batch, written before the snapshot itself."""
-    committed = committed_labels(spark, store)
-    if not committed:
-        return set()
-    path = f"{store.rstrip('/')}/_batches/{committed[-1]}"
-    fs, location = _fs(spark, path)
-    if not fs.exists(location):  # a store from before batches were listed
-        return {lb for lb in labels if lb <= committed[-1]}
-    return {row.batch for row in spark.read.schema("batch string").parquet(path).collect()}
-
-
-def batch_labels(df: DataFrame, label) -> list[str]:
-    """Distinct batch labels of ``df`` (ISO dates), ascending.
-
-    The labels are one value per batch (per day), so the list is bounded by the
-    time span, not by the data size.
-    """
-    rows = df.select(label.cast("string").alias("b")).where(F.col("b").isNotNull()).distinct().collect()
-    return sorted(r.b for r in rows)
-
-
-# -- cumulative per-user counts from edit-log files, by arrival date -----------
-
-
-def merge_user_counts(previous: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
-    """Add ``batch_counts`` (``user_id, cnt, last_date``) into ``previous`` (same columns)."""
-    batch = batch_counts.select("user_id", F.col("cnt").alias("add"), F.col("last_date").alias("d"))
-    if previous is None:
-        return batch.select("user_id", F.col("add").alias("cnt"), F.col("d").alias("last_date"))
-    joined = previous.join(batch, "user_id", "full_outer")
-    return joined.select(
-        "user_id",
-        (F.coalesce(F.col("cnt"), F.lit(0)) + F.coalesce(F.col("add"), F.lit(0))).alias("cnt"),
-        F.greatest("d", "last_date").alias("last_date"),
-    )
-
-
-def _merge_user_lines(previous: DataFrame | None, lines: DataFrame, arrival) -> DataFrame:
-    batch = parse_edit_log(lines.withColumn("_arrival", arrival))
-    usable = batch.where(F.col("n_fields") >= 1)
-    counts = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"), F.max("_arrival").alias("last_date"))
-    return merge_user_counts(previous, counts)
-
-
-def incremental_user_counts(
-    spark: SparkSession,
-    lines: DataFrame,
-    store: str,
-    max_commits: int | None = None,
-    dates_per_commit: int = 1,
-) -> DataFrame | None:
-    """Keep ``user_id, cnt, last_date`` in ``store`` up to date, one arrival date at a time.
-
-    ``lines`` are edit-log lines with ``file_name`` paths ``edits/YYYY-MM-DD/...``;
-    each arrival date is one batch.  Per-user counts follow ``user_edit_counts``
-    (lines without fields are left out); ``last_date`` is the latest arrival date
-    that contributed to the user.  Returns the newest committed snapshot.
-
-    Each batch filters ``lines`` by arrival date, which reads the whole input
-    unless its storage can skip by ``file_name``; for edit-log files laid out in
-    one directory per arrival date use :func:`incremental_user_counts_from_directory`,
-    whose batches read only their own directories.
-    """
-    arrived = lines.withColumn("_arrival", arrival_date(F.col("file_name")))
-    labels = batch_labels(arrived, F.col("_arrival"))
+    return sorted(status.getPath().getName() for status in fs.listStatus(location) if status.isDirectory())
 
-    def merge(previous: DataFrame | None, group: list[str]) -> DataFrame:
-        dates = [F.lit(lb).cast("date") for lb in group]
-        batch = arrived.where(F.col("_arrival").isin(*dates)).drop("_arrival")
-        return _merge_user_lines(previous, batch, arrival_date(F.col("file_name")))
 
-    return run_batches(spark, store, labels, merge, max_commits, dates_per_commit)
+def _commits(spark: SparkSession, store: str) -> list[str]:
+    """Paths of the finished commits of ``store``, oldest first."""
+    paths = [f"{store}/{name}" for name in _folders(spark, store) if name.startswith("commit-")]
+    finished = [(path, *file_system(spark, f"{path}/_SUCCESS")) for path in paths]
+    return [path for path, fs, marker in finished if fs.exists(marker)]
 
 
-def incremental_user_counts_from_directory(
-    spark: SparkSession,
-    root: str,
-    store: str,
-    max_commits: int | None = None,
-    dates_per_commit: int = 1,
-) -> DataFrame | None:
-    """As :func:`incremental_user_counts`, for text files under ``<root>/<YYYY-MM-DD>/``.
+def _stored(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """The rows of all finished commits; ``schema`` includes ``day``."""
+    commits = _commits(spark, store)
+    return spark.read.schema(schema).parquet(*commits) if commits else spark.createDataFrame([], schema)
 
-    Batches are the date directories present under ``root``, oldest first; a
-    batch reads only its own directories, so a commit costs the size of its
-    batch plus the stored counts, not the size of the history.
-    """
-    fs, base = _fs(spark, root)
-    labels = sorted(
-        st.getPath().getName()
-        for st in (fs.listStatus(base) if fs.exists(base) else [])
-        if st.isDirectory() and _is_iso_date(st.getPath().getName())
-    )
-    root = root.rstrip("/")
 
-    def merge(previous: DataFrame | None, group: list[str]) -> DataFrame:
-        lines = read_lines(spark, [f"{root}/{lb}" for lb in group], with_file=True)
-        # The arrival date is the name of the directory just above each file.
-        arrival = F.to_date(F.element_at(F.split(F.col("file_name"), "/"), -2), "yyyy-MM-dd")
-        return _merge_user_lines(previous, lines, arrival)
+def merged_days(spark: SparkSession, store: str) -> list[str]:
+    """The days that ``store`` holds, in order: one value per day, read from a single narrow column."""
+    days = _stored(spark, store, StructType().add("day", "string")).distinct()
+    return sorted(row.day for row in days.collect())
 
-    return run_batches(spark, store, labels, merge, max_commits, dates_per_commit)
 
+def _day(date: Column) -> Column:
+    return F.coalesce(date.cast("string"), F.lit(UNDATED))
 
-def _is_iso_date(name: str) -> bool:
-    import datetime as dt
 
-    try:
-        return dt.date.fromisoformat(name).isoformat() == name
-    except ValueError:
-        return False
+def _not_merged(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """The rows of days that ``store`` doesn't hold; ``rows`` has ``day``."""
+    days = merged_days(spark, store)
+    return rows.where(~F.col("day").isin(days)) if days else rows
+
+
+def _commit(spark: SparkSession, store: str, rows: DataFrame, key: str) -> None:
+    """Add ``rows`` as one commit, in order of ``day``.  Large days are split by ``key`` over several tasks."""
+    path = f"{store}/commit-{len(_commits(spark, store)):08d}-{uuid.uuid4().hex}"
+    rows.repartitionByRange("day", key).sortWithinPartitions("day").write.parquet(path)
 
 
-# -- the edit table, upserted from the feed one ingest day at a time ------------
-#
-# Layout: ``<store>/first_day=YYYY-MM-DD/`` holds the current version of every edit
-# whose first delivery was on that day.  An edit never changes partition (later
-# deliveries only replace its row), so a commit rewrites just the batch's days and
-# the partitions of the edits it redelivers, and no partition ever becomes empty.
-# ``<store>/_commits/YYYY-MM-DD`` (empty files) records merged ingest days; Spark's
-# reader skips directories starting with ``_``.
+# -- cumulative counts per user, by arrival date of the edit-log files --------------
 
 
-def merge_edit_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    """Upsert ``batch`` (feed rows) into the edit table at ``store``.
+def stored_user_counts(spark: SparkSession, store: str) -> DataFrame:
+    """``user_id, cnt, last_date`` over all merged days; ``last_date`` is the user's latest day."""
+    counts = _stored(spark, store, DAY_COUNTS).where(F.col("user_id").isNotNull())
+    last = F.max(F.when(F.col("day") != UNDATED, F.col("day"))).cast("date")
+    return counts.groupBy("user_id").agg(F.sum("cnt").alias("cnt"), last.alias("last_date"))
 
-    A stored row is replaced only by a delivery with a later ``ingest_ts``; rows
-    tied on ``ingest_ts`` resolve as in :func:`edittally.operators.feed.current_edits`,
-    so merging the same rows again changes nothing.
+
+def _commit_user_lines(spark: SparkSession, store: str, lines: DataFrame) -> None:
+    """Count the ``lines`` of each ``day`` per user and add them to ``store``."""
+    if lines.isEmpty():
+        return
+    # Lines without a field are counted under a null user, so that a day of nothing else is recorded too.
+    counts = parse_edit_log(lines).groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("cnt"))
+    _commit(spark, store, counts, "user_id")
+
+
+def incremental_user_counts(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """Merge the arrival dates of ``lines`` that ``store`` doesn't hold yet; return the cumulative counts.
+
+    ``lines`` are edit-log lines with ``file_name`` paths ``edits/YYYY-MM-DD/...``.  Counts follow
+    ``user_edit_counts``: lines without fields are left out.  For log files with one directory per
+    date, :func:`incremental_user_counts_from_directory` reads only the new directories.
     """
-    columns = batch.columns
-    checkpoint_dir(spark)
-    latest = current_edits(batch).withColumn("first_day", edit_date(F.col("ingest_ts"))).checkpoint()
-    fs, base = _fs(spark, store)
-    has_data = fs.exists(base) and any(
-        st.isDirectory() and st.getPath().getName().startswith("first_day=") for st in fs.listStatus(base)
-    )
-    if has_data:
-        stored = spark.read.parquet(store)
-        # Where do redelivered edits live?  Only two narrow columns are scanned.
-        homes = stored.select("edit_id", F.col("first_day").alias("home")).join(
-            latest.select("edit_id"), "edit_id", "left_semi"
-        )
-        touched = (
-            homes.select(F.col("home").cast("string").alias("d"))
-            .union(latest.select(F.col("first_day").cast("string").alias("d")))
-            .distinct()
-            .collect()
-        )
-        days = [F.lit(r.d).cast("date") for r in touched if r.d is not None]
-        incoming = latest.join(homes, "edit_id", "left").select(
-            *columns, F.coalesce(F.col("home"), F.col("first_day")).alias("_home")
-        )
-        current = stored.where(F.col("first_day").isin(*days)).select(*columns, F.col("first_day").alias("_home"))
-        # ``current_edits`` keeps the chosen row's columns, the partition included.
-        merged = current_edits(current.unionByName(incoming)).withColumnRenamed("_home", "first_day")
-    else:
-        merged = latest.select(*columns, "first_day")
-    # Materialise first: the result replaces partitions it was read from.  One
-    # file per day partition keeps later listings and reads cheap.
-    merged.checkpoint(eager=True).repartition("first_day").write.partitionBy("first_day").mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").parquet(store)
-
-
-def _commit_dir(store: str) -> str:
-    return f"{store.rstrip('/')}/_commits"
+    dated = lines.withColumn("day", _day(arrival_date(F.col("file_name"))))
+    _commit_user_lines(spark, store, _not_merged(spark, dated, store))
+    return stored_user_counts(spark, store)
 
 
-def merged_days(spark: SparkSession, store: str) -> list[str]:
-    """Ingest days already merged into the edit table at ``store``."""
-    fs, base = _fs(spark, _commit_dir(store))
-    if not fs.exists(base):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(base) if _is_iso_date(st.getPath().getName()))
+def incremental_user_counts_from_directory(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """As :func:`incremental_user_counts`, for text files under ``<root>/<YYYY-MM-DD>/``."""
+    done = set(merged_days(spark, store))
+    new = [day for day in _folders(spark, root) if _is_iso_date(day) and day not in done]
+    if new:
+        lines = read_lines(spark, [f"{root.rstrip('/')}/{day}" for day in new], with_file=True)
+        # The day is the name of the directory just above each file.
+        lines = lines.withColumn("day", F.element_at(F.split("file_name", "/"), -2))
+        _commit_user_lines(spark, store, lines)
+    return stored_user_counts(spark, store)
 
 
-def _mark_merged(spark: SparkSession, store: str, days: list[str]) -> None:
-    """Record ``days`` as merged: one empty marker file per day."""
-    jvm = spark.sparkContext._jvm
-    fs, base = _fs(spark, _commit_dir(store))
-    fs.mkdirs(base)
-    for day in days:
-        fs.create(jvm.org.apache.hadoop.fs.Path(base, day), True).close()
+def _is_iso_date(name: str) -> bool:
+    try:
+        return dt.date.fromisoformat(name).isoformat() == name
+    except ValueError:
+        return False
 
 
-def incremental_edit_table(
-    spark: SparkSession,
-    events: DataFrame,
-    store: str,
-    max_commits: int | None = None,
-    days_per_commit: int = 1,
-) -> DataFrame | None:
-    """Upsert the feed into the stored edit table keyed by ``edit_id``, one ingest day at a time.
+# -- the edit table, by ingest day of the feed --------------------------------------
 
-    Days already recorded as merged are skipped, so a run after a stop resumes with
-    the first unmerged day.  Returns the table (one row per edit id) or None.
+
+def incremental_edit_table(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
+    """Merge the ingest days (UTC) of ``events`` that ``store`` doesn't hold yet; return the edit table.
+
+    The table has one row per ``edit_id``, its latest delivery, with ties resolved as in
+    :func:`edittally.operators.feed.current_edits`.  Each day is stored with one row per edit.
     """
-    dated = events.withColumn("_day", edit_date(F.col("ingest_ts")))
-    labels = batch_labels(dated, F.col("_day"))
-    done = set(merged_days(spark, store))
-    pending = [lb for lb in labels if lb not in done]
-    groups = [pending[i : i + days_per_commit] for i in range(0, len(pending), days_per_commit)]
-    if max_commits is not None:
-        groups = groups[:max_commits]
-    columns = events.columns
-    for group in groups:
-        days = [F.lit(lb).cast("date") for lb in group]
-        merge_edit_batch(spark, store, dated.where(F.col("_day").isin(*days)).select(*columns))
-        _mark_merged(spark, store, group)
-    fs, base = _fs(spark, store)
-    if not fs.exists(base):
-        return None
-    return spark.read.parquet(store).select(*columns)
+    new = _not_merged(spark, events.withColumn("day", _day(edit_date(F.col("ingest_ts")))), store)
+    if not new.isEmpty():
+        _commit(spark, store, current_edits(new, "day"), "edit_id")
+    stored = _stored(spark, store, new.schema)
+    return current_edits(stored.select(*events.columns))

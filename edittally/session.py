@@ -76,10 +76,16 @@ def _add_library(application_id: str) -> None:
     SparkSession.getActiveSession().sparkContext.addPyFile(f"{archive}.zip")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete ``path``, which the caller made itself in this run."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+    fs, location = file_system(spark, path)
+    fs.delete(location, True)
 
 
 class Scratch:

@@ -3,38 +3,33 @@
 The feed arrives in delivery (``ingest_ts``) order.  An edit's *first delivery*
 is its row with the smallest ``ingest_ts``.
 
-1. :func:`first_deliveries_stream` groups each micro-batch by ``edit_id`` with
-   ``applyInPandasWithState``: all of a batch's rows for one edit arrive
-   together, so the earliest is chosen exactly whatever the row order, and a
-   one-flag state per edit in Spark's state store remembers that the edit was
-   passed on.  A lookup costs the same however long the history is.
-2. In ``foreachBatch`` the new first deliveries are written to the sink's
+1. :func:`deliveries_and_new_ids` passes every row on, together with the ids of
+   edits that no earlier micro-batch held.  Spark's streaming deduplication
+   remembers the ids, and nothing else, in its state store.
+2. In ``foreachBatch`` the rows of each edit are reduced to the earliest, which is
+   kept if the edit is new.  These first deliveries are written to the sink's
    ``batch_id=<id>`` partition with dynamic partition overwrite, so a replayed
    batch replaces its own partition (the state store is versioned per batch
    too).
 3. Derived tables (counts per user, per hour, the leaderboard) are updated from
    exactly the rows committed in step 2.
 
-The state keeps one flag per edit id ever seen.  ``forget_after`` bounds it: an
-edit's flag is dropped once the ingest-time watermark has passed its first
-delivery by that long, after which a (very late) redelivery would count as new.
+The state keeps every edit id ever seen.  ``forget_after`` bounds it: an id is
+dropped at the earliest that long after its first delivery, on the feed's own
+clock, after which a (very late) redelivery would count as new.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from edittally.operators.feed import hour_start
 from edittally.operators.ordering import top_k_with_ties
-from edittally.streaming.tables import add_into, path_exists, version_before, write_version
+from edittally.streaming.tables import add_into, version_before, write_version
 
 FEED_SCHEMA = (
     "edit_id bigint, user_id bigint, article_id bigint, weight int, edit_ts timestamp, "
@@ -59,70 +54,35 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-FEED_COLUMNS = [field.split()[0] for field in FEED_SCHEMA.split(", ")]
+def deliveries_and_new_ids(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """``edit_id, delivery``: every row of the feed, and a row without delivery for each new edit.
 
-# Tie order among deliveries with the same ingest_ts: the other columns, nulls first.
-TIE_ORDER = ["ingest_us", "user_id", "article_id", "weight", "edit_us", "origin", "comment"]
-# Times pass through pandas as microseconds: its local timestamps lose an hour when clocks go back.
-TIMES = {"edit_ts": "edit_us", "ingest_ts": "ingest_us"}
-
-
-def _first_of_group(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, forget_after_us: int | None
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(TIE_ORDER, na_position="first", kind="stable")
-    first = rows.head(1)
-    state.update((True,))
-    if forget_after_us is not None:
-        state.setTimeoutTimestamp((int(first["ingest_us"].iloc[0]) + forget_after_us) // 1000)
-    yield first.assign(**{name: first[micros] for name, micros in TIMES.items()})[FEED_COLUMNS]
-
-
-def first_deliveries_stream(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Each edit's first delivery, emitted once, from a stream of feed rows.
-
-    ``forget_after`` (for example ``"30 days"``) drops an edit's state once the
-    ingest-time watermark is that far past its first delivery; by default state
-    is kept for every edit id.
+    An edit is new in the first micro-batch that holds it.  ``delivery`` has the feed's columns, led
+    by ``ingest_ts``.  ``forget_after`` (for example ``"30 days"``) lets old ids go; by default every
+    id is remembered.
     """
-    # Ship this module's code with the function, so Python workers need not have
-    # the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    forget_us = None
-    timeout = GroupStateTimeout.NoTimeout
-    rows = stream
-    if forget_after is not None:
-        forget_us = _interval_micros(stream.sparkSession, forget_after)
-        timeout = GroupStateTimeout.EventTimeTimeout
-        rows = stream.withWatermark("ingest_ts", forget_after)
-    rows = rows.withColumns({micros: F.unix_micros(name) for name, micros in TIMES.items()})
-    firsts = rows.groupBy("edit_id").applyInPandasWithState(
-        lambda key, batches, state: _first_of_group(key, batches, state, forget_us),
-        outputStructType=FEED_SCHEMA.replace("timestamp", "bigint"),
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=timeout,
-    )
-    return firsts.withColumns({name: F.timestamp_micros(name) for name in TIMES})
-
-
-def _interval_micros(spark: SparkSession, interval: str) -> int:
-    return spark.range(1).select(F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {interval})")).first()[0]
+    if forget_after is None:
+        new = stream.select("edit_id").dropDuplicates(["edit_id"])
+    else:
+        timed = stream.select("edit_id", "ingest_ts").withWatermark("ingest_ts", forget_after)
+        new = timed.dropDuplicatesWithinWatermark(["edit_id"]).select("edit_id")
+    columns = ["ingest_ts", *(c for c in stream.columns if c != "ingest_ts")]
+    rows = stream.select("edit_id", F.struct(*columns).alias("delivery"))
+    return rows.unionByName(new, allowMissingColumns=True)
 
 
 def first_delivery_handler(sink: str, downstream: Sequence[BatchHandler] = ()) -> BatchHandler:
-    """``foreachBatch`` function writing a batch of new first deliveries to ``sink``."""
+    """``foreachBatch`` function that writes the first deliveries of new edits to ``sink``.
 
-    def handle(firsts: DataFrame, batch_id: int) -> None:
-        spark = firsts.sparkSession
+    It takes batches of :func:`deliveries_and_new_ids`; ``downstream`` gets the rows written.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        edits = batch.groupBy("edit_id").agg(
+            F.min("delivery").alias("first"), F.bool_or(F.col("delivery").isNull()).alias("is_new")
+        )
+        firsts = edits.where("is_new").select("first.*")
         stored = firsts.schema.add("batch_id", "integer")
         _write_batch_partition(firsts, sink, batch_id)
         committed = spark.read.schema(stored).parquet(sink).where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -175,8 +135,8 @@ def start_first_delivery_dedup(
 ) -> StreamingQuery:
     """Append each edit's first delivery, once, to ``<out_dir>/firsts``."""
     handler = first_delivery_handler(f"{out_dir}/firsts")
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
-    return _start(firsts, handler, checkpoint, available_now)
+    deliveries = deliveries_and_new_ids(read_feed(spark, source_dir, files_per_trigger), forget_after)
+    return _start(deliveries, handler, checkpoint, available_now)
 
 
 def start_user_edit_counts(
@@ -191,8 +151,8 @@ def start_user_edit_counts(
     """Running edits per user over first deliveries, in ``<out_dir>/user_counts``."""
     counts = counts_handler(f"{out_dir}/user_counts", ["user_id"], ["user_id"])
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts])
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
-    return _start(firsts, handler, checkpoint, available_now)
+    deliveries = deliveries_and_new_ids(read_feed(spark, source_dir, files_per_trigger), forget_after)
+    return _start(deliveries, handler, checkpoint, available_now)
 
 
 def start_hourly_edits(
@@ -212,8 +172,8 @@ def start_hourly_edits(
         where=F.col("edit_ts").isNotNull(),
     )
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts])
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
-    return _start(firsts, handler, checkpoint, available_now)
+    deliveries = deliveries_and_new_ids(read_feed(spark, source_dir, files_per_trigger), forget_after)
+    return _start(deliveries, handler, checkpoint, available_now)
 
 
 def start_top_editors(
@@ -230,8 +190,8 @@ def start_top_editors(
     counts = counts_handler(f"{out_dir}/user_counts", ["user_id"], ["user_id"], where=F.col("user_id").isNotNull())
     board = leaderboard_handler(f"{out_dir}/user_counts", f"{out_dir}/leaderboard", k)
     handler = first_delivery_handler(f"{out_dir}/firsts", [counts, board])
-    firsts = first_deliveries_stream(read_feed(spark, source_dir, files_per_trigger), forget_after)
-    return _start(firsts, handler, checkpoint, available_now)
+    deliveries = deliveries_and_new_ids(read_feed(spark, source_dir, files_per_trigger), forget_after)
+    return _start(deliveries, handler, checkpoint, available_now)
 
 
 def late_route(max_delay_s: int = 3600) -> F.Column:

@@ -96,7 +96,9 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         # There may be white space beyond ASCII.
         data, offsets = text_bytes(pc.replace_substring_regex(texts, f"[{SPACES}]", " "))
     starts, stops, first = word_spans(data, offsets)
-    _, at, word = np.unique(hash_spans(data, starts, stops, fold=False), return_index=True, return_inverse=True)
+    # Hashed rather than sorted; numbers follow the words' first places.
+    word = pa.array(hash_spans(data, starts, stops, fold=False)).dictionary_encode().indices.to_numpy()
+    at = np.flatnonzero(np.diff(np.maximum.accumulate(word), prepend=-1)) if len(word) else word
     return data, starts[at], stops[at] - starts[at], word, first
 
 

@@ -2,9 +2,12 @@
 
 The filter holds the counts of single words and word pairs, rounded to powers of two: a pair seen
 ``c`` times is entered once for each level up to ``1 + floor(log2(c))``.  A count is read back by
-probing level after level until one is missing.  The filter has a fixed size, whatever the corpus,
-so it can be broadcast; more word pairs only make a wrong "present" likelier, and no pair is left
-out.  At the default 64 MiB, about one probe in twenty errs with 60 million distinct pairs.
+probing level after level until one is missing.  The filter grows with what it holds, so about one
+probe in 200 for something absent errs, whatever the corpus.
+
+The filter is built in parts, by the first bits of each hash.  While it is small enough, every task
+gets all of it.  A larger one stays spread: each slice of texts sends its distinct words and pairs to
+the parts that hold them, and the counts come back to the slice.
 
 The exact score of single words, which the model improves on, needs exact counts.  Those of the most
 frequent words are broadcast, up to a bound; rarer words join the count table.
@@ -12,7 +15,7 @@ frequent words are broadcast, up to a bound; rarer words join the count table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,13 @@ FREQUENT_WORDS = 1 << 18
 SMOOTHING = 5.0
 _U = np.uint64
 _END = _U(0x2545F4914F6CDD1D)
-#: The filter is built in this many parts, each by one task alone.
-_PARTS = 1 << 12
+#: Bits of the filter for each level of each count; three of them are set.
+_ENTRY_BITS = 16
+#: Training tokens for each part of the filter, about.
+_PART_TOKENS = 1 << 14
+#: Bytes of a spread filter that one task holds at a time, about.
+_GROUP_BYTES = 16 << 20
+_SCORED = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
 
 
 def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> DataFrame:
@@ -46,7 +54,7 @@ def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> Data
       ``log10((c + 1) / (N + V + 1))`` with ``N`` training tokens, ``V`` of them distinct;
     * ``score``: the model's, which also looks at the word before.
 
-    ``filter_mib`` (a power of two) is the size of the filter.
+    A filter of more than ``filter_mib`` MiB is not broadcast; the scores are the same either way.
     """
     spark = docs.sparkSession
     share_library(spark)
@@ -57,24 +65,22 @@ def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> Data
     space = total.n + total.v + 1
 
     grams = learnt.mapInArrow(_count_pairs, "gram long, n long").union(words)
-    part = F.shiftrightunsigned("gram", 52).cast("int")
+    depth = max(6, (total.n // _PART_TOKENS).bit_length())
+    part = F.shiftrightunsigned("gram", 64 - depth).cast("int")
     counted = grams.withColumn("part", part).repartition("part").groupBy("part", "gram").agg(F.sum("n").alias("n"))
-    bits = np.zeros((_PARTS, filter_mib * (1 << 20) // _PARTS), np.uint8)
-    size = bits.shape[1]
-    filled = scratch.save("filter", counted.mapInArrow(lambda batches: _fill(batches, size), "part int, bits binary"))
-    for row in filled.toLocalIterator():
-        bits[row.part] |= np.frombuffer(row.bits, np.uint8)
+    filled = scratch.save("filter", counted.sortWithinPartitions("part").mapInArrow(_fill, "part int, bits binary"))
+    n_bytes = filled.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
     top = frequent(words, FREQUENT_WORDS).toPandas().sort_values("gram")
     known = np.stack([top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)])
-    model = spark.sparkContext.broadcast((bits, known, space))
-
-    scored = scratch.save(
-        "scored",
-        docs.select("doc_id", "text").mapInArrow(
-            lambda batches: _score(batches, model),
-            "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>",
-        ),
-    )
+    texts = docs.select("doc_id", "text")
+    if n_bytes <= filter_mib << 20:
+        bloom = Filter(depth, 0, depth, ((row.part, row.bits) for row in filled.toLocalIterator()))
+        model = spark.sparkContext.broadcast((bloom, known, space))
+        scored = texts.mapInArrow(lambda batches: _score(batches, model), _SCORED)
+    else:
+        model = spark.sparkContext.broadcast((None, known, space))
+        scored = _score_spread(scratch, texts, filled, depth, min(depth, 1 + (n_bytes // _GROUP_BYTES).bit_length()), model)
+    scored = scratch.save("scored", scored)
     # Words outside the broadcast table meet their exact counts in a join.
     rare = (
         scored.select("row", F.explode("rare").alias("gram"))
@@ -118,73 +124,174 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(_pairs(_tokens(batch.column("text"))[0]))
 
 
-def _places(grams: np.ndarray, level: int, size: int) -> list[np.ndarray]:
-    """The three bits, within a part of ``size`` bytes, that stand for a level of each count."""
+def _places(grams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> list[np.ndarray]:
+    """The three bits, within a part of ``size`` bits, that stand for a level of each count."""
     spread = mix(grams + _U(level) * _U(0x9E3779B97F4A7C15))
-    return [((spread >> _U(shift)) % _U(size * 8)).astype(np.int64) for shift in (0, 20, 40)]
+    return [(((spread >> _U(shift)) & _U(0xFFFFFFFF)) * size >> _U(32)).astype(np.int64) for shift in (0, 16, 32)]
 
 
-def _fill(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The filled parts of the filter; all counts of a part are in one task."""
-    parts: dict[int, np.ndarray] = {}
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filled parts of the filter, from counts in the order of their parts."""
+    current, held = -1, []
     for batch in batches:
         part, grams, n = (batch.column(c).to_numpy() for c in ("part", "gram", "n"))
-        order = np.argsort(part, kind="stable")
-        part, grams, levels = part[order], grams[order].view(_U), np.log2(n[order]).astype(np.int64) + 1
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        levels = np.frexp(n.astype(np.float64))[1]
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
         for a, b in zip(starts, np.append(starts[1:], len(part))):
-            bits = parts.setdefault(int(part[a]), np.zeros(size * 8, bool))
-            for level in range(1, levels[a:b].max() + 1):
-                for place in _places(grams[a:b][levels[a:b] >= level], level, size):
-                    bits[place] = True
-    for part, bits in parts.items():
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-
-def _estimate(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The rounded count of each gram: probes one level after another until one is missing."""
-    flat, size = bits.reshape(-1), bits.shape[1]
-    levels = np.zeros(len(grams), np.int64)
-    left = np.arange(len(grams))
-    while len(left):
-        base = (grams[left] >> _U(52)).astype(np.int64) * size
-        found = np.ones(len(left), bool)
-        for place in _places(grams[left], int(levels[left[0]]) + 1, size):
-            found &= flat[base + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 == 1
-        left = left[found]
-        levels[left] += 1
-    return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
+            if part[a] != current and held:
+                yield _filled(current, held)
+                held = []
+            current = int(part[a])
+            held.append((grams[a:b].view(_U), levels[a:b]))
+    if held:
+        yield _filled(current, held)
+
+
+def _filled(part: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    grams, levels = (np.concatenate(column) for column in zip(*held))
+    bits = np.zeros(-(-int(levels.sum()) * _ENTRY_BITS // 64) * 64, bool)
+    for level in range(1, levels.max() + 1):
+        for place in _places(grams[levels >= level], level, _U(len(bits))):
+            bits[place] = True
+    return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+class Filter:
+    """One group of ``2 ** own`` neighbouring parts, out of the ``2 ** depth`` parts of a filter."""
+
+    def __init__(self, depth: int, group: int, own: int, parts: Iterable[tuple[int, bytes]]) -> None:
+        self._shift, self._first = _U(64 - depth), group << own
+        found = dict(parts)
+        rows = [found.get(part, b"\0") for part in range(self._first, self._first + (1 << own))]
+        self._starts = np.append(0, np.cumsum([len(row) for row in rows]))
+        self._bits = np.frombuffer(b"".join(rows), np.uint8)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each gram's count: probes one level after another until one is missing."""
+        part = (grams >> self._shift).astype(np.int64) - self._first
+        base, size = self._starts[part], (np.diff(self._starts) * 8).astype(_U)[part]
+        levels = np.zeros(len(grams), np.uint8)
+        left = np.arange(len(grams))
+        level = 0
+        while len(left):
+            level += 1
+            found = np.ones(len(left), bool)
+            for place in _places(grams[left], level, size[left]):
+                found &= self._bits[base[left] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 == 1
+            left = left[found]
+            levels[left] = level
+        return levels
+
+
+#: The rounded count that each level stands for.
+_COUNTS = np.append(0.0, 1.5 * 2.0 ** np.arange(255) - 0.5)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    bits, (known, counts), space = model.value
+    bloom, known, space = model.value
+    row = TaskContext.get().partitionId() << 40
+    for batch in slices(batches, "text"):
+        yield _scores(batch.column("doc_id"), batch.column("text"), row, bloom.levels, known, space)
+        row += batch.num_rows
+
+
+def _scores(
+    ids: pa.Array, texts: pa.Array, row: int, levels: Callable[[np.ndarray], np.ndarray], exact_counts: np.ndarray, space: int
+) -> pa.RecordBatch:
+    """The scores of some texts, numbered from ``row``; ``levels`` looks up words and pairs in the filter."""
+    known, counts = exact_counts
+    tokens, first = _tokens(texts)
+    distinct, place = np.unique(tokens, return_inverse=True)
+    single = _COUNTS[levels(distinct)][place]
+    before = np.append(_COUNTS[levels(np.array([_END]))], single[:-1])
+    pair = np.minimum(_COUNTS[levels(_pairs(tokens))], before)
+    logs = np.log10((pair + SMOOTHING * (single + 1) / space) / (before + SMOOTHING))
+
+    words = distinct.view(np.int64)
+    at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
+    exact = known[at] == words if len(known) else np.zeros(len(words), bool)
+    base = np.where(exact, np.log10((counts[at] + 1) / space), 0.0) if len(known) else np.zeros(len(words))
+    is_rare = ~exact[place]
+    rare = tokens[is_rare].view(np.int64)
+    ends = np.append(0, np.cumsum(is_rare))[first]
+    sizes = np.diff(first)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(row + np.arange(len(sizes))),
+            ids,
+            pa.array(sizes),
+            pa.array(sizes - np.diff(ends)),
+            pa.array(np.add.reduceat(base[place], first[:-1])),
+            pa.array(np.add.reduceat(logs, first[:-1])),
+            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rare)),
+        ],
+        ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+    )
+
+
+def _score_spread(scratch: Scratch, texts: DataFrame, filled: DataFrame, depth: int, groups: int, model: Broadcast) -> DataFrame:
+    """The scores by a filter that stays spread over ``2 ** groups`` groups of parts."""
+    cut = scratch.save("slices", texts.mapInArrow(_cut, "slice long, ids array<long>, texts array<string>"))
+    asked = cut.select("slice", "texts").mapInArrow(lambda batches: _ask(batches, groups), "group int, slice long, part int, bytes binary")
+    parts = filled.select(
+        F.shiftright("part", depth - groups).alias("group"), F.lit(None).cast("long").alias("slice"), "part", F.col("bits").alias("bytes")
+    )
+    # The parts of each group come first, then what is asked of them.
+    dealt = parts.union(asked).repartition("group").sortWithinPartitions("group", F.asc_nulls_first("slice"))
+    answers = dealt.mapInArrow(lambda batches: _answer(batches, depth, groups), "slice long, group int, levels binary")
+
+    def score(cut: pa.Table, answers: pa.Table) -> pa.Table:
+        _, known, space = model.value
+        ids, texts = (cut[c].combine_chunks().flatten() for c in ("ids", "texts"))
+        grams = _distinct(texts)
+        levels = np.frombuffer(b"".join(answers.sort_by("group")["levels"].to_pylist()), np.uint8)
+        return pa.Table.from_batches([_scores(ids, texts, cut["slice"][0].as_py(), lambda g: levels[np.searchsorted(grams, g)], known, space)])
+
+    return cut.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, _SCORED)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts in slices, each named by the number of its first row."""
     row = TaskContext.get().partitionId() << 40
     for batch in slices(batches, "text"):
-        tokens, first = _tokens(batch.column("text"))
-        distinct, place = np.unique(tokens, return_inverse=True)
-        single = _estimate(bits, distinct)[place]
-        before = np.append(_estimate(bits, np.array([_END])), single[:-1])
-        pair = np.minimum(_estimate(bits, _pairs(tokens)), before)
-        logs = np.log10((pair + SMOOTHING * (single + 1) / space) / (before + SMOOTHING))
-
-        words = distinct.view(np.int64)
-        at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-        exact = known[at] == words if len(known) else np.zeros(len(words), bool)
-        base = np.where(exact, np.log10((counts[at] + 1) / space), 0.0) if len(known) else np.zeros(len(words))
-        is_rare = ~exact[place]
-        rare = tokens[is_rare].view(np.int64)
-        ends = np.append(0, np.cumsum(is_rare))[first]
-        sizes = np.diff(first)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(row + np.arange(len(sizes))),
-                batch.column("doc_id"),
-                pa.array(sizes),
-                pa.array(sizes - np.diff(ends)),
-                pa.array(np.add.reduceat(base[place], first[:-1])),
-                pa.array(np.add.reduceat(logs, first[:-1])),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rare)),
-            ],
-            ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
-        )
-        row += len(sizes)
+        ends = pa.array([0, batch.num_rows], pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, batch.column(c)) for c in ("doc_id", "text")]
+        yield pa.RecordBatch.from_arrays([pa.array([row]), *lists], ["slice", "ids", "texts"])
+        row += batch.num_rows
+
+
+def _distinct(texts: pa.Array) -> np.ndarray:
+    """All words and pairs to look up for some texts, in order."""
+    tokens, _ = _tokens(texts)
+    return np.unique(np.concatenate([[_END], tokens, _pairs(tokens)]))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """What each slice asks of each group of parts."""
+    for batch in batches:
+        for name, texts in zip(batch.column("slice"), batch.column("texts")):
+            grams = _distinct(texts.values)
+            group = (grams >> _U(64 - groups)).astype(np.int32)
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            asked = [grams[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(grams)))]
+            columns = [pa.array(group[starts]), pa.array([name.as_py()] * len(asked)), pa.nulls(len(asked), pa.int32()), pa.array(asked, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "slice", "part", "bytes"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch], depth: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """The levels of all that is asked, in the order asked; holds one group of parts at a time."""
+    current, parts, bloom = None, [], None
+    for batch in batches:
+        answers = []
+        for group, name, part, data in zip(*(batch.column(c) for c in ("group", "slice", "part", "bytes"))):
+            if group.as_py() != current:
+                current, parts, bloom = group.as_py(), [], None
+            if not name.is_valid:
+                parts.append((part.as_py(), data.as_py()))
+                continue
+            if bloom is None:
+                bloom, parts = Filter(depth, current, depth - groups, parts), []
+            answers.append((name.as_py(), current, bloom.levels(np.frombuffer(data.as_buffer(), _U)).tobytes()))
+        if answers:
+            names, numbers, levels = zip(*answers)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(numbers, pa.int32()), pa.array(levels, pa.binary())], ["slice", "group", "levels"])

@@ -127,23 +127,19 @@ class Graph:
         ids, sims = self._descend(queries, len(self.layers) - 1)
         return self._walk(queries, self.layers[-1], ids, sims, beam, least=least)[2:]
 
-    def audited(
-        self, queries: np.ndarray, least: float, recall: float = 0.999, beam: int = 32
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """As :meth:`within`, block by block, with the beam doubled until an audit of the block passes.
+    def audited(self, queries: np.ndarray, least: float, beam: int = 32) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """As :meth:`within`, block by block, completed by an audit.
 
-        The audit compares every eighth query of a block with all vectors.  A beam as wide as the
-        graph ends it.  Yields where each block starts, and its pairs.
+        The audit compares every query of a block with all vectors and adds the pairs that no link
+        of the graph led to.  Yields where each block starts, and its pairs.
         """
         for start in range(0, len(queries), _BLOCK):
             block = queries[start : start + _BLOCK]
-            true = (block[::8] @ self.vectors.T >= least).sum()
-            while True:
-                query, node = self.within(block, least, beam)
-                if beam >= len(self.vectors) or (query % 8 == 0).sum() >= recall * true:
-                    break
-                beam *= 2
-            yield start, query, node
+            query, node = self.within(block, least, beam)
+            missed = block @ self.vectors.T >= least
+            missed[query, node] = False
+            more = np.nonzero(missed)
+            yield start, np.append(query, more[0]), np.append(node, more[1])
 
 
 def _spread(vectors: np.ndarray, ids: np.ndarray, sims: np.ndarray) -> np.ndarray:

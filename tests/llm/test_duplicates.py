@@ -118,3 +118,16 @@ def test_graph_recall():
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
     found = sum(len(query) for _, query, _ in Graph.build(vectors).audited(vectors, 0.98))
     assert found >= 0.99 * (vectors @ vectors.T >= 0.98).sum()
+
+
+def test_audit_finds_pairs_that_no_link_leads_to():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1000, 32))
+    vectors[:600] = vectors[0] + rng.normal(size=(600, 32)) * 0.05  # most pairs lie in one dense group
+    vectors[990:] = vectors[980:990] + rng.normal(size=(10, 32)) * 0.05
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph = Graph.build(vectors)
+    for links in graph.layers:
+        links[links >= 980] = -1
+    found = {(start + q, n) for start, query, node in graph.audited(vectors, 0.98) for q, n in zip(query.tolist(), node.tolist())}
+    assert found >= set(zip(*(x.tolist() for x in np.nonzero(vectors @ vectors.T >= 0.98 + 1e-6))))

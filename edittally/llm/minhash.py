@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 A document is the set of its word shingles.  Instead of computing a fresh run of minhashes for
-every hash table, two small collections of band keys are computed per document, and each pair of
-a left and a right key is the key of one table: ``BANDS * BANDS`` tables from ``2 * BANDS`` band
-keys, so the number of minhashes grows with the square root of the number of tables.
+every hash table, a small collection of band keys is computed per document, and each pair of them is the
+key of one table: ``BANDS * (BANDS - 1) / 2`` tables from ``BANDS`` band keys, so the number of
+minhashes grows with the square root of the number of tables.  Band keys that no other document
+has are left out before the pairs are made.
 
 Documents that share a table key are candidates, and every link is confirmed on the full shingle
 sets.  Only the connected groups are asked for, so not every pair of a large group is compared:
@@ -14,8 +15,9 @@ sets.  Only the connected groups are asked for, so not every pair of a large gro
   outside it is compared with everything there: small gatherings as pairs of rows, large ones in
   blocks, each of which is one task's work and returns links between groups only.
 
-The chance that two documents with similarity ``s`` share no table is
-``1 - (1 - (1 - s ** ROWS) ** BANDS) ** 2``: 0.6 % at 0.8 and under 0.1 % from 0.85.
+Two documents share no table if they share fewer than two band keys.  With similarity ``s`` and
+``p = s ** ROWS`` the chance is ``(1 - p) ** BANDS + BANDS * p * (1 - p) ** (BANDS - 1)``: 13 in a
+million at 0.8, and under one in a million from 0.85.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from edittally.llm.words import expand, mix, shingle_sets, slices
 from edittally.operators.components import connected_components
 from edittally.session import Scratch, share_library
 
-BANDS = 8
+BANDS = 20
 ROWS = 3
 #: Classes around one group that are compared as pairs of rows, and those on each side of a block.
 _SMALL = 16
@@ -59,14 +61,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "signatures",
         docs.select("doc_id", "text").mapInArrow(
             partial(_signatures, words=shingle_words),
-            "doc_id long, n_shingles long, class binary, left array<long>, right array<long>",
+            "doc_id long, n_shingles long, class binary, bands array<long>",
         ),
     )
     full = signatures.where("n_shingles > 0")
-    classes = full.groupBy("class").agg(F.first("left").alias("left"), F.first("right").alias("right"))
-    table = F.explode(F.sequence(F.lit(0), F.lit(BANDS * BANDS - 1)))
-    left, right = F.get("left", F.floor(F.col("t") / BANDS).cast("int")), F.get("right", F.col("t") % BANDS)
-    keys = classes.select("class", "left", "right", table.alias("t")).select(F.xxhash64("t", left, right).alias("key"), "class")
+    bands = full.groupBy("class").agg(F.first("bands").alias("bands")).select("class", F.explode("bands").alias("band"))
+    met = bands.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("band")
+    held = bands.join(met, "band").groupBy("class").agg(F.array_sort(F.collect_set("band")).alias("bands"))
+    tables = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x, y)))
+    keys = held.where(F.size("bands") > 1).select(F.explode(F.flatten(tables)).alias("key"), "class")
     keys = keys.repartition("key")
     shared = keys.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("key")
     buckets = scratch.save("buckets", keys.join(shared, "key"))
@@ -174,26 +177,21 @@ def _classes(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=_U) * _U(0x9E3779B97F4A7C15)) | _U(1)
+    seeds = mix(np.arange(1, BANDS * ROWS + 1, dtype=_U) * _U(0x9E3779B97F4A7C15)) | _U(1)
     for batch in slices(batches, "text"):
         sets, offsets = shingle_sets(batch.column("text"), words)
         sizes = np.diff(offsets)
         full = sizes > 0
-        keys = np.zeros((2 * BANDS, len(sizes)), _U)
+        keys = np.zeros((BANDS, len(sizes)), _U)
         for k, seed in enumerate(seeds):
             if full.any():
                 hashed = sets * seed
                 hashed ^= hashed >> _U(29)
                 keys[k // ROWS, full] = mix(keys[k // ROWS, full] * _U(3) + np.minimum.reduceat(hashed, offsets[:-1][full]))
-        halves = [
-            pa.ListArray.from_arrays(
-                pa.array(np.arange(0, len(sizes) * BANDS + 1, BANDS, dtype=np.int32)), pa.array(half.T.ravel().view(np.int64))
-            )
-            for half in (keys[:BANDS], keys[BANDS:])
-        ]
+        ends = pa.array(np.arange(0, len(sizes) * BANDS + 1, BANDS, dtype=np.int32))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), _classes(sets, offsets), *halves],
-            ["doc_id", "n_shingles", "class", "left", "right"],
+            [batch.column("doc_id"), pa.array(sizes), _classes(sets, offsets), pa.ListArray.from_arrays(ends, pa.array(keys.T.ravel().view(np.int64)))],
+            ["doc_id", "n_shingles", "class", "bands"],
         )
 
 

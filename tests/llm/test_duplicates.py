@@ -85,6 +85,17 @@ def test_near_duplicates_compare_leftovers_of_large_groups(spark):
     assert {r.doc_id: r.component_id for r in rows} == want
 
 
+def test_near_duplicates_find_pairs_at_the_threshold(spark):
+    # 4,000 pairs of 90 words, each with 80 words in common: a similarity of 0.8.
+    texts = []
+    for pair in range(4000):
+        for side in "ab":
+            texts.append(" ".join([f"{pair}w{i}" for i in range(80)] + [f"{pair}{side}{i}" for i in range(10)]))
+    rows = near_duplicates(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS), 1).collect()
+    # Tables are drawn by hashing, so a few pairs in 100,000 may share none.
+    assert sum(r.component_id != r.doc_id // 2 * 2 for r in rows) <= 1
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 

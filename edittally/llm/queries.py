@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from edittally.llm.bloom_lm import score_texts
 from edittally.llm.embeddings import near_embeddings
+from edittally.llm.languages import identify_languages
 from edittally.llm.lexicon import decode, encode
 from edittally.llm.licences import find_licences
 from edittally.llm.minhash import near_duplicates
 from edittally.llm.mixing import mix_sources
+from edittally.llm.phrases import find_phrases
 from edittally.llm.prefix_counts import token_budget
 from edittally.llm.quality_rules import fit_quality_rules, text_statistics
 from edittally.llm.recipes import exact_duplicates
 from edittally.llm.secrets import find_secrets
+from edittally.llm.whitening import whitened_components
 
 #: Kinds of secrets that count towards the stable digest of each document.
 BASE_SECRETS = ("assign", "access", "hex")
@@ -121,3 +124,20 @@ def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, of those seen 100 times or more."""
+    return find_phrases(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its 16 largest principal components, each with variance one."""
+    return whitened_components(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    docs = documents(spark, tables_dir)
+    found = identify_languages(docs, training=~held_out(5, 0))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score", "bits", "foreign")

@@ -17,6 +17,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: How many bytes of rows a Python worker gets at a time, where the session doesn't say.
+BATCH_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def get_session(app_name: str = "edittally") -> SparkSession:
@@ -64,7 +66,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def share_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, wherever the driver found it."""
+    """Let the executors' Python workers import this library, wherever the driver found it.
+
+    Unless the session sets another size, they then get rows in batches of 4 MiB: by default a batch
+    has 10,000 rows, however long their texts are.
+    """
+    if BATCH_CONF not in spark.conf.getAll:
+        spark.conf.set(BATCH_CONF, BATCH_BYTES)
     _add_library(spark.sparkContext.applicationId)
 
 

@@ -2,8 +2,8 @@
 
 A phrase that occurs ``support`` times in a corpus occurs at least its proportional share of times
 in one shard of it.  So every shard is searched completely for phrases that reach its share, the
-finds of all shards are united into candidates, and the candidates are counted exactly over the
-whole corpus.
+finds of all shards are united, those that can't add up to the support are dropped, and the other
+candidates are counted exactly over the whole corpus.
 
 Candidates reach the tasks as bitmaps of hashes, whose size is bounded.  A bitmap may let other
 phrases pass, which are then counted and dropped, but never loses one.  In a corpus of more than
@@ -73,8 +73,11 @@ def find_phrases(docs: DataFrame, support: int = 100, longest: int = 5, top: int
     for sizes in [lengths] if mines else [[size] for size in lengths]:
         shorter, candidates = spark.sparkContext.broadcast(_bitmap(levels[-1])), None
         if mines:
-            mined = texts.mapInArrow(lambda batches: _mine(batches, 2 * shard_bytes, sizes, shorter, support, total), "hash long")
-            candidates = spark.sparkContext.broadcast(_bitmap(scratch.save("candidates", mined.distinct())))
+            mined = texts.mapInArrow(lambda batches: _mine(batches, 2 * shard_bytes, sizes, shorter, support, total), "hash long, more long")
+            mined = scratch.save("mined", mined.groupBy("hash").agg(F.sum("more").alias("more")))
+            # A shard that doesn't report a phrase can hold one occurrence less than its share.
+            silent = mined.where("hash is null").agg(F.coalesce(F.sum("more"), F.lit(0))).first()[0]
+            candidates = spark.sparkContext.broadcast(_bitmap(mined.where(F.col("hash").isNotNull() & (F.col("more") + silent >= support))))
         found = counted(sizes, shorter, candidates).where(F.col("a") >= support)
         levels.append(scratch.save(f"phrases-{sizes[0]}", found))
     frequent = reduce(DataFrame.union, levels).select("lang", "phrase", "a")
@@ -199,18 +202,22 @@ def _mine(
 ) -> Iterator[pa.RecordBatch]:
     """The phrases that reach a shard's share of ``support``, by its share of the ``total`` bytes.
 
-    The texts of a task make as few shards of ``shard_bytes`` as hold them.
+    ``more`` is by how much each exceeds what a shard can hold without reporting it; a row without
+    hash says how much that is.  The texts of a task make as few shards of ``shard_bytes`` as hold them.
     """
 
     def mined() -> Iterator[pa.RecordBatch]:
         words, joined = (np.concatenate(column) for column in zip(*held))
+        silent = -(-support * n_bytes // total) - 1
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([silent])], ["hash", "more"])
         places, hashes = _begin(sizes[0], shorter.value, words, joined)
         for size in sizes:
             places, hashes = _longer(places, hashes, size, words, joined)
             found = pa.array(hashes.view(np.int64)).dictionary_encode()
             number = found.indices.to_numpy()
-            enough = np.bincount(number, minlength=len(found.dictionary)) >= -(-support * n_bytes // total)
-            yield pa.RecordBatch.from_arrays([found.dictionary.filter(pa.array(enough))], ["hash"])
+            more = np.bincount(number, minlength=len(found.dictionary)) - silent
+            enough = more > 0
+            yield pa.RecordBatch.from_arrays([found.dictionary.filter(pa.array(enough)), pa.array(more[enough])], ["hash", "more"])
             keep = enough[number] if len(number) else np.zeros(0, bool)
             places, hashes = places[keep], hashes[keep]
 

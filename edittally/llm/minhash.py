@@ -16,8 +16,8 @@ sets.  Only the connected groups are asked for, so not every pair of a large gro
   blocks, each of which is one task's work and returns links between groups only.
 
 Two documents share no table if they share fewer than two band keys.  With similarity ``s`` and
-``p = s ** ROWS`` the chance is ``(1 - p) ** BANDS + BANDS * p * (1 - p) ** (BANDS - 1)``: 13 in a
-million at 0.8, and under one in a million from 0.85.
+``p = s ** ROWS`` the chance is ``(1 - p) ** BANDS + BANDS * p * (1 - p) ** (BANDS - 1)``: under one in
+a million from 0.8 on.
 """
 
 from __future__ import annotations
@@ -27,18 +27,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edittally.llm.words import expand, mix, shingle_sets, slices
 from edittally.operators.components import connected_components
 from edittally.session import Scratch, share_library
 
-BANDS = 20
+BANDS = 24
 ROWS = 3
-#: Classes around one group that are compared as pairs of rows, and those on each side of a block.
+#: Classes around one group that are compared as pairs of rows.
 _SMALL = 16
-_BLOCK = 1024
+#: Classes on each side of a block, and shingles that they hold, about.
+_BLOCK, _BLOCK_SHINGLES = 1024, 1 << 20
 _U = np.uint64
 
 
@@ -55,13 +56,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nothing.  Rows that repeat a doc_id are separate documents.  A null doc_id takes part in
     its group but never names it, and is kept only when no row of its group has a doc_id.
     """
+    groups = near_groups(docs, shingle_words, percent)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group that :func:`near_duplicates` finds: the one with the smallest doc_id.
+
+    Rows count by doc_id and text, so of different texts under one doc_id each is judged by itself;
+    rows that repeat both come once.  A row without doc_id stays only if its group has no other.
+    Texts without words all stay.  All columns are returned as they are.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_groups(docs, shingle_words, percent)
+    first = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("key")
+    kept = groups.where("root is not null").groupBy("root").agg(first).select("key").union(groups.where("root is null").select("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def near_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id, key, n_shingles, root, component_id`` for every row of ``docs``.
+
+    ``key`` hashes doc_id and text; ``root`` is the same for all rows of a group, and null for texts
+    without words.
+    """
     share_library(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "near-duplicates")
+    key = F.xxhash64("doc_id", "text")
     signatures = scratch.save(
         "signatures",
-        docs.select("doc_id", "text").mapInArrow(
+        docs.select("doc_id", key.alias("key"), "text").mapInArrow(
             partial(_signatures, words=shingle_words),
-            "doc_id long, n_shingles long, class binary, bands array<long>",
+            "doc_id long, key long, n_shingles long, class binary, bands array<long>",
         ),
     )
     full = signatures.where("n_shingles > 0")
@@ -75,12 +102,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = scratch.save("buckets", keys.join(shared, "key"))
 
     candidates = buckets.select("class").distinct()
-    asked = full.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(candidates, "class")
+    asked = full.groupBy("class").agg(F.min("key").alias("key")).join(candidates, "class")
     sets = scratch.save(
         "sets",
-        docs.select("doc_id", "text")
-        .join(asked, "doc_id")
-        .mapInArrow(partial(_sets, words=shingle_words), "class binary, shingles array<long>")
+        docs.select(key.alias("key"), "text")
+        .join(asked, "key")
+        .mapInArrow(partial(_sets, words=shingle_words), "class binary, size int, shingles array<long>")
         .dropDuplicates(["class"]),
     )
     found = _linked(scratch, buckets, sets, percent)
@@ -88,12 +115,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = full.join(found, "class", "left").select("doc_id", F.coalesce("root", "class").alias("root"))
     names = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_class = full.select("class").distinct().join(found, "class", "left").select("class", F.coalesce("root", "class").alias("root"))
-    named = of_class.join(names, "root").select("class", "component_id")
-    return (
-        signatures.select("doc_id", "n_shingles", "class")
-        .join(named, "class", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    named = of_class.join(names, "root")
+    return signatures.select("doc_id", "key", "n_shingles", "class").join(named, "class", "left").select(
+        "doc_id", "key", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -117,14 +141,19 @@ def _linked(scratch: Scratch, buckets: DataFrame, sets: DataFrame, percent: int)
     sizes = members().groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
     gathered = members().join(mixed.where("groups > 1"), "key").select("main", "class", "root").distinct()
-    gathered = scratch.save("gathered", gathered)
-    counts = gathered.groupBy("main").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("root") != F.col("main")).alias("outside"))
+    gathered = scratch.save("gathered", gathered.join(sets.select("class", "size"), "class"))
+    outside = F.col("root") != F.col("main")
+    counts = gathered.groupBy("main").agg(
+        F.count(F.lit(1)).alias("n"),
+        _blocks(F.lit(True)).alias("blocks"),
+        _blocks(outside).alias("outside_blocks"),
+    )
     small = gathered.join(counts.where(F.col("n") <= _SMALL), "main")
     other = small.select("main", F.col("class").alias("other"), F.col("root").alias("other_root"))
     pairs = small.join(other, "main").where("class < other and root <> other_root").select("class", "other")
 
-    large = gathered.join(counts.where(F.col("n") > _SMALL), "main").join(sets, "class")
-    blocks, outside_blocks = (F.ceil(F.col(c) / _BLOCK).cast("int") for c in ("n", "outside"))
+    large = gathered.join(counts.where(F.col("n") > _SMALL), "main").join(sets.drop("size"), "class")
+    blocks, outside_blocks = F.col("blocks"), F.col("outside_blocks")
     here = F.pmod(F.xxhash64("class"), blocks), F.pmod(F.xxhash64("class"), outside_blocks)
     columns = ["main", "class", "root", "shingles"]
     inner = large.select(*columns, F.lit(False).alias("asks"), here[0].alias("i"), F.explode(F.sequence(F.lit(0), outside_blocks - 1)).alias("j"))
@@ -134,6 +163,12 @@ def _linked(scratch: Scratch, buckets: DataFrame, sets: DataFrame, percent: int)
     return united(_confirmed(pairs, sets, percent).union(within))[1]
 
 
+def _blocks(counted: Column) -> Column:
+    """Into how many blocks the classes for which ``counted`` holds are cut, by their number and their shingles."""
+    most = F.greatest(F.count_if(counted) / _BLOCK, F.sum(F.when(counted, F.col("size")).otherwise(0)) / _BLOCK_SHINGLES)
+    return F.greatest(F.ceil(most), F.lit(1)).cast("int")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose full sets are similar enough, as ``src, dst``."""
     pairs = pairs.select(F.least("class", "other").alias("src"), F.greatest("class", "other").alias("dst")).distinct()
@@ -190,8 +225,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
                 keys[k // ROWS, full] = mix(keys[k // ROWS, full] * _U(3) + np.minimum.reduceat(hashed, offsets[:-1][full]))
         ends = pa.array(np.arange(0, len(sizes) * BANDS + 1, BANDS, dtype=np.int32))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), _classes(sets, offsets), pa.ListArray.from_arrays(ends, pa.array(keys.T.ravel().view(np.int64)))],
-            ["doc_id", "n_shingles", "class", "bands"],
+            [batch.column("doc_id"), batch.column("key"), pa.array(sizes), _classes(sets, offsets), pa.ListArray.from_arrays(ends, pa.array(keys.T.ravel().view(np.int64)))],
+            ["doc_id", "key", "n_shingles", "class", "bands"],
         )
 
 
@@ -200,5 +235,5 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
     for batch in slices(batches, "text"):
         sets, offsets = shingle_sets(batch.column("text"), words)
         lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(sets.view(np.int64)))
-        out = pa.RecordBatch.from_arrays([batch.column("class"), lists], ["class", "shingles"])
+        out = pa.RecordBatch.from_arrays([batch.column("class"), pa.array(np.diff(offsets).astype(np.int32)), lists], ["class", "size", "shingles"])
         yield out.filter(pa.compute.equal(_classes(sets, offsets), batch.column("class")))

@@ -23,7 +23,7 @@ def mix_sources(
     docs: DataFrame,
     levels: dict[str, Column],
     weights: dict[str, float],
-    share: float,
+    share: float | None = None,
     epochs: int = 1,
     seed: int = 0,
 ) -> DataFrame:
@@ -33,6 +33,7 @@ def mix_sources(
     (null is a node of its own, ``"-"``).  ``weights`` maps paths such as ``"web/en"`` to weights
     among siblings; a node that isn't listed weighs 1, and one with weight 0 gives nothing.  The
     budget is ``share`` of all tokens (words) of ``docs``; a leaf gives at most ``epochs`` epochs.
+    Without ``share`` it is the largest budget for which every listed node can give its weight.
 
     Rows keep their columns and come once per epoch; an existing column ``epoch`` is replaced.
     Documents with the same doc_id are drawn or left together, and a document that no longer fits
@@ -74,7 +75,7 @@ def mix_sources(
     return rows.where(times > 0).select("row.*", F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("epoch"))
 
 
-def leaf_budgets(leaves: DataFrame, names: list[str], weights: dict[str, float], share: float, epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, names: list[str], weights: dict[str, float], share: float | None, epochs: int) -> DataFrame:
     """``leaves`` with ``given``: how many tokens each gives.  ``held`` is what a leaf has; empty leaves go."""
     leaves = leaves.where("held > 0")
     listed = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else None
@@ -88,7 +89,10 @@ def leaf_budgets(leaves: DataFrame, names: list[str], weights: dict[str, float],
     for factor in usable:
         most = most * factor
     leaves = leaves.withColumn("most", most)
-    given = leaves.agg(F.least(F.sum("held") * F.lit(share), F.sum("most")).alias("given"))
+    if share is None:
+        given = leaves.agg(F.least(F.sum("most"), F.lit(_largest_budget(leaves, names, weights))).alias("given"))
+    else:
+        given = leaves.agg(F.least(F.sum("held") * F.lit(share), F.sum("most")).alias("given"))
     for depth in range(len(names)):
         keys, above = names[: depth + 1], names[:depth]
         nodes = leaves.groupBy(*keys).agg(F.sum("most").alias("most"), F.first(f"weight{depth}").alias("weight"))
@@ -97,6 +101,22 @@ def leaf_budgets(leaves: DataFrame, names: list[str], weights: dict[str, float],
     return leaves.join(given, names)
 
 
+def _largest_budget(leaves: DataFrame, names: list[str], weights: dict[str, float]) -> float:
+    """The budget at which the first listed node runs out of tokens; infinite if none is listed."""
+    limits, above = [float("inf")], None
+    for depth in range(len(names)):
+        keys, family = names[: depth + 1], names[:depth]
+        nodes = leaves.groupBy(*keys).agg(F.sum("most").alias("most"), F.first(f"weight{depth}").alias("weight")).where("most > 0")
+        part = F.col("weight") / F.sum("weight").over(Window.partitionBy(*family, F.lit(0)))
+        nodes = nodes.withColumn("part", part)
+        if above is not None:
+            nodes = nodes.join(above, family).withColumn("part", F.col("part") * F.col("part_above")).drop("part_above")
+        listed = nodes.where(F.concat_ws("/", *keys).isin(*weights))
+        limits.append(listed.agg(F.min(F.col("most") / F.col("part"))).first()[0])
+        above = nodes.select(*keys, F.col("part").alias("part_above"))
+    return min(limit for limit in limits if limit is not None)
+
+
 def _split(nodes: DataFrame, family: list[str], name: str) -> DataFrame:
     """Split the ``given`` budget of each family among its nodes by weight, none above its ``most``.
 

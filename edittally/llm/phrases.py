@@ -3,7 +3,8 @@
 A phrase that occurs ``support`` times in a corpus occurs at least its proportional share of times
 in one shard of it.  So every shard is searched completely for phrases that reach its share, the
 finds of all shards are united, those that can't add up to the support are dropped, and the other
-candidates are counted exactly over the whole corpus.
+candidates are counted exactly over the whole corpus.  Where a shard's share is large, phrases are
+reported from a few occurrences on, which tells more precisely what they can add up to.
 
 Candidates reach the tasks as bitmaps of hashes, whose size is bounded.  A bitmap may let other
 phrases pass, which are then counted and dropped, but never loses one.  In a corpus of more than
@@ -36,6 +37,8 @@ _KIND[[9, 32]] = _GAP
 _KIND[[10, 11, 12, 13, *b".,;:!?"]] = _END
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Occurrences in a shard from which on a phrase is reported at the latest.
+_REPORTED = 4
 #: Bytes of text that are cut into words at a time.
 _SLICE = 2 << 20
 
@@ -208,7 +211,7 @@ def _mine(
 
     def mined() -> Iterator[pa.RecordBatch]:
         words, joined = (np.concatenate(column) for column in zip(*held))
-        silent = -(-support * n_bytes // total) - 1
+        silent = min(_REPORTED, -(-support * n_bytes // total)) - 1
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([silent])], ["hash", "more"])
         places, hashes = _begin(sizes[0], shorter.value, words, joined)
         for size in sizes:

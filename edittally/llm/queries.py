@@ -18,9 +18,10 @@ from edittally.llm.minhash import near_duplicates
 from edittally.llm.mixing import mix_sources
 from edittally.llm.phrases import find_phrases
 from edittally.llm.prefix_counts import token_budget
-from edittally.llm.quality_rules import fit_quality_rules, text_statistics
+from edittally.llm.quality_rules import fit_quality_rules
 from edittally.llm.recipes import exact_duplicates
 from edittally.llm.secrets import find_secrets
+from edittally.llm.text_statistics import text_statistics
 from edittally.llm.whitening import whitened_components
 
 #: Kinds of secrets that count towards the stable digest of each document.

@@ -10,7 +10,7 @@ import pytest
 
 from edittally.llm.embeddings import near_embeddings
 from edittally.llm.hnsw import Graph
-from edittally.llm.minhash import near_duplicates
+from edittally.llm.minhash import drop_near_duplicates, near_duplicates
 from edittally.llm.recipes import exact_duplicates
 
 # "kept" and "component_id" clash with columns of the results on purpose.
@@ -92,8 +92,22 @@ def test_near_duplicates_find_pairs_at_the_threshold(spark):
         for side in "ab":
             texts.append(" ".join([f"{pair}w{i}" for i in range(80)] + [f"{pair}{side}{i}" for i in range(10)]))
     rows = near_duplicates(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS), 1).collect()
-    # Tables are drawn by hashing, so a few pairs in 100,000 may share none.
-    assert sum(r.component_id != r.doc_id // 2 * 2 for r in rows) <= 1
+    # Tables are drawn by hashing; about one pair in a million shares none.
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in rows)
+
+
+def test_near_duplicates_by_row(spark):
+    # Made-up texts: two of each pair share nine tenths of their words.
+    words = [[f"{k}w{i}" for i in range(200)] for k in range(4)]
+    a, b, c, d = (" ".join(w) for w in words)
+    near = [" ".join([*w[:-10], *"abcdefghij"]) for w in words]
+    rows = [(None, a), (None, near[0]), (3, b), (7, near[1]), (7, c), (8, near[2]), (8, near[2]), (9, d), (None, near[3]), (10, None), (11, "")]
+    docs = spark.createDataFrame([(i, t, "k", 0) for i, t in rows], DOCS)
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs, 1).collect()}
+    assert found == {(None, None, True), (3, 3, True), (7, 3, False), (7, 7, True), (8, 7, False), (9, 9, True), (None, 9, False), (10, 10, True), (11, 11, True)}
+    kept = sorted((r.doc_id or 0, r.text or "") for r in drop_near_duplicates(docs, 1).collect())
+    assert kept[1:] == sorted([(3, b), (7, c), (9, d), (10, ""), (11, "")]) and kept[0] in [(0, a), (0, near[0])]
+    assert drop_near_duplicates(docs, 1).columns == docs.columns
 
 
 def test_near_duplicates_of_nothing(spark):

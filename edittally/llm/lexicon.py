@@ -43,10 +43,14 @@ def encode(docs: DataFrame, tokenizer: str | None = None, lexicon_words: int = 2
     path = tokenizer_path("word_bpe_49k.json", tokenizer)
     counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = Scratch(spark, "lexicon").save("words", counts)
-    table = compile_lexicon(Merges(path), [row.word for row in frequent(counts, lexicon_words).collect()])
+    merges = share_file(spark, path)
+    words = frequent(counts, lexicon_words).select("word").union(spark.createDataFrame([(None,)], "word string"))
+    # Compiled in a task, as it takes many times the memory of the result.
+    compiled = words.groupBy().applyInArrow(lambda words: _compile(words, merges), "lexicon binary").first()
+    table = np.frombuffer(compiled.lexicon, np.int64)
     file = f"{tempfile.mkdtemp(prefix='edittally-lexicon-')}/{uuid.uuid4().hex}.npy"
     np.save(file, table)
-    names = share_file(spark, file), share_file(spark, path)
+    names = share_file(spark, file), merges
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
@@ -133,6 +137,11 @@ def _encode_words(merges: Merges, words: list[str]) -> tuple[np.ndarray, np.ndar
     return ids, np.append(0, np.cumsum(totals))
 
 
+def _compile(words: pa.Table, tokenizer: str) -> pa.Table:
+    table = compile_lexicon(shared_merges(tokenizer), words["word"].drop_null().to_pylist())
+    return pa.table({"lexicon": [table.tobytes()]})
+
+
 def compile_lexicon(merges: Merges, words: list[str]) -> np.ndarray:
     """The transducer of ``words`` and the token ids of each, as one array of integers."""
     words = sorted(set(words), key=str.encode)

@@ -8,14 +8,22 @@ span, never by the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edittally.functions.time import epoch_day, epoch_to_timestamp
+from edittally.functions.time import epoch_day, epoch_to_date, epoch_to_timestamp
+from edittally.operators.ordering import top_k_per_group
 
 SESSION_GAP_S = 1800
 
 
+def _week(seconds: Column) -> Column:
+    """The day number of the Monday on or before ``seconds``, in UTC."""
+    day = epoch_day(seconds)
+    # Day 4 (1970-01-05) is a Monday: weeks are [4 + 7k, 11 + 7k).
+    return (day - F.pmod(day - F.lit(4), F.lit(7))).cast("int")
+
+
 def activity_span(edits: DataFrame) -> DataFrame:
     """``user_id, first_edit, last_edit, active_days, edits`` per user."""
     per_day = edits.groupBy("user_id", epoch_day(F.col("epoch_s")).alias("day")).agg(
@@ -60,13 +68,10 @@ def sessions(edits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 
 def weekly_active(edits: DataFrame) -> DataFrame:
     """``week_start, editors, edits`` for UTC weeks starting on Monday."""
-    day = epoch_day(F.col("epoch_s"))
-    # Day 4 (1970-01-05) is a Monday: weeks are [4 + 7k, 11 + 7k).
-    week = day - F.pmod(day - F.lit(4), F.lit(7))
-    per_user = edits.groupBy(week.alias("week"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = edits.groupBy(_week(F.col("epoch_s")).alias("week"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("week").agg(
         F.count(F.lit(1)).alias("editors"), F.sum("n").alias("edits")
-    ).select(F.date_from_unix_date(F.col("week").cast("int")).alias("week_start"), "editors", "edits")
+    ).select(F.date_from_unix_date(F.col("week")).alias("week_start"), "editors", "edits")
 
 
 def new_per_month(edits: DataFrame) -> DataFrame:
@@ -74,3 +79,55 @@ def new_per_month(edits: DataFrame) -> DataFrame:
     first = edits.groupBy("user_id").agg(F.min("epoch_s").alias("first"))
     month = F.trunc(F.date_from_unix_date(epoch_day(F.col("first"))), "month")
     return first.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("new_editors"))
+
+
+def retention_cohorts(edits: DataFrame) -> DataFrame:
+    """``cohort_month, months_since, users``: how many users of each first month edit in each later month.
+
+    A user is reduced to the set of months with edits, within each task first.  The sets are no longer
+    than the time span in months, however much a user edits.
+    """
+    date = epoch_to_date(F.col("epoch_s"))
+    months = edits.groupBy("user_id").agg(F.collect_set((F.year(date) * 12 + F.month(date) - 1).cast("int")).alias("months"))
+    first = F.array_min("months")
+    active = months.select(first.alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count(F.lit(1)).alias("users"))
+    cohort = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return counts.select(cohort.alias("cohort_month"), "months_since", "users")
+
+
+def trending(edits: DataFrame, k: int = 10) -> DataFrame:
+    """``week_start, rank, article_id, edits, gain``: per week, the ``k`` articles that gained most edits.
+
+    ``gain`` is the number of edits more than in the calendar week before, weeks starting on Monday.
+    Only gains count, and boundary ties stay.  Each weekly count also enters the next week with a
+    minus sign, so gains are one more sum and not a join of weeks.
+    """
+    weekly = edits.groupBy(_week(F.col("epoch_s")).alias("week"), "article_id").agg(F.count(F.lit(1)).alias("edits"))
+    here = weekly.select("week", "article_id", "edits", F.col("edits").alias("gain"))
+    later = weekly.select(F.col("week") + 7, "article_id", F.lit(0).cast("long"), -F.col("edits"))
+    gains = here.union(later).groupBy("week", "article_id").agg(F.sum("edits").alias("edits"), F.sum("gain").alias("gain"))
+    best = top_k_per_group(gains.where("gain > 0"), "week", "gain", k)
+    return best.select(F.date_from_unix_date("week").alias("week_start"), "rank", "article_id", "edits", "gain")
+
+
+def edit_wars(history: DataFrame, least: int = 2) -> DataFrame:
+    """``edit_date, article_id, reverts, users, switches``: articles on which users revert in turn within a day.
+
+    ``history`` has ``edit_id, user_id, article_id, weight, edit_ts``.  Reverts (weight -1) with a user
+    and a time are taken by article and UTC date, in order of time, then edit_id.  A switch is a revert
+    by another user than the revert before it; articles with ``least`` switches on a date are returned.
+    """
+    reverts = history.where("weight = -1 and user_id is not null and edit_ts is not null")
+    day = epoch_day(F.floor(F.unix_micros("edit_ts") / 1_000_000))
+    reverts = reverts.select("edit_id", "user_id", "article_id", "edit_ts", day.alias("day"))
+    before = F.lag("user_id").over(Window.partitionBy("article_id", "day").orderBy("edit_ts", "edit_id"))
+    turns = reverts.withColumn("switch", (F.col("user_id") != before).cast("int"))
+    # Per user first, so that no set of users is needed.
+    per_user = turns.groupBy("day", "article_id", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("switch").alias("switches"))
+    found = per_user.groupBy("day", "article_id").agg(
+        F.sum("n").alias("reverts"), F.count(F.lit(1)).alias("users"), F.sum("switches").alias("switches")
+    )
+    return found.where(F.col("switches") >= least).select(
+        F.date_from_unix_date("day").alias("edit_date"), "article_id", "reverts", "users", "switches"
+    )

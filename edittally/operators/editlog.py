@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from edittally.functions.numbers import EPOCH_LIMIT, INT32_MAX, INT32_MIN, strict_int
 from edittally.functions.text import fields
+from edittally.functions.time import epoch_to_date
 
 PARSED_COLUMNS = ["user_id", "article_id", "epoch_s", "n_fields"]
 
@@ -25,14 +26,14 @@ STATUS_BEYOND_INT32 = "beyond_int32"  # valid epoch outside the 32-bit range
 STATUS_OK = "ok"
 
 
-def parse_edit_log(lines: DataFrame, col: str = "line", keep_line: bool = False) -> DataFrame:
+def parse_edit_log(lines: DataFrame, col: str = "line", keep_line: bool = False, with_weight: bool = False) -> DataFrame:
     """Parse each line into ``user_id, article_id, epoch_s, n_fields``; never fails.
 
     ``user_id`` is field 0 (null when the line has no field), ``article_id`` field 1
     (null with fewer than two fields), ``epoch_s`` field 3 when it is an optional
     sign and ASCII digits within +-9,999,999,999 (else null) and ``n_fields`` the
     number of fields.  Other input columns are carried along; the raw line is kept
-    only with ``keep_line``.
+    only with ``keep_line``, and ``weight`` (field 2, as text) is added only with ``with_weight``.
 
     Plan shape: the field array and the integer value of field 3 are computed once
     per line in projections, and the typed columns come out of a one-row
@@ -51,6 +52,7 @@ def parse_edit_log(lines: DataFrame, col: str = "line", keep_line: bool = False)
         F.get(f, 1).alias("article_id"),
         F.when(value.between(-EPOCH_LIMIT, EPOCH_LIMIT), value).alias("epoch_s"),
         F.size(f).cast("int").alias("n_fields"),
+        *([F.get(f, 2).alias("weight")] if with_weight else []),
     )
     return valued.select(*carried, F.inline(F.array(row)))
 
@@ -87,3 +89,15 @@ def with_status(edits: DataFrame) -> DataFrame:
 def arrival_date(file_name: Column) -> Column:
     """Arrival date from a path ``edits/YYYY-MM-DD/...`` (second path segment)."""
     return F.try_to_date(F.get(F.split(file_name, "/"), 1), "yyyy-MM-dd")
+
+
+def clean_edits(edits: DataFrame) -> DataFrame:
+    """Every edit once: ``user_id, article_id, weight, epoch_s, edit_date, copies``.
+
+    ``edits`` are parsed with ``with_weight``.  Timestamped lines that agree in user, article and
+    weight (exact text) and in the number of epoch seconds are copies of one edit, however their
+    fields are separated and whatever follows them.
+    """
+    key = ["user_id", "article_id", "weight", "epoch_s"]
+    counted = timestamped(edits).groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.select(*key, epoch_to_date(F.col("epoch_s")).alias("edit_date"), "copies")

@@ -76,3 +76,13 @@ def rank_all(counts: DataFrame, key: str, count: str = "cnt") -> DataFrame:
         "dense_rank",
         (F.col(count) / F.col("_total")).cast("double").alias("share"),
     )
+
+
+def top_k_per_group(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
+    """The rows of each ``group`` whose ``rank`` is at most ``k``; rank = 1 + rows with a larger ``value``.
+
+    Rows tied at the boundary all stay.  Spark cuts every group to its best rows within each task
+    before it moves them, so a large group is never brought together or sorted as a whole.
+    """
+    rank = F.rank().over(Window.partitionBy(group).orderBy(F.col(value).desc()))
+    return df.withColumn("rank", rank).where(F.col("rank") <= k)

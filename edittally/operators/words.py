@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edittally.functions.text import normalize_word, words
+from edittally.operators.ordering import top_k_per_group
 
 
 def tokenize(df: DataFrame, col: str = "line", keep: list[str] | None = None, with_pos: bool = False) -> DataFrame:
@@ -116,3 +117,30 @@ def approx_distinct_count(df: DataFrame, col: str) -> DataFrame:
     """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, 15))
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(estimate, F.lit(0)).cast("double").alias("distinct"))
+
+
+def search_index(df: DataFrame, col: str = "line") -> DataFrame:
+    """``word, file_name, cnt, offsets``: where every word stands.
+
+    One row per word and file: its occurrences, and the ``byte_offset`` of each line that holds it,
+    once and in order.  Counted per line first, so a word repeated in a line is one entry.
+    """
+    lines = tokenize(df, col, keep=["file_name", "byte_offset"]).groupBy("word", "file_name", "byte_offset").agg(F.count(F.lit(1)).alias("n"))
+    entries = lines.groupBy("word", "file_name").agg(F.sum("n").alias("cnt"), F.array_sort(F.collect_list("byte_offset")).alias("offsets"))
+    return entries.select("word", "file_name", "cnt", "offsets")
+
+
+def keywords(df: DataFrame, k: int = 10, col: str = "line", doc: str = "file_name") -> DataFrame:
+    """``<doc>, rank, word, cnt, score``: the ``k`` words that set each document apart from the others.
+
+    ``score = cnt * ln(documents / documents with the word)``, rounded to six decimals; a word found
+    in every document scores 0 and is left out.  Boundary ties stay.
+    """
+    per_doc = tokenize(df, col, keep=[doc]).groupBy(doc, "word").agg(F.count(F.lit(1)).alias("cnt"))
+    spread = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    total = df.select(doc).distinct().agg(F.count(F.lit(1)).alias("n"))
+    rarity = F.ln(total.scalar() / F.col("docs"))
+    # Words without a score leave before the join, the most frequent ones among them.
+    rare = spread.withColumn("rarity", rarity).where("rarity > 0").select("word", "rarity")
+    scored = per_doc.join(rare, "word").withColumn("score", F.round(F.col("cnt") * F.col("rarity"), 6)).where("score > 0")
+    return top_k_per_group(scored, doc, "score", k).select(doc, "rank", "word", "cnt", "score")

@@ -95,3 +95,13 @@ def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str, support: flo
     return counts.where(F.col("cnt") >= total.scalar() * F.lit(support)).select(
         "word", F.col("cnt").cast("double").alias("est_cnt")
     )
+
+
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, file_name, cnt, offsets``: the files and lines that hold each word."""
+    return w.search_index(corpus(spark, tables_dir))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, rank, word, cnt, score``: the ten words that set each file apart."""
+    return w.keywords(corpus(spark, tables_dir))

@@ -22,8 +22,9 @@ from edittally.operators.counts import (
     weekday_edit_counts,
     weekday_key,
 )
-from edittally.operators.editlog import arrival_date, keep_timestamped, line_status, parse_edit_log, timestamped
+from edittally.operators.editlog import arrival_date, clean_edits, keep_timestamped, line_status, parse_edit_log, timestamped
 from edittally.operators.ordering import count_histogram, order_by_count_desc, order_by_key, rank_all, top_k_with_ties
+from edittally.operators.recommend import recommend_articles
 from edittally.plans.incremental import incremental_user_counts
 from edittally.session import scratch_path
 from edittally.sources.lines import read_table
@@ -234,6 +235,37 @@ def late_edit_lines(spark: SparkSession, tables_dir: str, max_lag_days: int = 1)
     )
 
 
+def trending_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``week_start, rank, article_id, edits, gain``: the ten articles that gained most edits each week."""
+    return activity.trending(timestamped(edits(spark, tables_dir)))
+
+
+def editor_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``cohort_month, months_since, users``: users of each first month still editing in later months."""
+    return activity.retention_cohorts(timestamped(edits(spark, tables_dir)))
+
+
+def user_article_first_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, article_id, first_edit, last_edit`` of every pair with a timestamped line."""
+    times = timestamped(edits(spark, tables_dir)).groupBy("user_id", "article_id").agg(F.min("epoch_s").alias("lo"), F.max("epoch_s").alias("hi"))
+    return times.select("user_id", "article_id", F.timestamp_seconds("lo").alias("first_edit"), F.timestamp_seconds("hi").alias("last_edit"))
+
+
+def article_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, rank, article_id, score``: ten articles for every editor that they haven't edited."""
+    return recommend_articles(edits(spark, tables_dir).where("n_fields >= 2"))
+
+
+def clean_edit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, article_id, weight, epoch_s, edit_date, copies``: every edit of the log once."""
+    return clean_edits(parse_edit_log(edit_lines(spark, tables_dir), with_weight=True))
+
+
+def article_edit_wars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``edit_date, article_id, reverts, users, switches``: articles on which users revert in turn."""
+    return activity.edit_wars(read_table(spark, tables_dir, "article_history"))
+
+
 # -- line quality -------------------------------------------------------------
 
 

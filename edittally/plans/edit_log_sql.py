@@ -157,3 +157,35 @@ QUALITY_SUMMARY_SQL = EDITS_CTE + f"""
 SELECT {STATUS_EXPR} AS status, count(*) AS lines FROM edits GROUP BY 1"""
 
 USER_COUNTS_TSV_SQL = EDITS_CTE + "SELECT user_id || chr(9) || CAST(cnt AS VARCHAR) AS line FROM user_counts"
+
+TRENDING_ARTICLES_SQL = EDITS_CTE + """,
+weekly AS (
+  SELECT day - (((day - 4) % 7 + 7) % 7) AS week, article_id, count(*) AS edits FROM stamped GROUP BY 1, 2),
+gains AS (
+  SELECT w.week, w.article_id, w.edits, w.edits - coalesce(p.edits, 0) AS gain
+  FROM weekly w LEFT JOIN weekly p ON p.article_id = w.article_id AND p.week = w.week - 7)
+SELECT DATE '1970-01-01' + CAST(week AS INTEGER) AS week_start,
+       CAST(rank() OVER (PARTITION BY week ORDER BY gain DESC) AS INTEGER) AS rank, article_id, edits, gain
+FROM gains WHERE gain > 0 QUALIFY rank() OVER (PARTITION BY week ORDER BY gain DESC) <= 10"""
+
+EDITOR_RETENTION_COHORTS_SQL = EDITS_CTE + """,
+months AS (SELECT DISTINCT user_id, date_trunc('month', DATE '1970-01-01' + CAST(day AS INTEGER)) AS month FROM stamped),
+cohorts AS (SELECT user_id, month, min(month) OVER (PARTITION BY user_id) AS cohort FROM months)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS users
+FROM cohorts GROUP BY 1, 2"""
+
+USER_ARTICLE_FIRST_EDIT_SQL = EDITS_CTE + """
+SELECT user_id, article_id, to_timestamp(min(epoch_s)) AS first_edit, to_timestamp(max(epoch_s)) AS last_edit
+FROM stamped GROUP BY 1, 2"""
+
+CLEAN_EDIT_TABLE_SQL = EDITS_CTE.replace("f[2] AS article_id,", "f[2] AS article_id, f[3] AS weight,") + """
+SELECT user_id, article_id, weight, epoch_s, DATE '1970-01-01' + CAST(day AS INTEGER) AS edit_date, count(*) AS copies
+FROM stamped GROUP BY ALL"""
+
+ARTICLE_EDIT_WARS_SQL = """
+WITH turns AS (
+  SELECT CAST(edit_ts AT TIME ZONE 'UTC' AS DATE) AS edit_date, article_id, user_id,
+         user_id <> lag(user_id) OVER (PARTITION BY article_id, CAST(edit_ts AT TIME ZONE 'UTC' AS DATE) ORDER BY edit_ts, edit_id) AS switch
+  FROM article_history WHERE weight = -1 AND user_id IS NOT NULL AND edit_ts IS NOT NULL)
+SELECT edit_date, article_id, count(*) AS reverts, count(DISTINCT user_id) AS users, count_if(switch) AS switches
+FROM turns GROUP BY 1, 2 HAVING count_if(switch) >= 2"""

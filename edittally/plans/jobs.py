@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from edittally.functions.numbers import INT32_MAX, INT32_MIN
 from edittally.operators.counts import weekday_key
-from edittally.operators.editlog import parse_edit_log
-from edittally.operators.words import tokenize
-from edittally.session import get_session
-from edittally.sources.lines import read_lines
+from edittally.operators.editlog import clean_edits, line_status, parse_edit_log
+from edittally.operators.words import search_index, tokenize
+from edittally.session import file_system, get_session
+from edittally.sources.lines import read_lines, read_lines_with_offsets
 from edittally.sources.tally import parse_count_lines, tally_status
 from edittally.sources.tsv import write_tsv
 
@@ -86,10 +86,13 @@ def word_counts_result(lines: DataFrame) -> CountResult:
     return CountResult(counts=counts, quarantine=empty)
 
 
-def tally_rows_with_quarantine(lines: DataFrame) -> CountResult:
-    """Valid ``key<TAB>count`` lines as ``cnt, key``; malformed lines quarantined."""
-    parsed = parse_count_lines(lines.withColumn("_line", F.col("line")), "line")
-    status = tally_status(F.col("_line"))
+def tally_rows_with_quarantine(lines: DataFrame, wide: bool = False) -> CountResult:
+    """Valid ``key<TAB>count`` lines as ``cnt, key``; malformed lines quarantined.
+
+    Counts have 32 bits, or 64 with ``wide``.
+    """
+    parsed = parse_count_lines(lines.withColumn("_line", F.col("line")), "line", wide)
+    status = tally_status(F.col("_line"), wide)
     return CountResult(
         counts=parsed.where(F.col("valid")).select("cnt", "key"),
         quarantine=parsed.where(~F.col("valid")).select(
@@ -108,11 +111,28 @@ def edit_table_with_quarantine(lines: DataFrame) -> CountResult:
     return CountResult(counts=table, quarantine=quarantine)
 
 
+def clean_edits_with_quarantine(lines: DataFrame) -> CountResult:
+    """Every edit once; all lines that are no timestamped edit are quarantined with their status."""
+    edits = parse_edit_log(lines, keep_line=True, with_weight=True)
+    unusable = edits.where((F.col("n_fields") < 4) | F.col("epoch_s").isNull())
+    return CountResult(counts=clean_edits(edits), quarantine=unusable.select("file_name", "byte_offset", "line", line_status().alias("reason")))
+
+
+def search_index_result(lines: DataFrame) -> CountResult:
+    """The search index of the lines; no line is rejected."""
+    return CountResult(counts=search_index(lines), quarantine=word_counts_result(lines).quarantine)
+
+
 @dataclass(frozen=True)
 class JobSpec:
     key: str
     build: object
     ranking: bool = False
+    #: Columns by which a table (Parquet) is ordered; the first one divides it into folders if ``folders`` is set.
+    table: tuple[str, ...] = ()
+    folders: bool = False
+    #: Whether the result itself needs the place of each line in its file.
+    places: bool = False
     help: str = ""
 
 
@@ -141,20 +161,32 @@ JOBS: dict[str, JobSpec] = {
         ranking=True,
         help="key<TAB>count lines rewritten as one file of count<TAB>key, largest first",
     ),
+    "wide-tally-ranking": JobSpec(
+        "key", lambda lines: tally_rows_with_quarantine(lines, wide=True), ranking=True, help="as tally-ranking, with counts of up to 64 bits"
+    ),
     "edit-table": JobSpec(
-        "", edit_table_with_quarantine, help="typed edit table (Parquet), one row per line"
+        "", edit_table_with_quarantine, table=("file_name", "byte_offset"), places=True, help="typed edit table (Parquet), one row per line"
+    ),
+    "clean-edits": JobSpec(
+        "", clean_edits_with_quarantine, table=("edit_date", "user_id"), folders=True,
+        help="every edit once (Parquet), one folder per edit date",
+    ),
+    "search-index": JobSpec(
+        "", search_index_result, table=("word", "file_name"), places=True, help="the files and lines that hold each word (Parquet), by word"
     ),
 }
 
 
-def load_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
+def load_lines(spark: SparkSession, path: str, input_format: str = "text", places: bool = True) -> DataFrame:
     """Input lines as ``file_name, byte_offset, line``.
 
-    ``text`` reads text files (``byte_offset`` is then null: the line reader does
-    not expose it); ``parquet`` reads a table that has a ``line`` column and,
-    optionally, ``file_name`` and ``byte_offset``.
+    ``text`` reads text files; without ``places``, ``byte_offset`` is null and reading is cheaper.
+    ``parquet`` reads a table that has a ``line`` column and, optionally, ``file_name`` and
+    ``byte_offset``.
     """
     if input_format == "text":
+        if places:
+            return read_lines_with_offsets(spark, path)
         df = read_lines(spark, path, with_file=True)
         return df.select("file_name", F.lit(None).cast("bigint").alias("byte_offset"), "line")
     if input_format == "parquet":
@@ -182,10 +214,12 @@ def run_job(
     q_path = quarantine_path or output_path.rstrip("/") + "-quarantine"
     _refuse_existing(spark, output_path)
     _refuse_existing(spark, q_path)
-    result: CountResult = spec.build(load_lines(spark, input_path, input_format))
-    counts, quarantine = result.counts, result.quarantine
-    if job == "edit-table":
-        counts.write.mode("errorifexists").parquet(output_path)
+    # Only the lines set aside need their places, so the count itself reads plain lines.
+    counts = spec.build(load_lines(spark, input_path, input_format, places=spec.places)).counts
+    quarantine = spec.build(load_lines(spark, input_path, input_format)).quarantine
+    if spec.table:
+        writer = counts.repartitionByRange(*spec.table).sortWithinPartitions(*spec.table).write.mode("errorifexists")
+        (writer.partitionBy(spec.table[0]) if spec.folders else writer).parquet(output_path)
     elif spec.ranking:
         write_tsv(
             counts.select("cnt", spec.key),
@@ -199,10 +233,8 @@ def run_job(
 
 
 def _refuse_existing(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    fs, location = file_system(spark, path)
+    if fs.exists(location):
         raise FileExistsError(f"output location already exists: {path}")
 
 

@@ -65,6 +65,12 @@ QUERIES: dict[str, Query] = {
     "edit_log_validation_report": edit_log_queries.validation_report,
     "edit_log_quality_summary": edit_log_queries.quality_summary,
     "sample_edit_lines": edit_log_queries.sample_edit_lines,
+    "trending_articles": edit_log_queries.trending_articles,
+    "editor_retention_cohorts": edit_log_queries.editor_retention_cohorts,
+    "user_article_first_edit": edit_log_queries.user_article_first_edit,
+    "article_recommendations": edit_log_queries.article_recommendations,
+    "article_edit_wars": edit_log_queries.article_edit_wars,
+    "clean_edit_table": edit_log_queries.clean_edit_table,
     "incremental_daily_user_counts": edit_log_queries.incremental_daily_user_counts,
     "editor_article_components": graph_queries.editor_article_components,
     "editor_hits_scores": graph_queries.editor_hits_scores,
@@ -97,9 +103,12 @@ QUERIES: dict[str, Query] = {
     "repeated_corpus_lines": corpus_queries.repeated_corpus_lines,
     "approx_distinct_words": corpus_queries.approx_distinct_words,
     "approx_heavy_hitter_words": corpus_queries.approx_heavy_hitter_words,
+    "search_index": corpus_queries.search_index,
+    "document_keywords": corpus_queries.document_keywords,
     # tally lines
     "parse_count_lines": tally_queries.parsed_count_lines,
     "tally_ranking": tally_queries.tally_ranking,
+    "wide_tally_ranking": tally_queries.wide_tally_ranking,
     "tally_key_totals": tally_queries.tally_key_totals,
     "tally_validation_report": tally_queries.tally_validation_report,
 }

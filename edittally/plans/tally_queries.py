@@ -29,6 +29,12 @@ def tally_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.select("cnt", "key").orderBy(F.col("cnt").desc(), F.col("key").asc())
 
 
+def wide_tally_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`tally_ranking`, with counts of up to 64 bits, so that the busiest keys stay in."""
+    valid = parse_count_lines(tally_lines(spark, tables_dir), wide=True).where(F.col("valid"))
+    return valid.select("cnt", "key").orderBy(F.col("cnt").desc(), F.col("key").asc())
+
+
 def tally_key_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``key, total, lines`` summed over valid lines, largest total first."""
     valid = parsed_count_lines(spark, tables_dir).where(F.col("valid"))

@@ -51,6 +51,18 @@ REPEATED_CORPUS_LINES_SQL = """
 SELECT line, count(DISTINCT file_name) AS files, count(*) AS occurrences FROM corpus_lines
 WHERE regexp_matches(line, '[^ \t\n\r\f]') GROUP BY line HAVING count(DISTINCT file_name) >= 2"""
 
+SEARCH_INDEX_SQL = WORDS_CTE + """
+SELECT word, file_name, count(*) AS cnt, list_sort(list(DISTINCT byte_offset)) AS offsets FROM words GROUP BY 1, 2"""
+
+DOCUMENT_KEYWORDS_SQL = WORDS_CTE + """,
+per_file AS (SELECT file_name, word, count(*) AS cnt FROM words GROUP BY 1, 2),
+scored AS (
+  SELECT file_name, word, cnt,
+         round(cnt * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM per_file)
+SELECT file_name, CAST(rank() OVER (PARTITION BY file_name ORDER BY score DESC) AS INTEGER) AS rank, word, cnt, score
+FROM scored WHERE score > 0 QUALIFY rank() OVER (PARTITION BY file_name ORDER BY score DESC) <= 10"""
+
 # Tally lines: key before the first tab; count after it when sign+digits in 32 bits.
 TALLY_CTE = r"""
 WITH t AS (
@@ -71,6 +83,10 @@ PARSE_COUNT_LINES_SQL = TALLY_CTE + "SELECT file_name, byte_offset, key, cnt, cn
 
 TALLY_RANKING_SQL = TALLY_CTE + "SELECT cnt, key FROM v WHERE cnt IS NOT NULL ORDER BY cnt DESC, key"
 
+WIDE_TALLY_RANKING_SQL = TALLY_CTE + """
+SELECT TRY_CAST(rest AS BIGINT) AS cnt, key FROM p
+WHERE regexp_full_match(rest, '[+-]?[0-9]+') AND TRY_CAST(rest AS BIGINT) IS NOT NULL ORDER BY cnt DESC, key"""
+
 TALLY_KEY_TOTALS_SQL = TALLY_CTE + """
 SELECT key, CAST(sum(cnt) AS BIGINT) AS total, count(*) AS lines FROM v WHERE cnt IS NOT NULL
 GROUP BY key ORDER BY total DESC, key"""

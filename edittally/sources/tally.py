@@ -1,7 +1,8 @@
 """``key<TAB>count`` lines, as written by the count jobs.
 
 A line is valid when it contains a tab and the text after the first tab is an
-optional sign and ASCII digits within the 32-bit range.  The key is everything
+optional sign and ASCII digits within the 32-bit range, or within 64 bits where
+``wide`` is set, so that the busiest keys of a large input stay in.  The key is everything
 before the first tab and may be empty or contain spaces.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edittally.functions.numbers import INT32_MAX, INT32_MIN, SIGNED_DIGITS, int32_value
+from edittally.functions.numbers import INT32_MAX, INT32_MIN, SIGNED_DIGITS, int32_value, strict_int
 
 TAB = "\t"
 
@@ -31,12 +32,12 @@ def tally_count_text(line: Column) -> Column:
     return F.when(pos > 0, F.substring(line, pos + F.lit(1), F.lit(2**31 - 1)))
 
 
-def tally_status(line: Column) -> Column:
+def tally_status(line: Column, wide: bool = False) -> Column:
     """'ok', or why the line cannot be ranked: 'no_tab', 'out_of_range', 'bad_number'."""
     text = tally_count_text(line)
     digits = text.rlike(SIGNED_DIGITS)
     value = text.try_cast("bigint")
-    in_range = value.between(INT32_MIN, INT32_MAX)
+    in_range = value.isNotNull() if wide else value.between(INT32_MIN, INT32_MAX)
     return (
         F.when(text.isNull(), F.lit("no_tab"))
         .when(digits & in_range.eqNullSafe(True), F.lit("ok"))
@@ -45,14 +46,14 @@ def tally_status(line: Column) -> Column:
     )
 
 
-def parse_count_lines(lines: DataFrame, col: str = "line") -> DataFrame:
+def parse_count_lines(lines: DataFrame, col: str = "line", wide: bool = False) -> DataFrame:
     """Split each line into ``key`` and a strictly checked ``cnt`` plus ``valid``.
 
     Other columns of ``lines`` (for example ``file_name`` and ``byte_offset``) are
     carried along; the raw line column is dropped.  Never fails.
     """
     line = F.col(col)
-    cnt = int32_value(tally_count_text(line))
+    cnt = (strict_int if wide else int32_value)(tally_count_text(line))
     keep = [c for c in lines.columns if c != col]
     return lines.select(
         *keep,

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edittally.session import delete_path, file_system
+
 _UNWRITABLE = r"[\t\n\r]"
 
 
@@ -47,16 +49,51 @@ def write_tsv(
 
     ``order_by`` sorts the rows globally: Spark range-partitions and sorts in
     parallel, and the part files, read in name order, hold the rows in that order.
-    ``single_file`` writes one part file; with ``order_by`` its one task also sorts
-    the rows (spilling to disk), since the order of merged partitions isn't defined.  The write fails if ``path``
-    already exists, leaving it untouched.
+    ``single_file`` joins the part files, in that order, into one.  The write fails if
+    ``path`` already exists, leaving it untouched.
     """
-    rows = df
-    if order_by:
-        rows = rows.repartition(1).sortWithinPartitions(*order_by) if single_file else rows.orderBy(*order_by)
-    elif single_file:
-        rows = rows.coalesce(1)
+    fs, location = file_system(df.sparkSession, path)
+    if fs.exists(location):
+        raise FileExistsError(f"output location already exists: {path}")
+    rows = df.orderBy(*order_by) if order_by else df
     writer = tsv_lines(rows, columns).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
-    writer.text(path)
+    if not single_file:
+        writer.text(path)
+        return
+    parts = f"{path.rstrip('/')}/_parts"  # hidden from readers until the one file is complete
+    writer.text(parts)
+    _join_files(df.sparkSession, parts, path)
+    delete_path(df.sparkSession, parts)
+
+
+def _join_files(spark: SparkSession, parts: str, path: str) -> None:
+    """Put the part files of ``parts``, in name order, one after another into a single file in ``path``.
+
+    Nothing is sorted or parsed again.  File systems that can join files, such as HDFS, do it without
+    moving data; elsewhere the bytes are copied through a small buffer.  Compressed parts join too.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, folder = file_system(spark, parts)
+    files = sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    first = files[0].getName() if files else "part-00000.txt"
+    name = "part-00000" + first[first.index(".") :]
+    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
+    hidden = jvm.org.apache.hadoop.fs.Path(f"{parts}/_joined")
+    out = fs.create(hidden, False)
+    try:
+        if fs.getScheme() != "hdfs":
+            for file in files:
+                source = fs.open(file)
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+                source.close()
+    finally:
+        out.close()
+    if fs.getScheme() == "hdfs" and files:
+        sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(files))
+        for i, file in enumerate(files):
+            sources[i] = file
+        fs.concat(hidden, sources)
+    fs.rename(hidden, target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS"), False).close()

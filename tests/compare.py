@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["edit_log", "edit_events", "corpus_lines", "tally_lines"]
+TABLES = ["edit_log", "edit_events", "corpus_lines", "tally_lines", "article_history"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

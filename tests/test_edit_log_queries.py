@@ -38,6 +38,11 @@ CASES = [
     (q.duplicate_edit_lines, sql.DUPLICATE_EDIT_LINES_SQL, False),
     (q.validation_report, sql.VALIDATION_REPORT_SQL, False),
     (q.quality_summary, sql.QUALITY_SUMMARY_SQL, False),
+    (q.trending_articles, sql.TRENDING_ARTICLES_SQL, False),
+    (q.editor_retention_cohorts, sql.EDITOR_RETENTION_COHORTS_SQL, False),
+    (q.user_article_first_edit, sql.USER_ARTICLE_FIRST_EDIT_SQL, False),
+    (q.clean_edit_table, sql.CLEAN_EDIT_TABLE_SQL, False),
+    (q.article_edit_wars, sql.ARTICLE_EDIT_WARS_SQL, False),
     (q.user_counts_tsv, sql.USER_COUNTS_TSV_SQL, False),
 ]
 

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from edittally.streaming import feed_streams, file_streams
+from edittally.streaming import feed_streams, file_streams, tables
 from edittally.streaming.tables import latest_version
 
 UTC = dt.timezone.utc
@@ -127,3 +127,20 @@ def test_first_delivery_keeps_the_hour_that_clocks_repeat(spark, scratch):
     got = read_firsts(spark, out).select("edit_id", F.unix_seconds("edit_ts").alias("s"), F.unix_seconds("ingest_ts").alias("i")).collect()
     want = [int(at.timestamp()) for at in times]
     assert sorted((r.edit_id, r.s, r.i) for r in got) == [(0, want[0], want[0]), (1, want[1], want[1]), (9, None, want[0])]
+
+
+def test_changes_merge_and_replay(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+    store = os.path.join(scratch, "counts")
+    write, want = tables.write_changes(store), {}
+    for batch in range(8):
+        rows = {None if k == 0 else f"k{k}": batch * 10 + k for k in range(batch, batch + 3)}
+        frame = spark.createDataFrame(list(rows.items()), "word string, cnt long")
+        write(frame, batch)
+        if batch in (2, 4):
+            write(frame, batch)  # a replay, of a snapshot's batch and of another
+        want |= rows
+        assert {r.word: r.cnt for r in latest_version(spark, store).collect()} == want
+    stored = sorted(name for name in os.listdir(store) if "=" in name)
+    assert [name for name in stored if name.startswith("v=")] == ["v=000000000002", "v=000000000005"]
+    assert [int(name[8:]) for name in stored if name.startswith("changes=")] == [3, 4, 5, 6, 7]

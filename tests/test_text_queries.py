@@ -20,8 +20,11 @@ CASES = [
     (c.normalized_word_counts, sql.NORMALIZED_WORD_COUNTS_SQL, False),
     (c.corpus_file_stats, sql.CORPUS_FILE_STATS_SQL, False),
     (c.repeated_corpus_lines, sql.REPEATED_CORPUS_LINES_SQL, False),
+    (c.search_index, sql.SEARCH_INDEX_SQL, False),
+    (c.document_keywords, sql.DOCUMENT_KEYWORDS_SQL, False),
     (t.parsed_count_lines, sql.PARSE_COUNT_LINES_SQL, False),
     (t.tally_ranking, sql.TALLY_RANKING_SQL, True),
+    (t.wide_tally_ranking, sql.WIDE_TALLY_RANKING_SQL, True),
     (t.tally_key_totals, sql.TALLY_KEY_TOTALS_SQL, True),
     (t.tally_validation_report, sql.TALLY_VALIDATION_REPORT_SQL, False),
 ]

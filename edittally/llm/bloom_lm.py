@@ -3,11 +3,14 @@
 The filter holds the counts of single words and word pairs, rounded to powers of two: a pair seen
 ``c`` times is entered once for each level up to ``1 + floor(log2(c))``.  A count is read back by
 probing level after level until one is missing.  The filter grows with what it holds, so about one
-probe in 200 for something absent errs, whatever the corpus.
+lookup in 8,000 for something absent errs, whatever the corpus.
 
-The filter is built in parts, by the first bits of each hash.  While it is small enough, every task
-gets all of it.  A larger one stays spread: each slice of texts sends its distinct words and pairs to
-the parts that hold them, and the counts come back to the slice.
+Counts of pairs are rounded down and those of the words before them up, so the probabilities of all
+words that can follow a word add up to one at most, but for the few errors of the filter.
+
+The filter is built in parts, by the first bits of each hash.  While it is small enough, every machine
+gets it as one file, which all its workers map into memory.  A larger one stays spread: each slice of
+texts sends its distinct words and pairs to the parts that hold them, and the counts come back.
 
 The exact score of single words, which the model improves on, needs exact counts.  Those of the most
 frequent words are broadcast, up to a bound; rarer words join the count table.
@@ -15,11 +18,14 @@ frequent words are broadcast, up to a bound; rarer words join the count table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import os
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +39,8 @@ FREQUENT_WORDS = 1 << 18
 SMOOTHING = 5.0
 _U = np.uint64
 _END = _U(0x2545F4914F6CDD1D)
-#: Bits of the filter for each level of each count; three of them are set.
-_ENTRY_BITS = 16
+#: Bits of the filter for each level of each count, and how many of them are set.
+_ENTRY_BITS, _PROBES = 24, 6
 #: Training tokens for each part of the filter, about.
 _PART_TOKENS = 1 << 14
 #: Bytes of a spread filter that one task holds at a time, about.
@@ -42,7 +48,7 @@ _GROUP_BYTES = 16 << 20
 _SCORED = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
 
 
-def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, filter_mib: int = 512) -> DataFrame:
     """Log10 probabilities of every whole ``text``, learnt from the rows where ``training`` holds.
 
     ``docs`` has ``doc_id`` and ``text`` (null counts as empty); ``training`` is a condition on its
@@ -54,7 +60,7 @@ def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> Data
       ``log10((c + 1) / (N + V + 1))`` with ``N`` training tokens, ``V`` of them distinct;
     * ``score``: the model's, which also looks at the word before.
 
-    A filter of more than ``filter_mib`` MiB is not broadcast; the scores are the same either way.
+    A filter of more than ``filter_mib`` MiB is not sent to every machine; the scores are the same either way.
     """
     spark = docs.sparkSession
     share_library(spark)
@@ -74,8 +80,8 @@ def score_texts(docs: DataFrame, training: Column, filter_mib: int = 64) -> Data
     known = np.stack([top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)])
     texts = docs.select("doc_id", "text")
     if n_bytes <= filter_mib << 20:
-        bloom = Filter(depth, 0, depth, ((row.part, row.bits) for row in filled.toLocalIterator()))
-        model = spark.sparkContext.broadcast((bloom, known, space))
+        model = spark.sparkContext.broadcast((_shared(filled, depth), known, space))
+        scratch.drop("filter")
         scored = texts.mapInArrow(lambda batches: _score(batches, model), _SCORED)
     else:
         model = spark.sparkContext.broadcast((None, known, space))
@@ -124,10 +130,27 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(_pairs(_tokens(batch.column("text"))[0]))
 
 
-def _places(grams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> list[np.ndarray]:
-    """The three bits, within a part of ``size`` bits, that stand for a level of each count."""
-    spread = mix(grams + _U(level) * _U(0x9E3779B97F4A7C15))
-    return [(((spread >> _U(shift)) & _U(0xFFFFFFFF)) * size >> _U(32)).astype(np.int64) for shift in (0, 16, 32)]
+def _shared(filled: DataFrame, depth: int) -> tuple[str, int, np.ndarray, np.ndarray]:
+    """Send the filter to every machine as one file; returns its name and where each part is."""
+    path = os.path.join(tempfile.mkdtemp(prefix="edittally-filter-"), uuid.uuid4().hex)
+    starts, sizes = np.zeros(1 << depth, np.int64), np.ones(1 << depth, np.int64)
+    with open(path, "wb") as file:
+        file.write(b"\0")  # parts without entries share an empty byte
+        for row in filled.toLocalIterator():
+            starts[row.part], sizes[row.part] = file.tell(), len(row.bits)
+            file.write(row.bits)
+    filled.sparkSession.sparkContext.addFile(path)
+    return os.path.basename(path), depth, starts, sizes
+
+
+def _place(spread: np.ndarray, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    """One of the bits, within a part of ``size`` bits, that stand for a level of each count."""
+    low, high = spread & _U(0xFFFFFFFF), spread >> _U(32) | _U(1)
+    return ((low + _U(probe) * high & _U(0xFFFFFFFF)) * size >> _U(32)).astype(np.int64)
+
+
+def _spread(grams: np.ndarray, level: int) -> np.ndarray:
+    return mix(grams + _U(level) * _U(0x9E3779B97F4A7C15))
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,44 +174,58 @@ def _filled(part: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBa
     grams, levels = (np.concatenate(column) for column in zip(*held))
     bits = np.zeros(-(-int(levels.sum()) * _ENTRY_BITS // 64) * 64, bool)
     for level in range(1, levels.max() + 1):
-        for place in _places(grams[levels >= level], level, _U(len(bits))):
-            bits[place] = True
+        spread = _spread(grams[levels >= level], level)
+        for probe in range(_PROBES):
+            bits[_place(spread, probe, _U(len(bits)))] = True
     return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
 class Filter:
-    """One group of ``2 ** own`` neighbouring parts, out of the ``2 ** depth`` parts of a filter."""
+    """Some neighbouring parts, from ``first`` on, of a filter of ``2 ** depth`` parts."""
+
+    def __init__(self, depth: int, first: int, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> None:
+        self._shift, self._first = _U(64 - depth), first
+        self._starts, self._sizes, self._bits = starts, (sizes * 8).astype(_U), data
 
-    def __init__(self, depth: int, group: int, own: int, parts: Iterable[tuple[int, bytes]]) -> None:
-        self._shift, self._first = _U(64 - depth), group << own
-        found = dict(parts)
-        rows = [found.get(part, b"\0") for part in range(self._first, self._first + (1 << own))]
-        self._starts = np.append(0, np.cumsum([len(row) for row in rows]))
-        self._bits = np.frombuffer(b"".join(rows), np.uint8)
+    @classmethod
+    def mapped(cls, name: str, depth: int, starts: np.ndarray, sizes: np.ndarray) -> Filter:
+        """The whole filter, from the file that :func:`_shared` sent."""
+        return cls(depth, 0, starts, sizes, np.memmap(SparkFiles.get(name), np.uint8, "r"))
+
+    @classmethod
+    def group(cls, depth: int, group: int, own: int, parts: list[tuple[int, bytes]]) -> Filter:
+        """One group of ``2 ** own`` neighbouring parts."""
+        found, first = dict(parts), group << own
+        rows = [found.get(part, b"\0") for part in range(first, first + (1 << own))]
+        sizes = np.array([len(row) for row in rows])
+        return cls(depth, first, np.cumsum(sizes) - sizes, sizes, np.frombuffer(b"".join(rows), np.uint8))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The level of each gram's count: probes one level after another until one is missing."""
         part = (grams >> self._shift).astype(np.int64) - self._first
-        base, size = self._starts[part], (np.diff(self._starts) * 8).astype(_U)[part]
+        base, size = self._starts[part], self._sizes[part]
         levels = np.zeros(len(grams), np.uint8)
         left = np.arange(len(grams))
         level = 0
         while len(left):
             level += 1
-            found = np.ones(len(left), bool)
-            for place in _places(grams[left], level, size[left]):
-                found &= self._bits[base[left] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 == 1
-            left = left[found]
+            spread = _spread(grams[left], level)
+            for probe in range(_PROBES):
+                place = _place(spread, probe, size[left])
+                found = self._bits[base[left] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 == 1
+                left, spread = left[found], spread[found]
             levels[left] = level
         return levels
 
 
-#: The rounded count that each level stands for.
-_COUNTS = np.append(0.0, 1.5 * 2.0 ** np.arange(255) - 0.5)
+#: The smallest and the largest count of each level.
+_LEAST = np.append(0.0, 2.0 ** np.arange(255))
+_MOST = np.append(0.0, 2.0 ** np.arange(1, 256) - 1)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    bloom, known, space = model.value
+    shared, known, space = model.value
+    bloom = Filter.mapped(*shared)
     row = TaskContext.get().partitionId() << 40
     for batch in slices(batches, "text"):
         yield _scores(batch.column("doc_id"), batch.column("text"), row, bloom.levels, known, space)
@@ -201,16 +238,20 @@ def _scores(
     """The scores of some texts, numbered from ``row``; ``levels`` looks up words and pairs in the filter."""
     known, counts = exact_counts
     tokens, first = _tokens(texts)
-    distinct, place = np.unique(tokens, return_inverse=True)
-    single = _COUNTS[levels(distinct)][place]
-    before = np.append(_COUNTS[levels(np.array([_END]))], single[:-1])
-    pair = np.minimum(_COUNTS[levels(_pairs(tokens))], before)
-    logs = np.log10((pair + SMOOTHING * (single + 1) / space) / (before + SMOOTHING))
-
+    distinct, place = np.unique(np.append(tokens, _END), return_inverse=True)
     words = distinct.view(np.int64)
     at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
     exact = known[at] == words if len(known) else np.zeros(len(words), bool)
-    base = np.where(exact, np.log10((counts[at] + 1) / space), 0.0) if len(known) else np.zeros(len(words))
+    n = counts[at] if len(known) else np.zeros(len(words))
+
+    # Counts of words are exact where they are known, or else bounds.
+    level = levels(distinct)
+    least, most = np.where(exact, n, _LEAST[level]), np.where(exact, n, _MOST[level])
+    end, place = place[-1], place[:-1]
+    word, before = least[place], most[np.append(end, place[:-1])[: len(place)]]
+    pair = np.minimum(_LEAST[levels(_pairs(tokens))], np.minimum(word, before))
+    logs = np.log10((pair + SMOOTHING * (word + 1) / space) / (before + SMOOTHING))
+    base = np.where(exact, np.log10((n + 1) / space), 0.0)
     is_rare = ~exact[place]
     rare = tokens[is_rare].view(np.int64)
     ends = np.append(0, np.cumsum(is_rare))[first]
@@ -290,7 +331,7 @@ def _answer(batches: Iterator[pa.RecordBatch], depth: int, groups: int) -> Itera
                 parts.append((part.as_py(), data.as_py()))
                 continue
             if bloom is None:
-                bloom, parts = Filter(depth, current, depth - groups, parts), []
+                bloom, parts = Filter.group(depth, current, depth - groups, parts), []
             answers.append((name.as_py(), current, bloom.levels(np.frombuffer(data.as_buffer(), _U)).tobytes()))
         if answers:
             names, numbers, levels = zip(*answers)

@@ -9,6 +9,7 @@ in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _parser as parser
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 from edittally.session import Scratch
 
+_SPANS = "array<struct<start:long,rule:int,end:long,kind:string>>"
+#: Numbers that are added up at a time.
+_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -105,7 +110,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     found = Scratch(docs.sparkSession, "secrets").save("candidates", candidates(trigram_index(texts, trigrams), indexed))
     # Two texts with the same key only widen the search: the rules decide on the text itself.
     rows = texts.join(found, "key", "left")
-    none = F.array().cast("array<struct<start:long,rule:int,end:long,kind:string>>")
+    none = F.array().cast(_SPANS)
     spans = []
     for i, rule in enumerate(rules):
         search = F.array_contains("kinds", rule.kind) if rule in indexed else F.lit(True)
@@ -122,12 +127,52 @@ def _spans(text: Column, place: int, rule: SecretRule) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(place).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        more = F.when(F.length(part["value"]) >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), more.alias("found"))
+    def sizes(part: Column) -> Column:
+        match = F.coalesce(F.length(part["match"]), F.lit(0)).cast("long")
+        return F.struct((F.length(part["gap"]) + match).alias("step"), match.alias("match"), F.length(part["value"]).alias("value"))
+
+    def placed(parts: Column) -> Column:
+        ends = _running_totals(F.transform(parts, lambda part: part["step"]))
+        return F.zip_with(parts, ends, lambda part, end: F.struct(part["match"], part["value"], end.alias("end")))
+
+    def span(part: Column) -> Column:
+        start = part["end"] - part["match"]
+        return F.struct(start.alias("start"), F.lit(place).alias("rule"), part["end"].alias("end"), F.lit(rule.kind).alias("kind"))
+
+    found = F.filter(_once(F.transform(parts, sizes), placed), lambda part: part["value"] >= rule.least)
+    return F.transform(found, span)
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
-    empty = F.array().cast("array<struct<start:long,rule:int,end:long,kind:string>>")
-    return F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found")), step, lambda state: state["found"])
+
+def _running_totals(numbers: Column, levels: int = 2) -> Column:
+    """Running totals of an array of longs that isn't empty.
+
+    ``aggregate`` copies its state in every step, so totals are taken in short blocks; the running
+    totals of whole blocks, found in the same way, say where each block ends.
+    """
+
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def scan(block: Column, before: Column) -> Column:
+        begin = F.struct(before.alias("at"), F.array().cast("array<long>").alias("totals"))
+        add = lambda s, n: F.struct((s["at"] + n).alias("at"), F.concat(s["totals"], F.array(s["at"] + n)).alias("totals"))
+        return F.aggregate(block, begin, add, lambda s: s["totals"])
+
+    def joined(blocks: Column) -> Column:
+        ends = _running_totals(F.transform(blocks, total), levels - 1)
+        return F.flatten(F.zip_with(blocks, ends, lambda block, end: scan(block, end - total(block))))
+
+    if not levels:
+        return scan(numbers, F.lit(0).cast("long"))
+    return _once(
+        numbers,
+        lambda all_: _once(
+            F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _BLOCK).cast("int")), lambda i: F.slice(all_, i * _BLOCK + 1, _BLOCK)),
+            joined,
+        ),
+    )

@@ -8,6 +8,7 @@ every vector that is already within the wanted similarity, so a dense group is f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,19 @@ import numpy as np
 _CHOSEN, _ADDED = 12, 24
 _TOP = 64
 _BLOCK = 1024
+#: One of so many queries is audited; beams don't get wider than the other number.
+_AUDITED, _WIDEST = 16, 512
+
+
+class Block(NamedTuple):
+    """Pairs of queries and vectors, and what the audit saw of a sample: how many pairs there are, how many
+    the graph found, and whether the block was compared exactly instead."""
+
+    query: np.ndarray
+    node: np.ndarray
+    wanted: int
+    found: int
+    exact: bool
 
 
 class Graph:
@@ -127,19 +141,36 @@ class Graph:
         ids, sims = self._descend(queries, len(self.layers) - 1)
         return self._walk(queries, self.layers[-1], ids, sims, beam, least=least)[2:]
 
-    def audited(self, queries: np.ndarray, least: float, beam: int = 32) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """As :meth:`within`, block by block, completed by an audit.
+    def audited(self, queries: np.ndarray, least: float, beam: int = 32) -> Iterator[Block]:
+        """As :meth:`within`, block by block, with beams as wide as an audit demands.
 
-        The audit compares every query of a block with all vectors and adds the pairs that no link
-        of the graph led to.  Yields where each block starts, and its pairs.
+        The audit compares every sixteenth query of a block with all vectors.  Each of them must
+        have found 99 % of its pairs, or the block is searched again with a beam twice as wide.  A
+        block that fails with the widest beam is compared exactly.
         """
         for start in range(0, len(queries), _BLOCK):
             block = queries[start : start + _BLOCK]
-            query, node = self.within(block, least, beam)
-            missed = block @ self.vectors.T >= least
-            missed[query, node] = False
-            more = np.nonzero(missed)
-            yield start, np.append(query, more[0]), np.append(node, more[1])
+            sample = np.arange(0, len(block), _AUDITED)
+            true = block[sample] @ self.vectors.T >= least
+            wanted = true.sum(axis=1)
+            width = beam
+            while True:
+                query, node = self.within(block, least, width)
+                audited = query % _AUDITED == 0
+                hit = np.zeros_like(true)
+                hit[query[audited] // _AUDITED, node[audited]] = True
+                found = (hit & true).sum(axis=1)
+                passed = bool((found >= 0.99 * wanted).all())
+                if passed or width >= _WIDEST:
+                    break
+                width *= 2
+            if passed:
+                # What the audit saw of the sampled queries is complete.
+                more = np.nonzero(true & ~hit)
+                query, node = np.append(query, sample[more[0]]), np.append(node, more[1])
+            else:
+                query, node = np.nonzero(block @ self.vectors.T >= least)
+            yield Block(query + start, node, int(wanted.sum()), int(found.sum()), not passed)
 
 
 def _spread(vectors: np.ndarray, ids: np.ndarray, sims: np.ndarray) -> np.ndarray:

@@ -135,24 +135,44 @@ def test_near_embeddings(spark):
     assert near_embeddings(df.limit(0)).count() == 0
 
 
-def test_graph_recall():
-    rng = np.random.default_rng(1)
-    vectors = rng.normal(size=(3000, 32))
-    vectors[1500:] = vectors[:1500] + rng.normal(size=(1500, 32)) * 0.1
-    vectors[:200] = vectors[0] + rng.normal(size=(200, 32)) * 0.08  # one dense group
-    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    found = sum(len(query) for _, query, _ in Graph.build(vectors).audited(vectors, 0.98))
-    assert found >= 0.99 * (vectors @ vectors.T >= 0.98).sum()
-
-
-def test_audit_finds_pairs_that_no_link_leads_to():
-    rng = np.random.default_rng(2)
-    vectors = rng.normal(size=(1000, 32))
-    vectors[:600] = vectors[0] + rng.normal(size=(600, 32)) * 0.05  # most pairs lie in one dense group
-    vectors[990:] = vectors[980:990] + rng.normal(size=(10, 32)) * 0.05
-    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+def test_near_embeddings_of_many_shards(spark):
+    # Made-up vectors: a third in one dense group, pairs among the others; graphs of several layers.
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 24))
+    vectors[:1000] = vectors[0] + rng.normal(size=(1000, 24)) * 0.1
+    vectors[2000:] = vectors[1000:2000] + rng.normal(size=(1000, 24)) * 0.12
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    rows = near_embeddings(df, shard_rows=1000).collect()
+    links = np.zeros(3000, int)
+    links[[r.vec_id for r in rows]] = [r.n_links for r in rows]
+    assert (links <= want).all() and links.sum() >= 0.999 * want.sum()
+    assert {r.recall for r in rows} == {rows[0].recall} and rows[0].recall >= 0.99
+
+
+def crowd(rng, size, dense):
+    """Unit vectors, ``dense`` of them in one group, and half of the others close to one each."""
+    vectors = rng.normal(size=(size, 32))
+    vectors[size // 2 :] = vectors[: size // 2] + rng.normal(size=(size // 2, 32)) * 0.1
+    vectors[:dense] = vectors[0] + rng.normal(size=(dense, 32)) * 0.08
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+
+def test_graph_finds_links_without_exact_comparison():
+    vectors = crowd(np.random.default_rng(1), 6000, 200)
+    blocks = list(Graph.build(vectors).audited(vectors, 0.98))
+    assert sum(len(b.query) for b in blocks) >= 0.99 * (vectors @ vectors.T >= 0.98).sum()
+    assert not any(b.exact for b in blocks)
+    assert all(b.found >= 0.99 * b.wanted for b in blocks)
+
+
+def test_audit_compares_exactly_what_no_link_leads_to():
+    vectors = crowd(np.random.default_rng(2), 1000, 300)
     graph = Graph.build(vectors)
     for links in graph.layers:
-        links[links >= 980] = -1
-    found = {(start + q, n) for start, query, node in graph.audited(vectors, 0.98) for q, n in zip(query.tolist(), node.tolist())}
+        links[links >= 700] = -1  # nothing leads to these any more
+    blocks = list(graph.audited(vectors, 0.98))
+    assert all(b.exact and b.found < b.wanted for b in blocks)
+    found = {pair for b in blocks for pair in zip(b.query.tolist(), b.node.tolist())}
     assert found >= set(zip(*(x.tolist() for x in np.nonzero(vectors @ vectors.T >= 0.98 + 1e-6))))

@@ -4,10 +4,10 @@ The graph links user ``u`` to article ``a`` with weight ``w`` = number of edit-l
 lines by ``u`` on ``a``.  Every iteration is a join of the edge table with the
 current vertex values followed by a grouped aggregate; hot vertices (a bot account
 with a large share of all edges) are handled by partial aggregation and by Spark's
-adaptive skew-join splitting.  Lineage is cut each iteration with a reliable
-``checkpoint()`` into the session's shared checkpoint directory, so a lost
-executor recomputes at most one iteration.  The driver loop only reads one number
-per iteration (how much changed).
+adaptive skew-join splitting.  Lineage is cut by tables written under the session's
+shared checkpoint directory, so a lost executor recomputes at most a few iterations;
+each loop keeps only its last states there.  The driver loop only reads one
+number per check (how much changed).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edittally.session import checkpoint_dir
+from edittally.session import Scratch
 
 
 def edge_weights(edits: DataFrame) -> DataFrame:
@@ -34,15 +34,15 @@ def hits(weights: DataFrame, tol: float = 1e-10, max_iterations: int = 500) -> t
     Euclidean norm, until the largest change of any hub score is below ``tol``.
     Returns ``(hubs(u, score), authorities(a, score))``; raises an error if the scores don't settle.
     """
-    checkpoint_dir(weights.sparkSession)
-    w = weights.checkpoint()
-    hubs = w.select("u").distinct().withColumn("score", F.lit(1.0)).checkpoint()
+    scratch = Scratch(weights.sparkSession, "hits")
+    w = scratch.save("weights", weights)
+    hubs = scratch.save("hubs-1", w.select("u").distinct().withColumn("score", F.lit(1.0)))
     auth = None
-    for _ in range(max_iterations):
+    for i in range(max_iterations):
         raw_a = w.join(hubs, "u").groupBy("a").agg(F.sum(F.col("w") * F.col("score")).alias("score"))
-        auth = _unit(raw_a).checkpoint()
+        auth = scratch.save("authorities", _unit(raw_a))
         raw_h = w.join(auth, "a").groupBy("u").agg(F.sum(F.col("w") * F.col("score")).alias("score"))
-        new_hubs = _unit(raw_h).checkpoint()
+        new_hubs = scratch.save(f"hubs-{i % 2}", _unit(raw_h))
         delta = (
             new_hubs.alias("n").join(hubs.alias("o"), "u").agg(F.max(F.abs(F.col("n.score") - F.col("o.score")))).first()[0]
         )
@@ -58,66 +58,47 @@ def _unit(vec: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 200, steps_per_check: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 200, steps_per_check: int = 3
 ) -> DataFrame:
     """PageRank of vertices on the undirected weighted graph ``src, dst, w``.
 
     A walker follows an edge with probability proportional to its weight, or with
-    probability ``1 - damping`` jumps to a uniformly random vertex.  Every vertex
-    has an edge, so no rank leaks.  Returns ``vertex, score`` summing to one.
-
-    ``steps_per_check`` iterations are chained in one plan, then checkpointed; the
-    loop stops when the L1 change over the last iteration is below ``tol``.
-
-    The graph is bipartite (``src`` and ``dst`` are the two sides), so the plain
-    walk has eigenvalue -1 and an error component along it decays only by
-    ``damping`` per step.  The fixed point puts total mass
-    ``(n_src + damping * n_dst) / (n * (1 + damping))`` on the ``src`` side; the
-    iteration starts from weighted degree scaled to exactly those side totals,
-    which has no component along that eigenvector.
+    probability ``1 - damping`` jumps to a uniformly random vertex.  The graph must be
+    bipartite: no vertex is both a ``src`` and a ``dst``.  Every vertex has an edge, so
+    no rank leaks.  Returns ``vertex, score`` summing to one.
+
+    The two sides take turns: ``src`` scores follow from those of ``dst``, which then
+    follow from the new ones.  An iteration thus shrinks the error by ``damping`` squared,
+    for the cost of updating every vertex once.  ``steps_per_check`` iterations are chained
+    in one plan, then written; the loop stops when the last of them changed the ``dst``
+    scores by less than ``tol`` in total.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst", "w").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
+    scratch = Scratch(edges.sparkSession, "pagerank")
+    edges = scratch.save("edges", edges.select("src", "dst", "w"))
+    sources, targets = (
+        scratch.save(f"{side}-weights", edges.groupBy(side).agg(F.sum("w").alias(f"{side}_out"))) for side in ("src", "dst")
     )
-    out_weight = both.groupBy("src").agg(F.sum("w").alias("out"))
-    links = both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    sides = edges.select(F.col("src").alias("vertex"), F.lit(True).alias("is_src")).unionByName(
-        edges.select(F.col("dst").alias("vertex"), F.lit(False).alias("is_src"))
-    ).distinct()
-    degrees = sides.join(out_weight.withColumnRenamed("src", "vertex"), "vertex").checkpoint()
-    stats = degrees.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("is_src"), 1)).alias("n_src"),
-        F.sum("out").alias("total"),
-    ).first()
-    n, n_src, total = stats.n, stats.n_src, stats.total
-    src_mass = (n_src + damping * (n - n_src)) / (n * (1 + damping))
-    side_mass = F.when(F.col("is_src"), F.lit(src_mass)).otherwise(F.lit(1.0 - src_mass))
-    # Each side's weighted degrees sum to the total edge weight.
-    ranks = degrees.select("vertex", (side_mass * F.col("out") / F.lit(total / 2.0)).alias("score"))
-    vertices = degrees.select("vertex")
-
-    def step(current: DataFrame) -> DataFrame:
-        flow = links.join(current, links.src == current.vertex).groupBy(F.col("dst").alias("vertex")).agg(
-            F.sum(F.col("p") * F.col("score")).alias("inflow")
-        )
-        return vertices.join(flow, "vertex", "left").select(
-            "vertex",
-            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
-        )
-
-    done = 0
-    while done < max_iterations:
+    links = edges.join(sources, "src").join(targets, "dst")
+    links = scratch.save("links", links.select("src", "dst", (F.col("w") / F.col("src_out")).alias("from_src"), (F.col("w") / F.col("dst_out")).alias("from_dst")))
+    n_src, n_dst = sources.count(), targets.count()
+    n = max(1, n_src + n_dst)
+
+    def passed_on(scores: DataFrame, side: str, other: str) -> DataFrame:
+        """The scores of the other side, from those of one side."""
+        flow = F.sum(F.col(f"from_{side}") * F.col("score"))
+        return links.join(scores, side).groupBy(other).agg((F.lit((1 - damping) / n) + F.lit(damping) * flow).alias("score"))
+
+    # Start from weighted degrees, scaled to what the whole side has in the end.
+    total = targets.agg(F.sum("dst_out")).first()[0] or 1.0
+    mass = (n_dst + damping * n_src) / (n * (1 + damping))
+    ranks = targets.select("dst", (F.col("dst_out") * F.lit(mass / total)).alias("score"))
+    for _ in range(0, max_iterations, steps_per_check):
         for _ in range(steps_per_check - 1):
-            ranks = step(ranks)
-        before = ranks.checkpoint()
-        ranks = step(before).checkpoint()
-        done += steps_per_check
-        delta = ranks.alias("n").join(before.alias("o"), "vertex").agg(
-            F.sum(F.abs(F.col("n.score") - F.col("o.score")))
-        ).first()[0]
+            ranks = passed_on(passed_on(ranks, "dst", "src"), "src", "dst")
+        before = scratch.save("before", ranks)
+        others = scratch.save("src-ranks", passed_on(before, "dst", "src"))
+        ranks = scratch.save("ranks", passed_on(others, "src", "dst"))
+        delta = ranks.join(before.withColumnRenamed("score", "old"), "dst").agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
         if delta is None or delta < tol:
-            return ranks
-    raise RuntimeError(f"ranks still change by {delta} after {done} iterations")
+            return others.withColumnRenamed("src", "vertex").union(ranks)
+    raise RuntimeError(f"ranks still change by {delta} after {max_iterations} iterations")

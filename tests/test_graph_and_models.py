@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edittally.operators.components import connected_components
-from edittally.operators.graph import hits
+from edittally.operators.graph import hits, pagerank
 from edittally.plans import edit_log_queries, graph_queries, model_queries
 
 
@@ -128,3 +128,7 @@ def test_scores_that_do_not_settle_raise(spark):
     weights = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 1.0), ("b", "y", 2.0)], "u string, a string, w double")
     with pytest.raises(RuntimeError, match="still change"):
         hits(weights, max_iterations=1)
+
+
+def test_pagerank_of_nothing(spark):
+    assert pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0

@@ -66,6 +66,27 @@ def sessions(edits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     ).drop("session")
 
 
+def peak_rates(edits: DataFrame, span_s: int = 3600) -> DataFrame:
+    """``user_id, peak_edits, peak_start``: the most edits of each user in any stretch of ``span_s`` seconds.
+
+    ``edits`` has ``user_id, edit_ts``; rows without either are left out.  A stretch starts at an edit
+    and ends just before ``span_s`` seconds later; of equally busy ones the earliest is given.
+
+    Time is cut into pieces of that length, and a stretch reaches into the next piece at most.  Every
+    edit therefore goes to its own piece and, as a follower only, to the one before: a busy account is
+    spread over many small windows instead of one.
+    """
+    span = span_s * 1_000_000
+    known = edits.where("user_id is not null and edit_ts is not null")
+    times = known.groupBy("user_id", F.unix_micros("edit_ts").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    own = F.col("at") - F.pmod(F.col("at"), F.lit(span))
+    pieces = times.select("user_id", "at", "n", F.explode(F.array(own, own - span)).alias("piece"))
+    ahead = Window.partitionBy("user_id", "piece").orderBy("at").rangeBetween(Window.currentRow, span - 1)
+    starts = pieces.withColumn("edits", F.sum("n").over(ahead)).where(F.col("at") < F.col("piece") + span)
+    best = starts.groupBy("user_id").agg(F.max(F.struct("edits", (-F.col("at")).alias("minus_at"))).alias("best"))
+    return best.select("user_id", F.col("best.edits").alias("peak_edits"), F.timestamp_micros(-F.col("best.minus_at")).alias("peak_start"))
+
+
 def weekly_active(edits: DataFrame) -> DataFrame:
     """``week_start, editors, edits`` for UTC weeks starting on Monday."""
     per_user = edits.groupBy(_week(F.col("epoch_s")).alias("week"), "user_id").agg(F.count(F.lit(1)).alias("n"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edittally.functions.time import weekday_name
@@ -43,6 +43,37 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return _pick(events, latest=False)
 
 
+def version_history(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How every edit stood at any moment, and the deliveries that contradict each other.
+
+    The first table has one row per version: ``edit_id, version``, the other columns as delivered,
+    ``valid_from`` and ``valid_to`` (null for the last).  A delivery that differs from the one before it
+    starts a version; nulls equal each other.  If an edit has different deliveries with one
+    ``ingest_ts``, their order is unknown, and all its rows go to the second table instead.
+
+    Deliveries written twice are collapsed before an edit's deliveries are brought together.
+    """
+    columns = [c for c in events.columns if c not in ("edit_id", "ingest_ts")]
+    state = F.struct(*columns)
+    moments = events.groupBy("edit_id", "ingest_ts").agg(F.min(state).alias("state"), F.max(state).alias("other"))
+    moments = moments.select("edit_id", "ingest_ts", "state", (~F.col("state").eqNullSafe(F.col("other"))).alias("unclear"))
+    edit = Window.partitionBy("edit_id")
+    by_time = edit.orderBy("ingest_ts")
+    marked = moments.select(
+        "*",
+        (~F.col("state").eqNullSafe(F.lag("state").over(by_time))).alias("changed"),
+        F.max("unclear").over(edit).alias("quarantined"),
+    )
+    versions = marked.where("changed and not quarantined").select(
+        "edit_id",
+        F.row_number().over(by_time).alias("version"),
+        "state.*",
+        F.col("ingest_ts").alias("valid_from"),
+        F.lead("ingest_ts").over(by_time).alias("valid_to"),
+    )
+    return versions, events.join(moments.where("unclear").select("edit_id").distinct(), "edit_id", "left_semi")
+
+
 def edit_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp, rounding toward minus infinity."""
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_SECOND))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edittally.functions.text import words
+from edittally.operators import spelling
 from edittally.operators import words as w
 from edittally.operators.ordering import order_by_count_desc, top_k_with_ties
 from edittally.sources.lines import read_table
@@ -62,6 +63,11 @@ def normalized_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.normalized_word_counts(corpus(spark, tables_dir))
 
 
+def misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, cnt, suggestion, suggestion_cnt``: rare words one character away from a much more frequent one."""
+    return spelling.misspellings(normalized_word_counts(spark, tables_dir))
+
+
 def corpus_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, lines, blank_lines, words, bytes`` per corpus file."""
     return w.file_stats(corpus(spark, tables_dir))

@@ -8,11 +8,14 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edittally.functions.time import epoch_day, utc_hour, weekday_name
 from edittally.operators import activity
+from edittally.operators.archive import archive_catalogue
 from edittally.operators.counts import (
     article_edit_counts,
     count_by,
@@ -24,6 +27,7 @@ from edittally.operators.counts import (
 )
 from edittally.operators.editlog import arrival_date, clean_edits, keep_timestamped, line_status, parse_edit_log, timestamped
 from edittally.operators.ordering import count_histogram, order_by_count_desc, order_by_key, rank_all, top_k_with_ties
+from edittally.operators.pseudonyms import pseudonymise
 from edittally.operators.recommend import recommend_articles
 from edittally.plans.incremental import incremental_user_counts
 from edittally.session import scratch_path
@@ -266,6 +270,22 @@ def article_edit_wars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.edit_wars(read_table(spark, tables_dir, "article_history"))
 
 
+# -- passing the log on -------------------------------------------------------
+
+
+def edit_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, archive_name, start_byte, bytes, lines``: each source file's place in its monthly archive."""
+    return archive_catalogue(edit_lines(spark, tables_dir))
+
+
+def pseudonymous_edit_log(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """``file_name, byte_offset, line`` with a pseudonym for every user.
+
+    Without a ``secret`` a new random one is used once, so nobody can link the copy to another.
+    """
+    return pseudonymise(edit_lines(spark, tables_dir).select("file_name", "byte_offset", "line"), secret or secrets.token_bytes(32))
+
+
 # -- line quality -------------------------------------------------------------
 
 

@@ -189,3 +189,12 @@ WITH turns AS (
   FROM article_history WHERE weight = -1 AND user_id IS NOT NULL AND edit_ts IS NOT NULL)
 SELECT edit_date, article_id, count(*) AS reverts, count(DISTINCT user_id) AS users, count_if(switch) AS switches
 FROM turns GROUP BY 1, 2 HAVING count_if(switch) >= 2"""
+
+EDIT_LOG_ARCHIVE_SQL = """
+WITH files AS (
+  SELECT file_name, left(file_name, 13) || '.log' AS archive_name,
+         CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes, count(*) AS lines
+  FROM edit_log GROUP BY file_name)
+SELECT file_name, archive_name,
+       CAST(sum(bytes) OVER (PARTITION BY archive_name ORDER BY file_name) - bytes AS BIGINT) AS start_byte, bytes, lines
+FROM files"""

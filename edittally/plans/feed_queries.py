@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edittally.operators import feed
+from edittally.operators.activity import peak_rates
 from edittally.operators.counts import count_by
 from edittally.operators.words import word_counts
 from edittally.plans.incremental import incremental_edit_table
@@ -42,6 +43,16 @@ def dedup_edit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current(spark, tables_dir)
 
 
+def edit_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``edit_id, version``, the edit as delivered, ``valid_from, valid_to``: how every edit stood at any moment."""
+    return feed.version_history(events(spark, tables_dir))[0]
+
+
+def editor_peak_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, peak_edits, peak_start``: the busiest 60 minutes of every editor."""
+    return peak_rates(current(spark, tables_dir, ["user_id", "edit_ts"]))
+
+
 def event_user_edit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``user_id, edits, net_weight`` over current edits; anonymous edits as one row."""
     return feed.per_user(current(spark, tables_dir, ["user_id", "weight"]))

@@ -66,3 +66,23 @@ FROM (SELECT unnest(regexp_extract_all(comment, '[^ \t\n\r\f]+')) AS word FROM c
 GROUP BY word"""
 
 EDIT_COUNTS_BY_ORIGIN_SQL = "SELECT origin, count(*) AS cnt FROM edit_events GROUP BY origin"
+
+EDIT_VERSION_HISTORY_SQL = """
+WITH deliveries AS (SELECT DISTINCT * FROM edit_events),
+clear AS (
+  SELECT *, row(user_id, article_id, weight, edit_ts, origin, comment, tags) AS state FROM deliveries
+  WHERE edit_id NOT IN (SELECT edit_id FROM deliveries GROUP BY edit_id, ingest_ts HAVING count(*) > 1)),
+changes AS (
+  SELECT * FROM clear
+  WINDOW w AS (PARTITION BY edit_id ORDER BY ingest_ts)
+  QUALIFY row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w)
+SELECT edit_id, CAST(row_number() OVER w AS INTEGER) AS version, user_id, article_id, weight, edit_ts, origin, comment, tags,
+       ingest_ts AS valid_from, lead(ingest_ts) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY edit_id ORDER BY ingest_ts)"""
+
+EDITOR_PEAK_RATES_SQL = CURRENT_CTE + """
+SELECT user_id, edits AS peak_edits, edit_ts AS peak_start FROM (
+  SELECT user_id, edit_ts, count(*) OVER (
+           PARTITION BY user_id ORDER BY epoch_us(edit_ts) RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS edits
+  FROM cur WHERE user_id IS NOT NULL AND edit_ts IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY edits DESC, edit_ts) = 1"""

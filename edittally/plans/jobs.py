@@ -28,7 +28,7 @@ from edittally.functions.numbers import INT32_MAX, INT32_MIN
 from edittally.operators.counts import weekday_key
 from edittally.operators.editlog import clean_edits, line_status, parse_edit_log
 from edittally.operators.words import search_index, tokenize
-from edittally.session import file_system, get_session
+from edittally.session import get_session, refuse_existing
 from edittally.sources.lines import read_lines, read_lines_with_offsets
 from edittally.sources.tally import parse_count_lines, tally_status
 from edittally.sources.tsv import write_tsv
@@ -212,8 +212,8 @@ def run_job(
     spec = JOBS[job]
     # Fail before any work when the output exists, as the write itself would.
     q_path = quarantine_path or output_path.rstrip("/") + "-quarantine"
-    _refuse_existing(spark, output_path)
-    _refuse_existing(spark, q_path)
+    refuse_existing(spark, output_path)
+    refuse_existing(spark, q_path)
     # Only the lines set aside need their places, so the count itself reads plain lines.
     counts = spec.build(load_lines(spark, input_path, input_format, places=spec.places)).counts
     quarantine = spec.build(load_lines(spark, input_path, input_format)).quarantine
@@ -232,12 +232,6 @@ def run_job(
     quarantine.write.mode("errorifexists").parquet(q_path)
 
 
-def _refuse_existing(spark: SparkSession, path: str) -> None:
-    fs, location = file_system(spark, path)
-    if fs.exists(location):
-        raise FileExistsError(f"output location already exists: {path}")
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m edittally.plans.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS), help="; ".join(f"{k}: {v.help}" for k, v in sorted(JOBS.items())))

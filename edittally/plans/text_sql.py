@@ -97,3 +97,14 @@ SELECT file_name, byte_offset, line,
             WHEN regexp_full_match(rest, '[+-]?[0-9]+') THEN 'out_of_range'
             ELSE 'bad_number' END AS reason
 FROM v WHERE cnt IS NULL"""
+
+MISSPELLINGS_SQL = f"""
+WITH counts AS ({NORMALIZED_WORD_COUNTS_SQL}),
+cuts AS (SELECT word, cnt, unnest(range(0, length(word) + 1)) AS place FROM counts),
+parts AS (
+  SELECT word, cnt, substr(word, 1, place) AS l, substr(word, place + 1) AS r FROM cuts
+  UNION SELECT word, cnt, substr(word, 1, place), substr(word, place + 2) FROM cuts)
+SELECT a.word, a.cnt, b.word AS suggestion, b.cnt AS suggestion_cnt
+FROM parts a JOIN parts b ON a.l = b.l AND a.r = b.r
+WHERE length(a.word) >= 4 AND b.cnt >= 10 * a.cnt
+QUALIFY row_number() OVER (PARTITION BY a.word ORDER BY b.cnt DESC, b.word) = 1"""

@@ -90,6 +90,13 @@ def file_system(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists, before any work is done for it."""
+    fs, location = file_system(spark, path)
+    if fs.exists(location):
+        raise FileExistsError(f"output location already exists: {path}")
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete ``path``, which the caller made itself in this run."""
     fs, location = file_system(spark, path)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edittally.session import delete_path, file_system
+from edittally.session import delete_path, file_system, refuse_existing
 
 _UNWRITABLE = r"[\t\n\r]"
 
@@ -52,9 +52,7 @@ def write_tsv(
     ``single_file`` joins the part files, in that order, into one.  The write fails if
     ``path`` already exists, leaving it untouched.
     """
-    fs, location = file_system(df.sparkSession, path)
-    if fs.exists(location):
-        raise FileExistsError(f"output location already exists: {path}")
+    refuse_existing(df.sparkSession, path)
     rows = df.orderBy(*order_by) if order_by else df
     writer = tsv_lines(rows, columns).write.mode("errorifexists")
     if compression:
@@ -64,12 +62,16 @@ def write_tsv(
         return
     parts = f"{path.rstrip('/')}/_parts"  # hidden from readers until the one file is complete
     writer.text(parts)
-    _join_files(df.sparkSession, parts, path)
+    join_files(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000")
     delete_path(df.sparkSession, parts)
+    fs, done = file_system(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS")
+    fs.create(done, False).close()
 
 
-def _join_files(spark: SparkSession, parts: str, path: str) -> None:
-    """Put the part files of ``parts``, in name order, one after another into a single file in ``path``.
+def join_files(spark: SparkSession, parts: str, target: str, keep_suffix: bool = True) -> None:
+    """Put the part files of ``parts``, in name order, one after another into the single file ``target``.
+
+    With ``keep_suffix`` the file's name ends like those of its parts.
 
     Nothing is sorted or parsed again.  File systems that can join files, such as HDFS, do it without
     moving data; elsewhere the bytes are copied through a small buffer.  Compressed parts join too.
@@ -78,8 +80,7 @@ def _join_files(spark: SparkSession, parts: str, path: str) -> None:
     fs, folder = file_system(spark, parts)
     files = sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
     first = files[0].getName() if files else "part-00000.txt"
-    name = "part-00000" + first[first.index(".") :]
-    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
+    location = jvm.org.apache.hadoop.fs.Path(target + (first[first.index(".") :] if keep_suffix else ""))
     hidden = jvm.org.apache.hadoop.fs.Path(f"{parts}/_joined")
     out = fs.create(hidden, False)
     try:
@@ -95,5 +96,5 @@ def _join_files(spark: SparkSession, parts: str, path: str) -> None:
         for i, file in enumerate(files):
             sources[i] = file
         fs.concat(hidden, sources)
-    fs.rename(hidden, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS"), False).close()
+    fs.mkdirs(location.getParent())
+    fs.rename(hidden, location)

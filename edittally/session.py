@@ -108,7 +108,8 @@ class Scratch:
 
     A saved table cuts the lineage, survives the loss of any executor and is stored once.
     Saving another table under the same name deletes the earlier one, so a loop keeps one
-    version of its state however long it runs.
+    version of its state however long it runs.  Spark deletes shuffle files of finished steps only
+    when the driver's JVM collects their plans as garbage, so replacing a table also asks for that.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -130,3 +131,4 @@ class Scratch:
         """Delete the table called ``name``, if there is one; nothing may read it any more."""
         if name in self._paths:
             delete_path(self._spark, self._paths.pop(name))
+            self._spark.sparkContext._jvm.System.gc()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edittally.operators import activity
-from edittally.operators.recommend import recommend_articles
+from edittally.operators.recommend import _similar_articles, recommend_articles
 from edittally.operators.words import keywords, search_index
 from edittally.plans.jobs import run_job
 
@@ -121,3 +121,19 @@ def test_recommendations_beat_popularity_on_held_out_edits(spark, edits):
 
 def test_recommendations_of_nothing(spark):
     assert recommend_articles(spark.createDataFrame([], "user_id string, article_id string")).count() == 0
+
+
+def test_similar_articles_are_counted_without_joining_users(spark):
+    lists = {"u": "abc", "v": "ab", "w": "bd", "x": "d"}
+    editors = {a: sum(a in articles for articles in lists.values()) for a in "abcd"}
+    rows = [(user, ord(a), editors[a]) for user, articles in lists.items() for a in articles]
+    similar = _similar_articles(spark.createDataFrame(rows, "user_id string, article long, editors int"), 1, 2)
+    assert "Join" not in similar._jdf.queryExecution().executedPlan().toString()
+    got = {chr(r.article): [(chr(n.other), n.both, n.others) for n in r.near] for r in similar.collect()}
+    assert got == {"a": [("b", 2, 3)], "b": [("a", 2, 2)], "c": [("a", 1, 2)], "d": [("b", 1, 3)]}
+
+
+def test_articles_outside_the_sample_are_not_recommended(spark):
+    rows = [("busy", a) for a in "abcdefgh"] + [(f"u{i}", a) for i in range(4) for a in "abcdefghij"]
+    got = recommend_articles(spark.createDataFrame(rows, "user_id string, article_id string"), k=2, most_articles=3).collect()
+    assert {r.article_id for r in got if r.user_id == "busy"} <= {"i", "j"}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from edittally.functions.time import WEEKDAY_NAMES, epoch_day, utc_hour, weekday_of_day
 from edittally.operators.editlog import arrival_date, timestamped
 from edittally.plans.edit_log_queries import edits
+from edittally.session import Scratch
 
 FORECAST_DAYS = 28
 
@@ -75,22 +76,19 @@ def daily_edit_forecast(spark: SparkSession, tables_dir: str, horizon: int = FOR
 def activity_profiles(edit_rows: DataFrame) -> DataFrame:
     """``user_id, edits, profile``: each user's share of edits in each of the 168 weekday-hours.
 
-    The profile is a fixed-length array (slot = weekday * 24 + hour, Sunday first),
-    built by a pivot over the known 168 slots, so no per-user list is collected.
+    The profile is a fixed-length array (slot = weekday * 24 + hour, Sunday first).  Edits are counted
+    per slot first, so a user has at most 168 entries to bring together, and most users few.
     """
     t = timestamped(edit_rows)
-    slot = (F.pmod(epoch_day(F.col("epoch_s")) + F.lit(4), F.lit(7)) * 24 + utc_hour(F.col("epoch_s"))).alias("slot")
+    slot = (F.pmod(epoch_day(F.col("epoch_s")) + F.lit(4), F.lit(7)) * 24 + utc_hour(F.col("epoch_s"))).cast("int").alias("slot")
     per_slot = t.groupBy("user_id", slot).agg(F.count(F.lit(1)).alias("n"))
-    wide = per_slot.groupBy("user_id").pivot("slot", list(range(168))).agg(F.first("n"))
-    cells = F.array(*[F.coalesce(F.col(str(i)), F.lit(0)).cast("double") for i in range(168)])
-    counted = wide.select("user_id", cells.alias("cells")).withColumn(
-        "total", F.aggregate("cells", F.lit(0.0), lambda acc, x: acc + x)
+    used = per_slot.groupBy("user_id").agg(
+        F.sum("n").alias("edits"), F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("used")
     )
-    return counted.select(
-        "user_id",
-        F.col("total").cast("bigint").alias("edits"),
-        F.transform("cells", lambda x: x / F.col("total")).alias("profile"),
+    share = F.transform(
+        F.sequence(F.lit(0), F.lit(167)), lambda i: F.coalesce(F.try_element_at("used", i), F.lit(0)) / F.col("edits")
     )
+    return used.select("user_id", "edits", share.alias("profile"))
 
 
 def editor_activity_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
@@ -100,7 +98,10 @@ def editor_activity_clusters(spark: SparkSession, tables_dir: str, k: int = 4, s
     ``peak_weekday`` and ``peak_hour`` describe the busiest slot of the user's
     cluster centre.
     """
-    profiles = activity_profiles(edits(spark, tables_dir)).withColumn("features", array_to_vector("profile"))
+    dense = activity_profiles(edits(spark, tables_dir)).select("user_id", "edits", array_to_vector("profile").alias("dense"))
+    # The assembler stores a vector of mostly zeros as its other entries only.
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+    profiles = Scratch(spark, "activity-profiles").save("profiles", sparse)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     centres = spark.createDataFrame(
         [(i, int(max(range(168), key=lambda j: c[j]))) for i, c in enumerate(model.clusterCenters())],

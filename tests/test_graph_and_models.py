@@ -117,6 +117,16 @@ def test_clusters_cover_every_timestamped_user(spark, data_root):
     assert got.where((F.col("peak_hour") < 0) | (F.col("peak_hour") > 23)).count() == 0
 
 
+def test_profiles_are_built_from_used_hours_only(spark):
+    # Thursday 00:00 twice and Friday 01:00 once, UTC.
+    rows = [("u", "a", 0, 4), ("u", "b", 60, 4), ("u", "a", 90_000, 4), ("v", "a", 0, 3)]
+    profiles = model_queries.activity_profiles(spark.createDataFrame(rows, "user_id string, article_id string, epoch_s long, n_fields int"))
+    assert "pivotfirst" not in profiles._jdf.queryExecution().executedPlan().toString()
+    (row,) = profiles.collect()
+    assert (row.user_id, row.edits, len(row.profile)) == ("u", 3, 168)
+    assert {i: x for i, x in enumerate(row.profile) if x} == {4 * 24: 2 / 3, 5 * 24 + 1: 1 / 3}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(999).selectExpr("(id * 7919) % 1000 AS a", "((id + 1) * 7919) % 1000 AS b").selectExpr("a AS src", "b AS dst")
     rows = connected_components(edges).collect()

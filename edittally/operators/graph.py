@@ -1,22 +1,28 @@
 """Iterative algorithms on the user-article edit graph, as Spark joins and aggregations.
 
 The graph links user ``u`` to article ``a`` with weight ``w`` = number of edit-log
-lines by ``u`` on ``a``.  Every iteration is a join of the edge table with the
-current vertex values followed by a grouped aggregate; hot vertices (a bot account
-with a large share of all edges) are handled by partial aggregation and by Spark's
-adaptive skew-join splitting.  Lineage is cut by tables written under the session's
-shared checkpoint directory, so a lost executor recomputes at most a few iterations;
-each loop keeps only its last states there.  The driver loop only reads one
-number per check (how much changed).
+lines by ``u`` on ``a``.  The links are laid out once by each of their ends, with numbers
+for the vertices.  A step joins them with the scores of that end, where they lie, and
+only moves what each task has for the other end; a hot vertex (a bot account with a large share
+of all edges) gets one sum per task.  Scores are written under the session's shared checkpoint
+directory after every step, and each loop keeps only its last ones there.  The driver
+loop only reads one number per check (how much changed).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edittally.session import Scratch
 
+#: Links per task of a layout.
+LINKS_PER_TASK = 500_000
+
 
 def edge_weights(edits: DataFrame) -> DataFrame:
     """``u, a, w``: lines per (user, article) over lines with at least two fields."""
@@ -36,19 +42,19 @@ def hits(weights: DataFrame, tol: float = 1e-10, max_iterations: int = 500) -> t
     """
     scratch = Scratch(weights.sparkSession, "hits")
     w = scratch.save("weights", weights)
-    hubs = scratch.save("hubs-1", w.select("u").distinct().withColumn("score", F.lit(1.0)))
-    auth = None
-    for i in range(max_iterations):
-        raw_a = w.join(hubs, "u").groupBy("a").agg(F.sum(F.col("w") * F.col("score")).alias("score"))
-        auth = scratch.save("authorities", _unit(raw_a))
-        raw_h = w.join(auth, "a").groupBy("u").agg(F.sum(F.col("w") * F.col("score")).alias("score"))
-        new_hubs = scratch.save(f"hubs-{i % 2}", _unit(raw_h))
-        delta = (
-            new_hubs.alias("n").join(hubs.alias("o"), "u").agg(F.max(F.abs(F.col("n.score") - F.col("o.score")))).first()[0]
-        )
-        hubs = new_hubs
-        if delta is None or delta < tol:
-            return hubs, auth
+    users, articles = (_numbered(scratch, w.select(end).distinct(), end) for end in ("u", "a"))
+    links = scratch.save("links", w.join(users, "u").join(articles, "a").select("u_n", "a_n", "w"))
+    flow = F.sum(F.col("w") * F.col("score")).alias("score")
+    with _laid_out(links, "u_n", "a_n") as (by_user, by_article):
+        hubs = users.select("u_n", F.lit(1.0).alias("score"))
+        for i in range(max_iterations):
+            auth = _unit(scratch.save("authorities", by_user.join(hubs, "u_n").groupBy("a_n").agg(flow)))
+            new_hubs = _unit(scratch.save(f"hubs-{i % 2}", by_article.join(auth, "a_n").groupBy("u_n").agg(flow)))
+            change = F.abs(F.col("n.score") - F.col("o.score"))
+            delta = new_hubs.alias("n").join(hubs.alias("o"), "u_n").agg(F.max(change)).first()[0]
+            hubs = new_hubs
+            if delta is None or delta < tol:
+                return users.join(hubs, "u_n").select("u", "score"), articles.join(auth, "a_n").select("a", "score")
     raise RuntimeError(f"hub scores still change by {delta} after {max_iterations} iterations")
 
 
@@ -57,6 +63,23 @@ def _unit(vec: DataFrame) -> DataFrame:
     return vec.withColumn("score", F.col("score") / norm.scalar())
 
 
+def _numbered(scratch: Scratch, vertices: DataFrame, end: str) -> DataFrame:
+    """The distinct ``vertices`` with a number for each, as ``<end>_n``."""
+    return scratch.save(end, vertices.withColumn(f"{end}_n", F.monotonically_increasing_id()))
+
+
+@contextmanager
+def _laid_out(links: DataFrame, *ends: str) -> Iterator[list[DataFrame]]:
+    """The links once by each of their ends, kept on the executors' disks meanwhile."""
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    layouts = [links.repartition(tasks, end).sortWithinPartitions(end).persist(StorageLevel.DISK_ONLY) for end in ends]
+    try:
+        yield layouts
+    finally:
+        for layout in layouts:
+            layout.unpersist()
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 200, steps_per_check: int = 3
 ) -> DataFrame:

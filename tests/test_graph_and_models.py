@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edittally.operators.components import connected_components
-from edittally.operators.graph import hits, pagerank
+from edittally.operators.graph import _laid_out, hits, pagerank
 from edittally.plans import edit_log_queries, graph_queries, model_queries
 
 
@@ -142,3 +142,14 @@ def test_scores_that_do_not_settle_raise(spark):
 
 def test_pagerank_of_nothing(spark):
     assert pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
+
+
+def test_links_stay_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr("edittally.operators.graph.LINKS_PER_TASK", 5)
+    links = spark.range(50).selectExpr("id % 7 AS u_n", "id AS a_n", "1.0D AS w")
+    with _laid_out(links, "u_n", "a_n") as layouts:
+        for layout, end in zip(layouts, ("u_n", "a_n")):
+            scores = spark.range(50).selectExpr(f"id AS {end}", "id * 1.0D AS score").hint("merge")
+            assert layout.count() == 50
+            plan = layout.join(scores, end)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("ENSURE_REQUIREMENTS") <= 1, plan

@@ -81,7 +81,7 @@ def _laid_out(links: DataFrame, *ends: str) -> Iterator[list[DataFrame]]:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 200, steps_per_check: int = 3
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 200
 ) -> DataFrame:
     """PageRank of vertices on the undirected weighted graph ``src, dst, w``.
 
@@ -91,37 +91,48 @@ def pagerank(
     no rank leaks.  Returns ``vertex, score`` summing to one.
 
     The two sides take turns: ``src`` scores follow from those of ``dst``, which then
-    follow from the new ones.  An iteration thus shrinks the error by ``damping`` squared,
-    for the cost of updating every vertex once.  ``steps_per_check`` iterations are chained
-    in one plan, then written; the loop stops when the last of them changed the ``dst``
-    scores by less than ``tol`` in total.
+    follow from the new ones.  That alone would shrink the error by ``damping`` squared.  As both
+    ways use the same weights, each step can also go on in the direction of the last one (Chebyshev's
+    iteration), which shrinks it much faster for the same cost.  The loop stops when a step
+    changed the ``dst`` scores by less than ``tol`` in total.
     """
     scratch = Scratch(edges.sparkSession, "pagerank")
     edges = scratch.save("edges", edges.select("src", "dst", "w"))
     sources, targets = (
-        scratch.save(f"{side}-weights", edges.groupBy(side).agg(F.sum("w").alias(f"{side}_out"))) for side in ("src", "dst")
+        _numbered(scratch, edges.groupBy(end).agg(F.sum("w").alias(f"{end}_out")), end) for end in ("src", "dst")
     )
     links = edges.join(sources, "src").join(targets, "dst")
-    links = scratch.save("links", links.select("src", "dst", (F.col("w") / F.col("src_out")).alias("from_src"), (F.col("w") / F.col("dst_out")).alias("from_dst")))
+    shares = [(F.col("w") / F.col(f"{end}_out")).alias(f"from_{end}") for end in ("src", "dst")]
+    links = scratch.save("links", links.select("src_n", "dst_n", *shares))
     n_src, n_dst = sources.count(), targets.count()
     n = max(1, n_src + n_dst)
 
-    def passed_on(scores: DataFrame, side: str, other: str) -> DataFrame:
-        """The scores of the other side, from those of one side."""
-        flow = F.sum(F.col(f"from_{side}") * F.col("score"))
-        return links.join(scores, side).groupBy(other).agg((F.lit((1 - damping) / n) + F.lit(damping) * flow).alias("score"))
-
     # Start from weighted degrees, scaled to what the whole side has in the end.
     total = targets.agg(F.sum("dst_out")).first()[0] or 1.0
     mass = (n_dst + damping * n_src) / (n * (1 + damping))
-    ranks = targets.select("dst", (F.col("dst_out") * F.lit(mass / total)).alias("score"))
-    for _ in range(0, max_iterations, steps_per_check):
-        for _ in range(steps_per_check - 1):
-            ranks = passed_on(passed_on(ranks, "dst", "src"), "src", "dst")
-        before = scratch.save("before", ranks)
-        others = scratch.save("src-ranks", passed_on(before, "dst", "src"))
-        ranks = scratch.save("ranks", passed_on(others, "src", "dst"))
-        delta = ranks.join(before.withColumnRenamed("score", "old"), "dst").agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        if delta is None or delta < tol:
-            return others.withColumnRenamed("src", "vertex").union(ranks)
+    start = F.col("dst_out") * F.lit(mass / total)
+    ranks = targets.select("dst_n", start.alias("score"), start.alias("before"))
+    # The error's factors in a plain step lie between 0 and damping squared.
+    top = damping**2
+    stride, radius, weight = 2 / (2 - top), top / (2 - top), 1.0
+    with _laid_out(links, "src_n", "dst_n") as (by_src, by_dst):
+
+        def passed_on(links: DataFrame, scores: DataFrame, end: str, other: str) -> DataFrame:
+            """The scores of the other end, from those of one end."""
+            flow = F.sum(F.col(f"from_{end}") * F.col("score"))
+            scores = links.join(scores.select(f"{end}_n", "score"), f"{end}_n")
+            return scores.groupBy(f"{other}_n").agg((F.lit((1 - damping) / n) + F.lit(damping) * flow).alias("score"))
+
+        for i in range(max_iterations):
+            plain = passed_on(by_src, passed_on(by_dst, ranks, "dst", "src"), "src", "dst").withColumnRenamed("score", "plain")
+            ahead = F.col("score") + stride * (F.col("plain") - F.col("score"))
+            score = F.col("before") + weight * (ahead - F.col("before"))
+            ranks = scratch.save("ranks", ranks.join(plain, "dst_n").select("dst_n", score.alias("score"), F.col("score").alias("before")))
+            weight = 1 / (1 - radius**2 * (weight / 4 if i else 1 / 2))
+            delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+            if delta is None or delta < tol:
+                others = scratch.save("src-ranks", passed_on(by_dst, ranks, "dst", "src"))
+                ranks = scratch.save("ranks", passed_on(by_src, others, "src", "dst"))
+                named = [table.join(scores, f"{end}_n").select(F.col(end).alias("vertex"), "score") for table, scores, end in ((sources, others, "src"), (targets, ranks, "dst"))]
+                return named[0].union(named[1])
     raise RuntimeError(f"ranks still change by {delta} after {max_iterations} iterations")

@@ -153,3 +153,9 @@ def test_links_stay_where_they_lie(spark, monkeypatch):
             assert layout.count() == 50
             plan = layout.join(scores, end)._jdf.queryExecution().executedPlan().toString()
             assert plan.count("ENSURE_REQUIREMENTS") <= 1, plan
+
+
+def test_pagerank_of_a_chain_settles_in_few_steps(spark):
+    # Users and articles in turn along one path: scores have far to go.
+    edges = spark.range(60).selectExpr("concat('u', (id + 1) div 2) AS src", "concat('a', id div 2) AS dst", "1.0D + id % 3 AS w")
+    assert pagerank(edges, max_iterations=21).agg(F.sum("score")).first()[0] == pytest.approx(1.0, abs=1e-9)

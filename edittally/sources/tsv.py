@@ -52,7 +52,8 @@ def write_tsv(
     ``single_file`` joins the part files, in that order, into one.  The write fails if
     ``path`` already exists, leaving it untouched.
     """
-    refuse_existing(df.sparkSession, path)
+    if single_file:  # elsewhere Spark's writer refuses
+        refuse_existing(df.sparkSession, path)
     rows = df.orderBy(*order_by) if order_by else df
     writer = tsv_lines(rows, columns).write.mode("errorifexists")
     if compression:

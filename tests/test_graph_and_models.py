@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from edittally.operators import components
 from edittally.operators.components import connected_components
 from edittally.operators.graph import _laid_out, hits, pagerank
 from edittally.plans import edit_log_queries, graph_queries, model_queries
@@ -159,3 +160,18 @@ def test_pagerank_of_a_chain_settles_in_few_steps(spark):
     # Users and articles in turn along one path: scores have far to go.
     edges = spark.range(60).selectExpr("concat('u', (id + 1) div 2) AS src", "concat('a', id div 2) AS dst", "1.0D + id % 3 AS w")
     assert pagerank(edges, max_iterations=21).agg(F.sum("score")).first()[0] == pytest.approx(1.0, abs=1e-9)
+
+
+def test_components_of_names_are_found_by_number(spark, monkeypatch):
+    kinds = []
+    settled = components._settled
+
+    def seen(scratch, links):
+        kinds.append({f.dataType.simpleString() for f in links.schema})
+        return settled(scratch, links)
+
+    monkeypatch.setattr(components, "_settled", seen)
+    edges = spark.createDataFrame([("z", "é"), ("10", "9"), ("9", "B"), ("b", "b"), (None, "c"), ("é", "z")], "src string, dst string")
+    got = {(r.vertex, r.component) for r in connected_components(edges).collect()}
+    assert got == {("z", "z"), ("é", "z"), ("10", "10"), ("9", "10"), ("B", "10"), ("b", "b")}
+    assert kinds and all(kind == {"bigint"} for kind in kinds)

@@ -123,10 +123,14 @@ def search_index(df: DataFrame, col: str = "line") -> DataFrame:
     """``word, file_name, cnt, offsets``: where every word stands.
 
     One row per word and file: its occurrences, and the ``byte_offset`` of each line that holds it,
-    once and in order.  Counted per line first, so a word repeated in a line is one entry.
+    once and in order.
+
+    Hardly any word repeats within a line, so grouping before the shuffle would only fill the memory
+    of the tasks that read the lines.  The words are dealt out first and grouped where they arrive.
     """
-    lines = tokenize(df, col, keep=["file_name", "byte_offset"]).groupBy("word", "file_name", "byte_offset").agg(F.count(F.lit(1)).alias("n"))
-    entries = lines.groupBy("word", "file_name").agg(F.sum("n").alias("cnt"), F.array_sort(F.collect_list("byte_offset")).alias("offsets"))
+    found = tokenize(df, col, keep=["file_name", "byte_offset"]).repartition("word", "file_name")
+    offsets = F.array_sort(F.collect_set("byte_offset"))
+    entries = found.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("cnt"), offsets.alias("offsets"))
     return entries.select("word", "file_name", "cnt", "offsets")
 
 

@@ -137,3 +137,10 @@ def test_articles_outside_the_sample_are_not_recommended(spark):
     rows = [("busy", a) for a in "abcdefgh"] + [(f"u{i}", a) for i in range(4) for a in "abcdefghij"]
     got = recommend_articles(spark.createDataFrame(rows, "user_id string, article_id string"), k=2, most_articles=3).collect()
     assert {r.article_id for r in got if r.user_id == "busy"} <= {"i", "j"}
+
+
+def test_search_index_counts_nothing_before_the_words_are_dealt_out(spark):
+    lines = spark.range(3).select(F.lit("a.txt").alias("file_name"), F.col("id").alias("byte_offset"), F.lit("x y x").alias("line"))
+    plan = search_index(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan
+    assert "Aggregate" not in plan.split("Exchange")[-1]

@@ -144,3 +144,12 @@ def test_changes_merge_and_replay(spark, scratch, monkeypatch):
     stored = sorted(name for name in os.listdir(store) if "=" in name)
     assert [name for name in stored if name.startswith("v=")] == ["v=000000000002", "v=000000000005"]
     assert [int(name[8:]) for name in stored if name.startswith("changes=")] == [3, 4, 5, 6, 7]
+
+
+def test_stored_changes_hold_nothing_but_the_changed_rows(spark, scratch):
+    store = f"{scratch}/counts"
+    write = tables.write_changes(store)
+    for batch_id, count in enumerate((5, 7)):
+        write(spark.createDataFrame([("a", count)], "word string, cnt long"), batch_id)
+    assert spark.read.parquet(tables.version_path(store, 1, "changes")).columns == ["word", "cnt"]
+    assert latest_version(spark, store).collect() == [("a", 7)]

@@ -10,7 +10,8 @@ Documents that share a table key are candidates, and every link is confirmed on
 sets.  Only the connected groups are asked for, so not every pair of a large group is compared:
 
 * documents with equal sets form one class, and only classes are compared;
-* in each bucket the members are first compared with a leader, twice with different leaders;
+* every bucket has a leader, and a class is first compared with the one leader that it shares most buckets
+  with; this is done twice, with different leaders;
 * buckets that still hold several groups are gathered around their largest group.  Whatever lies
   outside it is compared with everything there: small gatherings as pairs of rows, large ones in
   blocks, each of which is one task's work and returns links between groups only.
@@ -92,56 +93,60 @@ def near_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         ),
     )
     full = signatures.where("n_shingles > 0")
-    bands = full.groupBy("class").agg(F.first("bands").alias("bands")).select("class", F.explode("bands").alias("band"))
-    met = bands.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("band")
-    held = bands.join(met, "band").groupBy("class").agg(F.array_sort(F.collect_set("band")).alias("bands"))
-    tables = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x, y)))
-    keys = held.where(F.size("bands") > 1).select(F.explode(F.flatten(tables)).alias("key"), "class")
-    keys = keys.repartition("key")
-    shared = keys.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("key")
-    buckets = scratch.save("buckets", keys.join(shared, "key"))
-
-    candidates = buckets.select("class").distinct()
-    asked = full.groupBy("class").agg(F.min("key").alias("key")).join(candidates, "class")
-    sets = scratch.save(
-        "sets",
-        docs.select(key.alias("key"), "text")
-        .join(asked, "key")
-        .mapInArrow(partial(_sets, words=shingle_words), "class binary, size int, shingles array<long>")
-        .dropDuplicates(["class"]),
-    )
-    found = _linked(scratch, buckets, sets, percent)
+    # Numbers take the place of the classes' digests, so that the many rows of the tables stay short.
+    members = full.groupBy("class").agg(F.first("bands").alias("bands"), F.min("key").alias("key"), F.min("doc_id").alias("doc_id"))
+    classes = scratch.save("classes", members.withColumn("id", F.monotonically_increasing_id()))
+    found = _linked(scratch, docs.select(key.alias("key"), "text"), classes, shingle_words, percent)
 
-    groups = full.join(found, "class", "left").select("doc_id", F.coalesce("root", "class").alias("root"))
+    groups = classes.select("id", "class", "doc_id").join(found, "id", "left").select("class", "doc_id", F.coalesce("root", "id").alias("root"))
     names = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    of_class = full.select("class").distinct().join(found, "class", "left").select("class", F.coalesce("root", "class").alias("root"))
-    named = of_class.join(names, "root")
+    named = groups.select("class", "root").join(names, "root")
     return signatures.select("doc_id", "key", "n_shingles", "class").join(named, "class", "left").select(
         "doc_id", "key", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def _linked(scratch: Scratch, buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``class, root`` of every class that is linked with another one."""
-    links, groups = None, buckets.select("class").limit(0).withColumn("root", F.col("class"))
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """``key, id``: the tables' keys of every class, of band keys that another class has too."""
+    bands = classes.select("id", F.explode("bands").alias("band"))
+    met = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("band")
+    held = bands.join(met, "band").groupBy("id").agg(F.array_sort(F.collect_set("band")).alias("bands"))
+    tables = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x, y)))
+    return held.where(F.size("bands") > 1).select(F.explode(F.flatten(tables)).alias("key"), "id")
+
 
-    def united(new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        every = scratch.save("links", new if links is None else links.union(new))
-        found = connected_components(every).select(F.col("vertex").alias("class"), F.col("component").alias("root"))
-        return every, scratch.save("groups", found)
+def _mixed(members: DataFrame, order: Column) -> DataFrame:
+    """``key, id, leader`` of the buckets that hold several groups; ``leader`` is null for classes of its own group.
 
-    def members() -> DataFrame:
-        return buckets.join(groups, "class", "left").select("key", "class", F.coalesce("root", "class").alias("root"))
+    ``members`` has ``key, id, root``; the leader of a bucket is the class that comes first in ``order``.
+    """
+    members = members.repartition("key")
+    buckets = members.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("id", order).alias("leader"), F.min_by("root", order).alias("leads")
+    )
+    other = F.when(F.col("root") != F.col("leads"), F.col("leader"))
+    return members.join(buckets.where("low < high"), "key").select("key", "id", other.alias("leader"))
 
-    for leader in (F.col("class"), F.xxhash64("key", "class")):
-        first = members().groupBy("key").agg(F.min_by(F.struct("class", "root"), leader).alias("first"))
-        pairs = members().join(first, "key").where("root <> first.root").select("class", F.col("first.class").alias("other"))
-        links, groups = united(_confirmed(pairs, sets, percent))
 
-    sizes = members().groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+def _linked(scratch: Scratch, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, root`` of every class that is linked with another one."""
+    buckets = scratch.save("buckets", _mixed(_table_keys(classes).withColumn("root", F.col("id")), F.col("id")))
+    asked = classes.select("id", "class", "key").join(buckets.select("id").distinct(), "id")
+    sets = scratch.save(
+        "sets",
+        texts.join(asked, "key").mapInArrow(partial(_sets, words=words), "id long, size int, shingles array<long>").dropDuplicates(["id"]),
+    )
+    links = scratch.save("links", _confirmed(_likeliest(buckets), sets, percent))
+    groups = _groups(scratch, links)
+    buckets = scratch.save("buckets", _mixed(_rooted(buckets, groups), F.xxhash64("key", "id")))
+    links = scratch.save("links", links.union(_confirmed(_likeliest(buckets), sets, percent)))
+    groups = _groups(scratch, links)
+
+    members = _rooted(buckets, groups)
+    sizes = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    gathered = members().join(mixed.where("groups > 1"), "key").select("main", "class", "root").distinct()
-    gathered = scratch.save("gathered", gathered.join(sets.select("class", "size"), "class"))
+    gathered = members.join(mixed.where("groups > 1"), "key").select("main", "id", "root").distinct()
+    gathered = scratch.save("gathered", gathered.join(sets.select("id", "size"), "id"))
     outside = F.col("root") != F.col("main")
     counts = gathered.groupBy("main").agg(
         F.count(F.lit(1)).alias("n"),
@@ -149,18 +154,33 @@ def _linked(scratch: Scratch, buckets: DataFrame, sets: DataFrame, percent: int)
         _blocks(outside).alias("outside_blocks"),
     )
     small = gathered.join(counts.where(F.col("n") <= _SMALL), "main")
-    other = small.select("main", F.col("class").alias("other"), F.col("root").alias("other_root"))
-    pairs = small.join(other, "main").where("class < other and root <> other_root").select("class", "other")
+    other = small.select("main", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    pairs = small.join(other, "main").where("id < other and root <> other_root").select("id", "other")
 
-    large = gathered.join(counts.where(F.col("n") > _SMALL), "main").join(sets.drop("size"), "class")
+    large = gathered.join(counts.where(F.col("n") > _SMALL), "main").join(sets.drop("size"), "id")
     blocks, outside_blocks = F.col("blocks"), F.col("outside_blocks")
-    here = F.pmod(F.xxhash64("class"), blocks), F.pmod(F.xxhash64("class"), outside_blocks)
-    columns = ["main", "class", "root", "shingles"]
+    here = F.pmod(F.xxhash64("id"), blocks), F.pmod(F.xxhash64("id"), outside_blocks)
+    columns = ["main", "id", "root", "shingles"]
     inner = large.select(*columns, F.lit(False).alias("asks"), here[0].alias("i"), F.explode(F.sequence(F.lit(0), outside_blocks - 1)).alias("j"))
     asking = large.where("root <> main").select(*columns, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("i"), here[1].alias("j"))
     asking = asking.select(inner.columns)
-    within = inner.unionByName(asking).groupBy("main", "i", "j").applyInArrow(lambda block: _compare(block, percent), "src binary, dst binary")
-    return united(_confirmed(pairs, sets, percent).union(within))[1]
+    within = inner.unionByName(asking).groupBy("main", "i", "j").applyInArrow(lambda block: _compare(block, percent), "src long, dst long")
+    return _groups(scratch, links.union(_confirmed(pairs, sets, percent)).union(within))
+
+
+def _groups(scratch: Scratch, links: DataFrame) -> DataFrame:
+    found = connected_components(links).select(F.col("vertex").alias("id"), F.col("component").alias("root"))
+    return scratch.save("groups", found)
+
+
+def _rooted(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    return buckets.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+
+
+def _likeliest(buckets: DataFrame) -> DataFrame:
+    """Each class with the one leader that it shares most buckets with, so there are never more pairs than classes."""
+    shared = buckets.where("leader is not null").groupBy("id", "leader").agg(F.count(F.lit(1)).alias("n"))
+    return shared.groupBy("id").agg(F.max_by("leader", "n").alias("other"))
 
 
 def _blocks(counted: Column) -> Column:
@@ -171,9 +191,9 @@ def _blocks(counted: Column) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose full sets are similar enough, as ``src, dst``."""
-    pairs = pairs.select(F.least("class", "other").alias("src"), F.greatest("class", "other").alias("dst")).distinct()
-    a = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b"))
+    pairs = pairs.select(F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")).distinct()
+    a = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a"))
+    b = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))
     both, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
     measured = pairs.join(a, "src").join(b, "dst").select("src", "dst", both.alias("both"), total.alias("total"))
     return measured.where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("src", "dst")
@@ -185,7 +205,7 @@ def _compare(block: pa.Table, percent: int) -> pa.Table:
     asks = block["asks"].to_numpy()
     lists = block["shingles"].combine_chunks()
     shingles = [row.values.to_numpy() for row in lists]
-    classes, roots = block["class"].to_pylist(), block["root"].to_pylist()
+    classes, roots = block["id"].to_pylist(), block["root"].to_pylist()
     inner = np.flatnonzero(~asks)
     sizes = np.array([len(shingles[i]) for i in inner])
     flat = np.concatenate([shingles[i] for i in inner]) if len(inner) else np.zeros(0, np.int64)
@@ -198,7 +218,7 @@ def _compare(block: pa.Table, percent: int) -> pa.Table:
         for j in inner[both * 100 >= (sizes + len(shingles[i]) - both) * percent]:
             if roots[j] != roots[i]:
                 links[classes[i], roots[j]] = classes[j]
-    return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array(links.values(), pa.binary())})
+    return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array(links.values(), pa.int64())})
 
 
 def _classes(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -235,5 +255,5 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
     for batch in slices(batches, "text"):
         sets, offsets = shingle_sets(batch.column("text"), words)
         lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(sets.view(np.int64)))
-        out = pa.RecordBatch.from_arrays([batch.column("class"), pa.array(np.diff(offsets).astype(np.int32)), lists], ["class", "size", "shingles"])
+        out = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets).astype(np.int32)), lists], ["id", "size", "shingles"])
         yield out.filter(pa.compute.equal(_classes(sets, offsets), batch.column("class")))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from edittally.llm import minhash
 from edittally.llm.embeddings import near_embeddings
 from edittally.llm.hnsw import Graph
 from edittally.llm.minhash import drop_near_duplicates, near_duplicates
@@ -85,6 +86,27 @@ def test_near_duplicates_compare_leftovers_of_large_groups(spark):
     assert {r.doc_id: r.component_id for r in rows} == want
 
 
+def test_near_duplicates_compare_few_pairs_of_a_large_group(spark, monkeypatch):
+    # Made-up copies of one text with ten changes each; any two share most of their words.
+    rng = random.Random(4)
+    texts = []
+    for i in range(300):
+        copy = [f"w{k}" for k in range(300)]
+        for at in rng.sample(range(300), 10):
+            copy[at] = f"n{i}x{at}"
+        texts.append(" ".join(copy))
+    confirmed, compared = minhash._confirmed, []
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    rows = near_duplicates(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS), 1).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_near_duplicates_find_pairs_at_the_threshold(spark):
     # 4,000 pairs of 90 words, each with 80 words in common: a similarity of 0.8.
     texts = []

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
-from itertools import accumulate
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,14 @@ _REMEMBERED = 500_000
 _BLANKS = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACES}]", c))
 #: A word with the space before it, or white space up to the last one before a word.
 _parts = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
-#: How byte-level tokenizers split plain ASCII, and spell its control characters and the space.
-_ascii_pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+").findall
-_ASCII = {code: 256 + code for code in range(33)} | {127: 289}
+#: How byte-level tokenizers split text of ASCII and Latin letters.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_is_latin = re.compile(f"[\0-\x7f{_LATIN}]*").fullmatch
+_latin_pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\t-\r {_LATIN}0-9]+|[\t-\r ]+").findall
+#: How they spell bytes: control characters, the space and a few more get letters from U+0100 on.
+_SPELLING = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+#: Zero for the bytes that go on with a character, one for all others.
+_BEGINS = bytes(byte & 0xC0 != 0x80 for byte in range(256))
 _NEVER = float("inf")
 
 
@@ -98,7 +103,7 @@ class PrefixCounter:
 
     def __init__(self, merges: Merges) -> None:
         self._merges = merges
-        self._longest = max(map(len, merges.vocab))
+        self._begun = {token[:size] for token in merges.vocab for size in range(len(token) + 1)}
         self._rank = {(a, b): rank for rank, (a, b, _) in enumerate(merges.pairs)}
         # For each token, the symbols at its edges while it grows, and the rank of the merge that ends each.
         self._left = {i: [(i, _NEVER)] for i in merges.vocab.values()}
@@ -106,6 +111,8 @@ class PrefixCounter:
         for rank, (a, b, token) in enumerate(merges.pairs):
             self._left[token] = [(token, _NEVER), (a, rank), *self._left[a][1:]]
             self._right[token] = [(token, _NEVER), (b, rank), *self._right[b][1:]]
+        self._right[-1] = []  # stands before a piece, where nothing can merge
+        self._ends: dict[str, tuple[int, list[tuple[int, int]]]] = {}
         self._stable: dict[tuple[int, int], bool] = {}
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -124,37 +131,54 @@ class PrefixCounter:
             )
         return self._stable[a, b]
 
+    def _ending(self, text: str) -> tuple[int, list[tuple[int, int]]]:
+        """The size of the longest end of ``text`` that begins a token, and all tokens at its end with their sizes, longest first."""
+        if len(self._ends) > _REMEMBERED:
+            self._ends.clear()
+        sizes = range(len(text), 0, -1)
+        begun = next((size for size in sizes if text[-size:] in self._begun), 0)
+        find = self._merges.vocab.get
+        self._ends[text] = found = begun, [(size, find(text[-size:])) for size in sizes if text[-size:] in self._merges.vocab]
+        return found
+
     def _solve(self, pieces: list[str]) -> dict[str, list[int]]:
         """Tokens of every prefix of each piece, spelt in the tokenizer's alphabet of bytes.
 
-        In sorted order a piece takes over what it shares with the one before it.
+        In sorted order a piece takes over what it shares with the one before it.  Going along a piece,
+        only the longest end that may still grow into a token has to be looked up.
         """
-        find, stable, holds, longest = self._merges.vocab.get, self._stable.get, self._holds, self._longest
-        solved, before, last, counts = {}, "", [-1], [0]
+        ends, stable = self._ends.get, self._stable.get
+        solved, before, last, counts, begun = {}, "", [-1], [0], [0]
         for piece in sorted(pieces):
             shared = 0
             for a, b in zip(before, piece):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], counts[shared + 1 :]
+            del last[shared + 1 :], counts[shared + 1 :], begun[shared + 1 :]
+            start = begun[shared]
             for end in range(shared + 1, len(piece) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = find(piece[start:end])
-                    if token is not None:
-                        seam = last[start], token
-                        if start == 0 or (stable(seam) if seam in self._stable else holds(*seam)):
-                            last.append(token)
-                            counts.append(counts[start] + 1)
-                            break
+                text = piece[start:end]
+                size, tokens = ends(text) or self._ending(text)
+                start = end - size
+                begun.append(start)
+                for size, token in tokens:
+                    seam = last[end - size], token
+                    holds = stable(seam)
+                    if holds or holds is None and self._holds(*seam):
+                        last.append(token)
+                        counts.append(counts[end - size] + 1)
+                        break
             solved[piece] = counts[1:]
             before = piece
         return solved
 
     def _split(self, word: str) -> list[tuple[str, str]]:
         """The pieces of a word, as text and in the tokenizer's alphabet of bytes."""
-        if word.isascii():
-            return [(piece, piece.translate(_ASCII)) for piece in _ascii_pieces(word)]
+        if word.isascii() and word.isalpha():
+            return [(word, word)]
+        if _is_latin(word):
+            return [(piece, piece.encode().decode("latin-1").translate(_SPELLING)) for piece in _latin_pieces(word)]
         found = self._merges.library.pre_tokenizer.pre_tokenize_str(word)
         return [(word[start:end], piece) for piece, (start, end) in found]
 
@@ -171,8 +195,9 @@ class PrefixCounter:
             for text, piece in split:
                 found = solved[piece]
                 if len(text) < len(piece):
-                    ends = accumulate(len(c.encode()) for c in text)
-                    counts += [base + found[i - 1] for i in ends]
+                    # Only the counts at the last byte of each character.
+                    ends = (text.encode()[1:] + b" ").translate(_BEGINS)
+                    counts += [base + n for n in compress(found, ends)]
                 elif base:
                     counts += [base + n for n in found]
                 else:
@@ -201,7 +226,7 @@ class PrefixCounter:
 
     def tables(self, texts: pa.Array):
         """Yields the prefix counts of some texts in a row, and the offsets of each text's counts."""
-        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 4 << 20):
             rows = [text or "" for text in batch.column("text").to_pylist()]
             special = {i for i, text in enumerate(rows) if len(self._merges.split_special(text)) > 1}
             counts, ends = self._plain(["" if i in special else text for i, text in enumerate(rows)])

@@ -40,7 +40,11 @@ _LOWER[65:91] += 32
 #: Occurrences in a shard from which on a phrase is reported at the latest.
 _REPORTED = 4
 #: Bytes of text that are cut into words at a time.
-_SLICE = 2 << 20
+_SLICE = 1 << 20
+#: Hashes that are looked up in a bitmap at a time.
+_BLOCK = 1 << 16
+#: Parts in which a shard's phrases are counted.
+_PARTS = 8
 
 
 def find_phrases(docs: DataFrame, support: int = 100, longest: int = 5, top: int = 2000, shard_bytes: int = 16 << 20) -> DataFrame:
@@ -135,10 +139,15 @@ def _bitmap(rows: DataFrame) -> np.ndarray:
 
 
 def _held(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes a bitmap may hold."""
+    """Which hashes a bitmap may hold; asked in blocks, so that it takes little memory."""
     depth = len(bitmap).bit_length() + 2
-    first, second = hashes >> _U(64 - depth), hashes & _U((1 << depth) - 1)
-    return bitmap[first >> _U(3)] >> (first & _U(7)).astype(np.uint8) & bitmap[second >> _U(3)] >> (second & _U(7)).astype(np.uint8) & 1 == 1
+    held = np.empty(len(hashes), bool)
+    for i in range(0, len(hashes), _BLOCK):
+        block = hashes[i : i + _BLOCK]
+        first, second = block >> _U(64 - depth), block & _U((1 << depth) - 1)
+        bits = bitmap[first >> _U(3)] >> (first & _U(7)).astype(np.uint8) & bitmap[second >> _U(3)] >> (second & _U(7)).astype(np.uint8)
+        held[i : i + _BLOCK] = bits & 1
+    return held
 
 
 class _Words:
@@ -191,7 +200,7 @@ def _longer(places: np.ndarray, hashes: np.ndarray, size: int, words: np.ndarray
 
 def _begin(size: int, shorter: np.ndarray, words: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Phrases one word shorter than ``size``, where both they and the ones a word further on may be frequent."""
-    places, hashes = np.arange(len(words)), words
+    places, hashes = np.arange(len(words), dtype=np.int32), words
     for k in range(2, size):
         places, hashes = _longer(places, hashes, k, words, joined)
     known = np.zeros(len(words) + 1, bool)
@@ -211,17 +220,24 @@ def _mine(
 
     def mined() -> Iterator[pa.RecordBatch]:
         words, joined = (np.concatenate(column) for column in zip(*held))
+        held.clear()  # the parts take as much memory as the whole
         silent = min(_REPORTED, -(-support * n_bytes // total)) - 1
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([silent])], ["hash", "more"])
         places, hashes = _begin(sizes[0], shorter.value, words, joined)
         for size in sizes:
             places, hashes = _longer(places, hashes, size, words, joined)
-            found = pa.array(hashes.view(np.int64)).dictionary_encode()
-            number = found.indices.to_numpy()
-            more = np.bincount(number, minlength=len(found.dictionary)) - silent
-            enough = more > 0
-            yield pa.RecordBatch.from_arrays([found.dictionary.filter(pa.array(enough)), pa.array(more[enough])], ["hash", "more"])
-            keep = enough[number] if len(number) else np.zeros(0, bool)
+            keep = np.zeros(len(hashes), bool)
+            # Counted in parts by hash, as the table of all distinct phrases takes most memory.
+            part = (hashes >> _U(32)).astype(np.uint8) % _PARTS
+            for k in range(_PARTS):
+                at = np.flatnonzero(part == k)
+                found = pa.array(hashes[at].view(np.int64)).dictionary_encode()
+                number = found.indices.to_numpy()
+                more = np.bincount(number, minlength=len(found.dictionary)) - silent
+                enough = more > 0
+                yield pa.RecordBatch.from_arrays([found.dictionary.filter(pa.array(enough)), pa.array(more[enough])], ["hash", "more"])
+                if len(at):
+                    keep[at] = enough[number]
             places, hashes = places[keep], hashes[keep]
 
     held, n_bytes = [], 0

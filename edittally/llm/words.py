@@ -23,10 +23,11 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (a bijection, so it adds no collisions)."""
     x = x ^ (x >> _U(30))
-    x = x * _U(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> _U(27))
-    x = x * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
+    x *= _U(0xBF58476D1CE4E5B9)
+    x ^= x >> _U(27)
+    x *= _U(0x94D049BB133111EB)
+    x ^= x >> _U(31)
+    return x
 
 
 def _byte_values() -> np.ndarray:

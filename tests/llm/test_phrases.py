@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from edittally.llm.phrases import find_phrases
+from edittally.llm.phrases import _mine, find_phrases
 
 
 def brute_force(rows, support, longest, top):
@@ -71,3 +75,17 @@ def test_phrases_in_many_shards(spark, rows, shard_bytes):
 def test_phrases_of_nothing(spark):
     assert find_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert find_phrases(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0
+
+
+def test_a_shard_is_mined_in_little_memory():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(20_000)]
+    texts = pa.array([" ".join(rng.choices(words, k=50_000)) for _ in range(20)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(["en"] * 20)], ["text", "lang"])
+    every = SimpleNamespace(value=np.full(1 << 12, 255, np.uint8))
+    tracemalloc.start()
+    for _ in _mine(iter([batch]), 32 << 20, [2, 3], every, 100, 1 << 30):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 85 * 1_000_000  # bytes for each of a million words
